@@ -35,3 +35,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run, under the shared working folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark application).
+
+    Operators that run Python on executors (archives, objects, sheets of bytes)
+    call this first. The package is zipped into the shared working folder and
+    added with ``addPyFile``, which also serves clusters where it is not
+    installed on the executors.
+    """
+    import io
+    import os
+    import zipfile
+
+    import landfall
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    root = os.path.dirname(os.path.abspath(landfall.__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    from landfall import fs
+
+    target = f"{checkpoint_root(spark)}/_pyfiles/landfall-{uuid.uuid4().hex[:8]}.zip"
+    fs.write_bytes(target, buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _shipped.add(app)
