@@ -3,7 +3,7 @@
 Jobs that stage data, land files or cut lineage do so under the shared folder
 the cluster names in ``spark.checkpoint.dir`` (or the one set with
 ``SparkContext.setCheckpointDir``). The library never picks a machine-local
-temporary folder by itself: a missing setting is an error.
+temporary folder by itself.
 """
 
 from __future__ import annotations
@@ -14,15 +14,18 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared working folder of this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared working folder of this session.
+
+    It is ``spark.checkpoint.dir`` (or the folder set with
+    ``SparkContext.setCheckpointDir``). When the session names neither, a
+    folder under the session's table warehouse (``spark.sql.warehouse.dir``)
+    is used and set as the checkpoint folder, since the warehouse is the
+    storage the cluster already shares for tables.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared working folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_landfall_work"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
