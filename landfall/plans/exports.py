@@ -99,11 +99,16 @@ def export_tables(
     folder: str,
     run_date: str,
     concurrency: int = 4,
+    names: dict[str, str] | None = None,
 ) -> dict[str, int]:
-    """Export each table as ``<folder>/<run_date>__<table>.csv``; rows written per table."""
+    """Export each table as ``<folder>/<run_date>__<name>.csv``; rows written per table.
+
+    ``names`` maps a table to the name its file takes (default: the table's).
+    """
+    names = names or {}
 
     def one(table: str) -> tuple[str, int]:
-        _, rows = csv.write_dated_csv(read_table(spark, db, table), folder, table, run_date)
+        _, rows = csv.write_dated_csv(read_table(spark, db, table), folder, names.get(table, table), run_date)
         return table, rows
 
     with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(tables) or 1))) as pool:
@@ -121,8 +126,8 @@ def export_configured(
     names = configured_names(configs)
     matched = names.join(_known_tables(spark, list_tables(db)), "table_name", "left")
     plan = matched.select("config_name", "table_name", "stored_name").collect()
-    wanted = sorted({r["stored_name"] for r in plan if r["stored_name"] is not None})
-    rows = export_tables(spark, db, wanted, fs.join(dest, "config_driven"), run_date)
+    file_names = {r["stored_name"]: r["table_name"] for r in plan if r["stored_name"] is not None}
+    rows = export_tables(spark, db, sorted(file_names), fs.join(dest, "config_driven"), run_date, names=file_names)
     report = [
         (
             r["config_name"],
