@@ -58,7 +58,7 @@ def test_uncommitted_leftovers_are_invisible_and_replaced(spark, scratch):
     assert loads.read_loaded(spark, dest, src.schema).count() == 4
     loads.load_incremental(spark, src, dest, "updated_at", load_id=2, keys=["order_id"])
     got = loads.read_loaded(spark, dest, src.schema).where("load_id = 2").collect()
-    assert sorted(r.order_id for r in got) == [7]
+    assert sorted(r.order_id for r in got) == [5, 7]
 
 
 def test_initial_plus_incremental_equals_full_when_nothing_is_late(spark, scratch):
