@@ -89,9 +89,8 @@ def land_archives(fetched: DataFrame, root: str) -> DataFrame:
                 st, length, md5 = land_one(root, r["feed_code"], int(r["version"]), status, r["content"])
                 rows.append((r["feed_code"], int(r["version"]), st, status, length, md5))
             out = pd.DataFrame(rows, columns=[f.name for f in REPORT_SCHEMA.fields])
-            out["http_status"] = out["http_status"].astype("Int32")
-            out["length"] = out["length"].astype("Int64")
-            yield out
+            if len(out):
+                yield out
 
     ship_package(fetched.sparkSession)
     return fetched.select("feed_code", "version", "http_status", "content").mapInPandas(run, REPORT_SCHEMA)
@@ -120,9 +119,8 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
                     m = fs.read_json(marker)
                     rows.append((feed, int(name), m.get("http_status"), m.get("length"), m.get("md5")))
             out = pd.DataFrame(rows, columns=[f.name for f in LANDED_SCHEMA.fields])
-            out["http_status"] = out["http_status"].astype("Int32")
-            out["length"] = out["length"].astype("Int64")
-            yield out
+            if len(out):
+                yield out
 
     ship_package(spark)
     n = max(1, min(len(feeds), spark.sparkContext.defaultParallelism))

@@ -34,8 +34,8 @@ def write_objects(df: DataFrame, folder: str, rel_path: str = "rel_path", conten
                 length, md5 = fs.write_bytes(fs.join(folder, rel), bytes(data) if data is not None else b"")
                 rows.append((rel, length, md5))
             out = pd.DataFrame(rows, columns=["rel_path", "length", "md5"])
-            out["length"] = out["length"].astype("Int64")
-            yield out
+            if len(out):
+                yield out
 
     ship_package(df.sparkSession)
     return df.select(rel_path, content).mapInPandas(run, WRITTEN_SCHEMA)

@@ -112,9 +112,8 @@ def explode_archives(df: DataFrame, keep: list[str], content: str = "content") -
                         except (zipfile.BadZipFile, NotImplementedError, OSError, EOFError, ValueError):
                             emit(row, info.filename, info.file_size, None, not is_unsafe(info.filename), "bad_member")
             res = pd.DataFrame(out)
-            res["size"] = res["size"].astype("Int64")
-            res["safe"] = res["safe"].astype("boolean")
-            yield res
+            if len(res):
+                yield res
 
     ship_package(df.sparkSession)
     return df.select(*keep, content).mapInPandas(run, StructType(fields))
@@ -158,8 +157,8 @@ def extract_archives(df: DataFrame, folder: str, keep: list[str], content: str =
                         out["size"].append(size)
                         out["md5"].append(md5)
             res = pd.DataFrame(out)
-            res["size"] = res["size"].astype("Int64")
-            yield res
+            if len(res):
+                yield res
 
     ship_package(df.sparkSession)
     return df.select(*dict.fromkeys(keep + [folder, content])).mapInPandas(run, StructType(fields))
@@ -206,7 +205,8 @@ def read_member_csv(
                                 i = pos.get(c)
                                 v = rec[i] if i is not None and i < len(rec) else None
                                 out[c].append(v if v != "" else None)
-            yield pd.DataFrame(out)
+            if out[columns[0]]:
+                yield pd.DataFrame(out)
 
     ship_package(df.sparkSession)
     return df.select(*keep, content).mapInPandas(run, StructType(fields))

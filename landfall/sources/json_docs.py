@@ -137,7 +137,8 @@ def explode_type_paths(docs: DataFrame, body: str = "body") -> DataFrame:
                 for p, k in type_paths(b):
                     paths.append(p)
                     kinds.append(k)
-            yield pd.DataFrame({"path": paths, "json_type": kinds})
+            if paths:
+                yield pd.DataFrame({"path": paths, "json_type": kinds})
 
     ship_package(docs.sparkSession)
     return docs.select(body).mapInPandas(walk, "path string, json_type string")

@@ -20,7 +20,7 @@ import datetime as _dt
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from landfall import fs
 from landfall.operators.joins import bounded_broadcast
@@ -131,8 +131,8 @@ def list_objects(spark: SparkSession, prefix: str) -> DataFrame:
                     when = _dt.datetime.fromtimestamp(mtime, _dt.timezone.utc).replace(tzinfo=None) if mtime else None
                     rows.append((fs.join(prefix, rel), rel, size, when))
             out = pd.DataFrame(rows, columns=["path", "rel_path", "length", "modified"])
-            out["length"] = out["length"].astype("Int64")
-            yield out
+            if len(out):
+                yield out
 
     ship_package(spark)
     listing = spark.createDataFrame(units, "folder string, name string")
@@ -151,13 +151,14 @@ def _stat(path: str):
 
 def read_objects(manifest: DataFrame) -> DataFrame:
     """Adds ``content``: the bytes of the file at ``path`` (never decoded)."""
-    schema = manifest.schema.add("content", "binary")
+    schema = StructType(list(manifest.schema.fields)).add("content", BinaryType())
 
     def run(batches):
         for pdf in batches:
             pdf = pdf.copy()
             pdf["content"] = [fs.read_bytes(p) for p in pdf["path"]]
-            yield pdf
+            if len(pdf):
+                yield pdf
 
     ship_package(manifest.sparkSession)
     return manifest.mapInPandas(run, schema)
@@ -178,7 +179,7 @@ def file_digests(spark: SparkSession, folder: str) -> DataFrame:
                 data = fs.read_bytes(p)
                 rows.append((rel, len(data), hashlib.md5(data).hexdigest()))
             out = pd.DataFrame(rows, columns=["rel_path", "length", "md5"])
-            out["length"] = out["length"].astype("Int64")
-            yield out
+            if len(out):
+                yield out
 
     return list_objects(spark, folder).select("path", "rel_path").mapInPandas(run, schema)
