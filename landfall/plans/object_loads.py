@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from landfall import fs
 from landfall.plans.common import table_path
 from landfall.session import work_dir
-from landfall.sinks.objects import load_folder
+from landfall.sinks.objects import copy_into, load_folder, staging_folder, swap_in
 from landfall.sources import objects
 
 PREFIX = "organization/sales/"
@@ -100,6 +100,24 @@ def load_dated(events: DataFrame, dest: str, ingestion_date: str, prefix: str =
     return load_folder(objects.bucket_bodies(events, state, prefix), fs.join(dest, "sales", ingestion_date))
 
 
+def load_dated_range(events: DataFrame, dest: str, dates: list[str], prefix: str = PREFIX) -> None:
+    """Dated loads for several ingestion dates at once, each date's folder replaced whole.
+
+    Every date's state comes from one aggregate over the log, all files are
+    copied by one job into per-date staging folders, and each date's folder is
+    then swapped in. The result equals running :func:`load_dated` per date.
+    """
+    states = objects.bucket_states(events, {d: f"{d} 23:59:59.999999" for d in dates}, prefix)
+    bodies = objects.bucket_bodies(events, states, prefix)
+    root = fs.join(dest, "sales")
+    staged = {d: staging_folder(fs.join(root, d)) for d in dates}
+    for folder in staged.values():
+        fs.delete_dir(folder)
+    copy_into(bodies.select(F.concat_ws("/", "label", "rel_path").alias("rel_path"), "body"), fs.join(root, "_staging"))
+    for d in dates:
+        swap_in(staged[d], fs.join(root, d))
+
+
 def _month_starts(year: int) -> list[str]:
     return [_dt.date(year, m, 1).isoformat() for m in range(1, 13)]
 
@@ -108,8 +126,8 @@ def dated_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """A dated load on the first of each month of 2024, then 2024-07-01 again."""
     dest = work_dir(spark, "dated_full_load")
     events = bucket_events(spark, source_dir)
-    for day in _month_starts(2024) + ["2024-07-01"]:
-        load_dated(events, dest, day)
+    load_dated_range(events, dest, _month_starts(2024))
+    load_dated(events, dest, "2024-07-01")
     files = objects.file_digests(spark, fs.join(dest, "sales"))
     parts = F.split(F.col("rel_path"), "/", 2)
     return files.where(~F.col("rel_path").startswith("_staging/")).select(

@@ -86,15 +86,48 @@ def bucket_changes(events: DataFrame, before: str, after: str, prefix: str = "")
     )
 
 
+def bucket_states(events: DataFrame, times: dict[str, str], prefix: str = "") -> DataFrame:
+    """Objects existing at each of several times: ``label, object_key, size, last_modified, etag``.
+
+    ``times`` maps a label to a time. One aggregate computes every time's state
+    (a conditional ``max`` per time, reduced map-side before the shuffle), so
+    the log is read and shuffled once whatever the number of times.
+    """
+    labels = list(times)
+    latest_end = max(times.values())
+    states = (
+        events.where(_under(prefix) & (F.col("event_time") <= _ts(latest_end)))
+        .select("object_key", *_STATE_FIELDS)
+        .groupBy("object_key")
+        .agg(*[_latest_as_of(times[lab]).alias(f"s{i}") for i, lab in enumerate(labels)])
+    )
+    per_time = F.array(*[F.struct(F.lit(lab).alias("label"), F.col(f"s{i}").alias("s")) for i, lab in enumerate(labels)])
+    return (
+        states.select("object_key", F.inline(per_time))
+        .where(F.col("s.op") == "put")
+        .select(
+            "label",
+            "object_key",
+            F.col("s.size").alias("size"),
+            F.col("s.event_time").alias("last_modified"),
+            F.col("s.etag").alias("etag"),
+        )
+    )
+
+
 def bucket_bodies(events: DataFrame, state: DataFrame, prefix: str = "") -> DataFrame:
     """``object_key, rel_path, body`` for each object of ``state`` (from its latest put).
 
-    ``rel_path`` is the key without ``prefix``.
+    ``rel_path`` is the key without ``prefix``. Extra columns of ``state``
+    (such as the ``label`` of :func:`bucket_states`) are kept. The wanted
+    ``(key, time)`` rows are broadcast when their number is bounded, so the
+    log's bodies are read once and never shuffled.
     """
-    keys = bounded_broadcast(state.select("object_key", F.col("last_modified").alias("event_time")))
+    extra = [c for c in state.columns if c not in ("object_key", "size", "last_modified", "etag")]
+    wanted = bounded_broadcast(state.select(*extra, "object_key", F.col("last_modified").alias("event_time")))
     puts = events.where(_under(prefix) & (F.col("op") == "put")).select("object_key", "event_time", "body")
-    return puts.join(keys, ["object_key", "event_time"]).select(
-        "object_key", F.substring(F.col("object_key"), len(prefix) + 1, 1 << 30).alias("rel_path"), "body"
+    return puts.join(wanted, ["object_key", "event_time"]).select(
+        *extra, "object_key", F.substring(F.col("object_key"), len(prefix) + 1, 1 << 30).alias("rel_path"), "body"
     )
 
 
