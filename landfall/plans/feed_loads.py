@@ -9,10 +9,11 @@ with a completion marker (:mod:`landfall.sinks.landing`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.paths import partition_path, render_template, version_range
+from landfall.operators.joins import bounded_broadcast
 from landfall.plans.common import table_path
 from landfall.session import ensure_checkpoint_dir, work_dir
 from landfall.sinks import landing
@@ -278,11 +279,13 @@ def sync_log(
             ((F.col("http_status") == 200) & archives.opens_as_zip(F.col("content"))).alias("usable"),
         )
     )
-    first_check = F.min("checked_at").over(Window.partitionBy("feed_code", "version"))
+    # First check per feed version: a partial aggregate, so a feed checked very
+    # often does not end up in one task; one row per version, broadcast back.
+    first = bounded_broadcast(syncs.groupBy("feed_code", "version").agg(F.min("checked_at").alias("first_check")))
     log = (
         syncs.join(usable, ["feed_code", "version"], "left")
         .join(landed_before, ["feed_code", "version"], "left")
-        .withColumn("first_check", first_check)
+        .join(first, ["feed_code", "version"])
         .withColumn(
             "already_ingested",
             F.coalesce(F.col("in_backfill"), F.lit(False))

@@ -96,13 +96,16 @@ def land_archives(fetched: DataFrame, root: str) -> DataFrame:
     return fetched.select("feed_code", "version", "http_status", "content").mapInPandas(run, REPORT_SCHEMA)
 
 
-def landed(spark: SparkSession, root: str) -> DataFrame:
+def landed(spark: SparkSession, root: str, only_feeds: list[str] | None = None) -> DataFrame:
     """``feed_code, version, http_status, length, md5`` of every version with a marker.
 
     The feed folders are listed on the driver (one entry per feed); each
     feed's version folders are listed and their markers read by the executors.
+    ``only_feeds`` limits the listing to those feeds.
     """
     feeds = [name for name, is_folder in fs.list_children(root) if is_folder and not name.startswith(("_", "."))]
+    if only_feeds is not None:
+        feeds = [f for f in feeds if f in set(only_feeds)]
     if not feeds:
         return spark.createDataFrame([], LANDED_SCHEMA)
 

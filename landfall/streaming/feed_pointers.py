@@ -30,8 +30,9 @@ def sync_stream(checks: DataFrame, attempts: DataFrame, root: str, checkpoint: s
         ensure_checkpoint_dir(spark)
         valid = feeds.valid_checks(batch)
         valid.write.mode("overwrite").parquet(fs.join(root, CHECKS_LOG, f"batch={batch_id}"))
-        announced = valid.select("feed_code", "version").distinct()
-        done = landing.landed(spark, root).select("feed_code", "version").checkpoint(eager=True)
+        announced = valid.select("feed_code", "version").distinct().checkpoint(eager=True)
+        batch_feeds = [r[0] for r in announced.select("feed_code").distinct().collect()]
+        done = landing.landed(spark, root, batch_feeds).select("feed_code", "version").checkpoint(eager=True)
         todo = announced.join(done, ["feed_code", "version"], "left_anti")
         landing.land_archives(feeds.resolve_responses(todo, attempts), root).checkpoint(eager=True)
 

@@ -3,9 +3,11 @@
 Each put under the prefix lands its body at ``<dest>/<event date>/<key
 without prefix>``; a later put of the same key on the same date replaces the
 file, a delete changes nothing. Events may arrive out of time order, so the
-loader keeps a small state table, ``<dest>/_state/batch=<id>``, of the event
-time behind every landed file; a put lands only when it is newer than what
-is there. Files are written before the batch's state rows, and a replayed
+loader keeps a state table, ``<dest>/_state/batch=<id>/event_date=<d>``, of
+the event time behind every landed file; a put lands only when it is newer
+than what is there. Each batch reads only the state of the dates it touches
+(partition pruning), so its cost follows the batch rather than the whole
+history. Files are written before the batch's state rows, and a replayed
 batch recomputes the same winners, so a restart neither loses nor doubles a
 landing.
 """
@@ -24,11 +26,17 @@ from landfall.streaming.sources import run_to_end, table_stream
 STATE = "_state"
 
 
-def _landed_state(spark: SparkSession, dest: str) -> DataFrame | None:
+def _landed_state(spark: SparkSession, dest: str, dates: list[str]) -> DataFrame | None:
+    """Event time behind each landed file of the given dates (state partitions pruned by date)."""
     state = fs.join(dest, STATE)
-    if not fs.exists(state):
+    if not fs.exists(state) or not dates:
         return None
-    return spark.read.parquet(state).groupBy("target").agg(F.max("event_time").alias("landed_time"))
+    return (
+        spark.read.parquet(state)
+        .where(F.col("event_date").cast("string").isin(dates))
+        .groupBy("target")
+        .agg(F.max("event_time").alias("landed_time"))
+    )
 
 
 def land_events(events: DataFrame, dest: str, checkpoint: str, prefix: str) -> None:
@@ -47,16 +55,17 @@ def land_events(events: DataFrame, dest: str, checkpoint: str, prefix: str) -> N
         )
         latest = Window.partitionBy("target").orderBy(F.col("event_time").desc())
         winners = puts.withColumn("rn", F.row_number().over(latest)).where("rn = 1").drop("rn")
-        state = _landed_state(spark, dest)
+        dates = [r[0] for r in puts.select("event_date").distinct().collect()]
+        state = _landed_state(spark, dest, dates)
         if state is not None:
             winners = winners.join(state, "target", "left").where(
                 F.col("landed_time").isNull() | (F.col("event_time") > F.col("landed_time"))
             )
         written = copy_into(winners.select(F.col("target").alias("rel_path"), "body"), dest)
-        times = winners.select("target", "event_time")
-        times.join(written.select(F.col("rel_path").alias("target")), "target").write.mode("overwrite").parquet(
-            fs.join(dest, STATE, f"batch={batch_id}")
-        )
+        times = winners.select("target", "event_time", "event_date")
+        times.join(written.select(F.col("rel_path").alias("target")), "target").write.mode("overwrite").partitionBy(
+            "event_date"
+        ).parquet(fs.join(dest, STATE, f"batch={batch_id}"))
 
     query = (
         events.writeStream.foreachBatch(each_batch)
