@@ -61,6 +61,21 @@ def read_bytes(uri: str) -> bytes:
         return f.read()
 
 
+def digest(uri: str, chunk: int = 1 << 22) -> tuple[int, str]:
+    """Length and MD5 of the file at ``uri``, read in chunks."""
+    fs, path = resolve(uri)
+    h = hashlib.md5()
+    n = 0
+    with fs.open_input_stream(path) as f:
+        while True:
+            block = f.read(chunk)
+            if not block:
+                break
+            h.update(block)
+            n += len(block)
+    return n, h.hexdigest()
+
+
 def write_bytes(uri: str, data: bytes) -> tuple[int, str]:
     """Write ``data`` to ``uri`` (replacing it); returns its length and MD5."""
     fs, path = resolve(uri)

@@ -198,19 +198,16 @@ def read_objects(manifest: DataFrame) -> DataFrame:
 
 
 def file_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """``rel_path, length, md5`` of every file under ``folder``, hashed by the executors."""
+    """``rel_path, length, md5`` of every file under ``folder``, hashed by the executors in chunks."""
     schema = StructType(
         [StructField("rel_path", StringType()), StructField("length", LongType()), StructField("md5", StringType())]
     )
 
     def run(batches):
-        import hashlib
-
         for pdf in batches:
             rows = []
             for p, rel in zip(pdf["path"], pdf["rel_path"]):
-                data = fs.read_bytes(p)
-                rows.append((rel, len(data), hashlib.md5(data).hexdigest()))
+                rows.append((rel, *fs.digest(p)))
             out = pd.DataFrame(rows, columns=["rel_path", "length", "md5"])
             if len(out):
                 yield out
