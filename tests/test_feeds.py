@@ -185,3 +185,84 @@ def test_landing_counts_only_versions_with_a_marker(spark, scratch):
     # A made-up half-written version: archive bytes but no marker.
     fs.write_bytes(os.path.join(scratch, "f", "10", landing.ARCHIVE_NAME), b"PK")
     assert [(r.feed_code, r.version) for r in landing.landed(spark, scratch).collect()] == [("f", 7)]
+
+
+def _usable_archives(scale):
+    pointers, arch = _tables(scale)
+    out = {}
+    for feed, version in arch[["feed_code", "version"]].drop_duplicates().itertuples(index=False):
+        status, content = _response(arch, feed, int(version))
+        if _usable(status, content):
+            out[(feed, int(version))] = content
+    return out
+
+
+def _member_rows(content, member, columns):
+    import csv as pycsv
+
+    z = zipfile.ZipFile(io.BytesIO(content))
+    rows = []
+    for info in z.infolist():
+        if info.filename.endswith("/") or info.filename.replace("\\", "/").split("/")[-1] != member:
+            continue
+        reader = pycsv.DictReader(io.StringIO(z.read(info).decode("utf-8-sig"), newline=""))
+        for rec in reader:
+            rows.append(tuple((rec.get(c) or None) for c in columns))
+    return rows
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_member_reads_match_python_csv(spark, scale):
+    usable = _usable_archives(scale)
+    stops, trips = set(), set()
+    for (feed, version), content in usable.items():
+        for sid, name, lat, lon in _member_rows(content, "stops.txt", ["stop_id", "stop_name", "stop_lat", "stop_lon"]):
+            stops.add((feed, version, sid, name, float(lat) if lat else None, float(lon) if lon else None))
+        for row in _member_rows(content, "trips.txt", ["trip_id", "route_id", "service_id", "trip_headsign"]):
+            trips.add((feed, version) + row)
+    assert {tuple(r) for r in feed_loads.feed_stops_read(spark, _dir(scale)).collect()} == stops
+    assert {tuple(r) for r in feed_loads.feed_trips_read(spark, _dir(scale)).collect()} == trips
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_extract_writes_the_safe_members_of_usable_archives(spark, scale):
+    expected = set()
+    for (feed, version), content in _usable_archives(scale).items():
+        z = zipfile.ZipFile(io.BytesIO(content))
+        for info in z.infolist():
+            if info.filename.endswith("/") or info.filename.startswith("/") or ".." in info.filename.split("/"):
+                continue
+            data = z.read(info)
+            expected.add((feed, version, info.filename, len(data), hashlib.md5(data).hexdigest()))
+    assert {tuple(r) for r in feed_loads.archive_extract(spark, _dir(scale)).collect()} == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_landing_zone_reports_after_backfill(spark, scale):
+    pointers, arch = _tables(scale)
+    latest = _latest(pointers)
+    landed = {(f, v) for f, l in latest.items() for v in range(l - 9, l + 1) if _usable(*_response(arch, f, v))}
+    window = {(f, v) for f, l in latest.items() for v in range(l - 9, l + 1)}
+    assert {tuple(r) for r in feed_loads.missing_versions(spark, _dir(scale)).collect()} == window - landed
+    summary = {}
+    for f, v in landed:
+        n, top = summary.get(f, (0, v))
+        summary[f] = (n + 1, max(top, v))
+    assert {tuple(r) for r in feed_loads.landed_versions(spark, _dir(scale)).collect()} == {(f, n, t) for f, (n, t) in summary.items()}
+    status = {tuple(r) for r in feed_loads.ingestion_status(spark, _dir(scale)).collect()}
+    assert status == {(f, l, (f, l) in landed) for f, l in latest.items()}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_pointer_stream_lands_every_usable_announced_version(spark, scale):
+    from landfall.streaming import feed_pointers
+
+    pointers, arch = _tables(scale)
+    first = {}
+    for r in pointers.itertuples():
+        if _valid(r.body, r.http_status):
+            key = (r.feed_code, int(r.body.strip(" \t\r\n")))
+            first[key] = min(first.get(key, r.checked_at), r.checked_at)
+    expected = {(f, v, t.to_pydatetime()) for (f, v), t in first.items() if _usable(*_response(arch, f, v))}
+    got = {tuple(r) for r in feed_pointers.feed_pointer_stream_sync(spark, _dir(scale)).collect()}
+    assert got == expected
