@@ -3,9 +3,9 @@
 Each put under the prefix lands its body at ``<dest>/<event date>/<key
 without prefix>``; a later put of the same key on the same date replaces the
 file, a delete changes nothing. Events may arrive out of time order, so the
-loader keeps a state table, ``<dest>/_state/batch=<id>/event_date=<d>``, of
+loader keeps a state table, ``<dest>/_state/batch=<id>/event_month=<m>``, of
 the event time behind every landed file; a put lands only when it is newer
-than what is there. Each batch reads only the state of the dates it touches
+than what is there. Each batch reads only the state of the months it touches
 (partition pruning), so its cost follows the batch rather than the whole
 history. Files are written before the batch's state rows, and a replayed
 batch recomputes the same winners, so a restart neither loses nor doubles a
@@ -31,9 +31,10 @@ def _landed_state(spark: SparkSession, dest: str, dates: list[str]) -> DataFrame
     state = fs.join(dest, STATE)
     if not fs.exists(state) or not dates:
         return None
+    months = sorted({d[:7] for d in dates})
     return (
         spark.read.parquet(state)
-        .where(F.col("event_date").cast("string").isin(dates))
+        .where(F.col("event_month").cast("string").isin(months) & F.col("event_date").isin(dates))
         .groupBy("target")
         .agg(F.max("event_time").alias("landed_time"))
     )
@@ -62,9 +63,9 @@ def land_events(events: DataFrame, dest: str, checkpoint: str, prefix: str) -> N
                 F.col("landed_time").isNull() | (F.col("event_time") > F.col("landed_time"))
             )
         written = copy_into(winners.select(F.col("target").alias("rel_path"), "body"), dest)
-        times = winners.select("target", "event_time", "event_date")
+        times = winners.select("target", "event_time", "event_date", F.substring("event_date", 1, 7).alias("event_month"))
         times.join(written.select(F.col("rel_path").alias("target")), "target").write.mode("overwrite").partitionBy(
-            "event_date"
+            "event_month"
         ).parquet(fs.join(dest, STATE, f"batch={batch_id}"))
 
     query = (
