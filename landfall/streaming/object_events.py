@@ -14,10 +14,11 @@ landing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import fs
+from landfall.operators.joins import bounded_broadcast
 from landfall.session import work_dir
 from landfall.sinks.objects import copy_into
 from landfall.sources import objects
@@ -54,8 +55,9 @@ def land_events(events: DataFrame, dest: str, checkpoint: str, prefix: str) -> N
         puts = puts.where(F.length("key_path") > 0).withColumn(
             "target", F.concat_ws("/", "event_date", "key_path")
         )
-        latest = Window.partitionBy("target").orderBy(F.col("event_time").desc())
-        winners = puts.withColumn("rn", F.row_number().over(latest)).where("rn = 1").drop("rn")
+        # The last put per file, found on metadata (reduced map-side), then its body.
+        last = puts.groupBy("target").agg(F.max("event_time").alias("event_time"))
+        winners = puts.join(bounded_broadcast(last), ["target", "event_time"])
         dates = [r[0] for r in puts.select("event_date").distinct().collect()]
         state = _landed_state(spark, dest, dates)
         if state is not None:
