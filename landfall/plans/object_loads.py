@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from landfall import fs
 from landfall.plans.common import table_path
 from landfall.session import work_dir
-from landfall.sinks.objects import copy_into, load_folder, staging_folder, swap_in
+from landfall.sinks.objects import copy_into, load_folder, stage_files, staging_folder, swap_in
 from landfall.sources import objects
 
 PREFIX = "organization/sales/"
@@ -93,6 +93,19 @@ FROM ({_bodies_sql(T2)})
 """
 
 
+def snapshot_prefix(spark: SparkSession, prefix: str, folder: str) -> DataFrame:
+    """Make ``folder`` mirror every file under a real ``prefix`` (any file system).
+
+    The prefix is listed by the executors (empty files and names starting
+    with ``_`` or ``.`` included), every file is copied in chunks into a
+    staging folder, and the staging folder then replaces ``folder`` whole.
+    Returns the manifest of the copy.
+    """
+    staged, manifest = stage_files(objects.list_objects(spark, prefix), folder)
+    swap_in(staged, folder)
+    return manifest
+
+
 def load_dated(events: DataFrame, dest: str, ingestion_date: str, prefix: str = PREFIX) -> DataFrame:
     """Copy the objects existing at the end of ``ingestion_date`` into ``<dest>/sales/<date>``."""
     end = f"{ingestion_date} 23:59:59.999999"

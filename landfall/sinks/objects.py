@@ -41,6 +41,49 @@ def write_objects(df: DataFrame, folder: str, rel_path: str = "rel_path", conten
     return df.select(rel_path, content).mapInPandas(run, WRITTEN_SCHEMA)
 
 
+def copy_files(manifest: DataFrame, folder: str) -> DataFrame:
+    """Copy each file at ``path`` to ``<folder>/<rel_path>`` in chunks, on the executors.
+
+    The bytes go from source to destination inside one task without passing
+    through the JVM, so files of any size are copied unchanged. Returns
+    ``rel_path, length, md5`` of what was written (lazy; see :func:`stage_files`).
+    """
+
+    def run(batches):
+        import hashlib
+
+        for pdf in batches:
+            rows = []
+            for src, rel in zip(pdf["path"], pdf["rel_path"]):
+                src_fs, src_path = fs.resolve(src)
+                dst_fs, dst_path = fs.resolve(fs.join(folder, rel))
+                dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
+                h, n = hashlib.md5(), 0
+                with src_fs.open_input_stream(src_path) as fin, dst_fs.open_output_stream(dst_path) as fout:
+                    while True:
+                        block = fin.read(1 << 22)
+                        if not block:
+                            break
+                        fout.write(block)
+                        h.update(block)
+                        n += len(block)
+                rows.append((rel, n, h.hexdigest()))
+            out = pd.DataFrame(rows, columns=["rel_path", "length", "md5"])
+            if len(out):
+                yield out
+
+    ship_package(manifest.sparkSession)
+    return manifest.select("path", "rel_path").mapInPandas(run, WRITTEN_SCHEMA)
+
+
+def stage_files(manifest: DataFrame, folder: str) -> tuple[str, DataFrame]:
+    """Copy the listed files into the loader's staging folder for ``folder``."""
+    staged = staging_folder(folder)
+    fs.delete_dir(staged)
+    ensure_checkpoint_dir(manifest.sparkSession)
+    return staged, copy_files(manifest, staged).checkpoint(eager=True)
+
+
 def copy_into(df: DataFrame, folder: str, rel_path: str = "rel_path", content: str = "body") -> DataFrame:
     """Write the objects now and return the fixed manifest of what was written."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -20,11 +20,21 @@ from landfall.session import ship_package
 DOC = "doc"
 
 
-def read_json_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``file_name, body``: each file read whole as one document."""
-    return spark.read.option("wholetext", "true").text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
+def read_json_files(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
+    """``file_name, body``: every file under ``root`` matching ``pattern``, read whole.
+
+    ``file_name`` is the file's path below ``root``, so documents from many
+    folders keep telling where they came from.
+    """
+    files = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .text(root, wholetext=True)
     )
+    path = F.col("_metadata.file_path")
+    base = root.rstrip("/").split("://", 1)[-1]
+    relative = F.substring(path, F.locate(base, path) + F.lit(len(base) + 1), 1 << 30)
+    return files.select(relative.alias("file_name"), F.col("value").alias("body"))
 
 
 def parse(docs: DataFrame, body: str = "body") -> DataFrame:
