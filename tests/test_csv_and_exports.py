@@ -113,3 +113,11 @@ def test_projection_reads_only_the_named_columns(spark):
     assert "ReadSchema: struct<customer_id:bigint,first_name:string,last_name:string,phone:string" in scan
     for unread in ("company", "address", "city", "state", "country", "postal_code"):
         assert unread not in scan
+
+
+def test_yaml_configs(spark, scratch):
+    # An ingestion config made up for the test.
+    text = "source:\n  database:\n    host: music\n    db_type: sqlite\n  table:\n    - alpha\n    - Beta\n"
+    fs.write_bytes(fs.join(scratch, "daily.yml"), text.encode())
+    row = exports.read_config_files(spark, [fs.join(scratch, "daily.yml")]).first()
+    assert tuple(row) == ("daily", "sqlite", "music", ["alpha", "Beta"])

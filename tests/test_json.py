@@ -136,3 +136,14 @@ def test_schema_drift_report_matches_a_brute_force_walk(spark, scale):
     bodies = pd.read_parquet(f"{source}/school_json.parquet")["body"]
     got = {tuple(r) for r in json_loads.json_schema_drift_report(spark, source).collect()}
     assert got == _brute_force_drift(bodies)
+
+
+def test_documents_read_from_files_keep_their_relative_path(spark, scratch):
+    from landfall import fs
+
+    for name, _, body in DOCS:
+        fs.write_bytes(os.path.join(scratch, "exports", "2024-01", name), body.encode("utf-8"))
+    fs.write_bytes(os.path.join(scratch, "notes.txt"), b"not a document")
+    docs = json_docs.read_json_files(spark, scratch)
+    got = {r.file_name: r.body for r in docs.collect()}
+    assert got == {f"exports/2024-01/{name}": body for name, _, body in DOCS}

@@ -88,3 +88,19 @@ def test_inference_keeps_text_columns_as_text(spark):
     cells = spark.createDataFrame([("w", "s", 2, "10", "1.5", "2020-01-01", "A1"), ("w", "s", 3, " ", "2", "5/6/2020", "007")],
                                   "workbook string, sheet_name string, row_no bigint, a string, b string, c string, d string")
     assert sheet_loads.infer_types(cells, ["a", "b", "c", "d"]) == {"a": "bigint", "b": "double", "c": "timestamp_ntz", "d": "string"}
+
+
+def test_prefix_snapshot_mirrors_a_real_folder(spark, scratch):
+    src, snap = os.path.join(scratch, "bucket"), os.path.join(scratch, "dest", "snapshot")
+    first = {"a/1.csv": b"one", "_meta": b"", ".dot/x": b"\x00\xff"}
+    for rel, data in first.items():
+        fs.write_bytes(os.path.join(src, rel), data)
+    object_loads.snapshot_prefix(spark, src, snap)
+    assert {r.rel_path for r in objects.file_digests(spark, snap).collect()} == set(first)
+    # The source loses a file and gains one: the snapshot follows it whole.
+    second = os.path.join(scratch, "bucket2")
+    for rel, data in {"a/1.csv": b"one", "b/2.csv": b"two"}.items():
+        fs.write_bytes(os.path.join(second, rel), data)
+    object_loads.snapshot_prefix(spark, second, snap)
+    got = {r.rel_path: r.md5 for r in objects.file_digests(spark, snap).collect()}
+    assert got == {"a/1.csv": hashlib.md5(b"one").hexdigest(), "b/2.csv": hashlib.md5(b"two").hexdigest()}
