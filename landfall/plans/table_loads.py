@@ -196,7 +196,9 @@ FROM missing
 """
 
 
-def replay_daily(spark: SparkSession, source: DataFrame, cursor: str, first_run: str, last_run: str) -> DataFrame:
+def replay_daily(
+    spark: SparkSession, source: DataFrame, cursor: str, first_run: str, last_run: str, dest: str | None = None
+) -> DataFrame:
     """Strict incremental loads run at midnight each day, replayed in one pass.
 
     A run at ``D`` sees the rows synced before ``D``. The first run that sees
@@ -209,7 +211,11 @@ def replay_daily(spark: SparkSession, source: DataFrame, cursor: str, first_run:
     each source row with the run that appends it, through a broadcast of the
     per-run marks. If everything the first loading run took has a null cursor,
     the mark stays null and no later run appends anything.
-    Returns ``run_at, rows_appended`` for every run, zero included.
+
+    With ``dest``, the appended rows are written there in one job as the
+    daily runs would have left them: one load per run (``load_id`` counts
+    the runs from 1) with its commit entry, append only. Returns ``run_at,
+    rows_appended`` for every run, zero included.
     """
     first = F.lit(first_run).cast("timestamp_ntz")
     last = F.lit(last_run).cast("timestamp_ntz")
@@ -243,6 +249,15 @@ def replay_daily(spark: SparkSession, source: DataFrame, cursor: str, first_run:
         )
     )
     counts = appended.groupBy("run_at").agg(F.count(F.lit(1)).alias("rows_appended"))
+    if dest is not None:
+        run_no = (F.datediff(F.col("run_at"), F.lit(first_run).cast("date")) + 1).cast("int")
+        out = appended.select(*source.columns, run_no.alias(loads.LOAD_COLUMN))
+        # One row per run that appends: bounded by the number of runs.
+        stats = out.groupBy(loads.LOAD_COLUMN).agg(F.count(F.lit(1)).alias("rows"), F.max(cursor).alias("mark")).collect()
+        # Rebalance by run: few files per run folder, and a run holding most rows is split.
+        out.hint("rebalance", loads.LOAD_COLUMN).write.mode("overwrite").partitionBy(loads.LOAD_COLUMN).parquet(dest)
+        for r in stats:
+            loads.commit(dest, r[loads.LOAD_COLUMN], r["rows"], r["mark"], cursor)
     return all_runs.join(F.broadcast(counts), "run_at", "left").select(
         "run_at", F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended")
     )
@@ -251,7 +266,8 @@ def replay_daily(spark: SparkSession, source: DataFrame, cursor: str, first_run:
 def daily_incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """A strict incremental load each midnight from 2024-01-02 to 2025-01-01."""
     src = _orders(spark, source_dir)
-    return replay_daily(spark, src, CURSOR, "2024-01-02 00:00:00", "2025-01-01 00:00:00")
+    dest = work_dir(spark, "daily_incremental_replay")
+    return replay_daily(spark, src, CURSOR, "2024-01-02 00:00:00", "2025-01-01 00:00:00", dest)
 
 
 DAILY_INCREMENTAL_REPLAY_SQL = """

@@ -45,7 +45,8 @@ def committed_loads(dest: str) -> list[dict]:
     return sorted(entries, key=lambda e: e[LOAD_COLUMN])
 
 
-def _commit(dest: str, load_id: int, rows: int, mark, cursor: str | None) -> dict:
+def commit(dest: str, load_id: int, rows: int, mark, cursor: str | None) -> dict:
+    """Record load ``load_id`` of ``dest`` as complete, with its row count and greatest cursor."""
     entry = {LOAD_COLUMN: load_id, "rows": rows, "cursor": cursor, "mark": _as_text(mark)}
     fs.write_text_atomic(fs.join(dest, LOG_FOLDER, f"{load_id}.json"), json.dumps(entry))
     return entry
@@ -92,7 +93,7 @@ def _write_load(df: DataFrame, dest: str, load_id: int, cursor: str, replace_tab
     metrics = obs.get
     if metrics["rows"] == 0:
         return {LOAD_COLUMN: load_id, "rows": 0, "cursor": cursor, "mark": None}
-    return _commit(dest, load_id, metrics["rows"], metrics["mark"], cursor)
+    return commit(dest, load_id, metrics["rows"], metrics["mark"], cursor)
 
 
 def load_full(df: DataFrame, dest: str, cursor: str, load_id: int = 1) -> dict:
