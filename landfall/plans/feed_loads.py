@@ -306,3 +306,58 @@ def feed_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return sync_log(
         spark, pointer_checks(spark, source_dir), archive_attempts(spark, source_dir), root, SYNC_START
     )
+
+
+# --- live feeds over HTTP -------------------------------------------------------------------
+
+
+def latest_from_pointers(spark: SparkSession, feeds_df: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
+    """``feed_code, latest_version, checked_at``: fetch each feed's pointer URL now and parse it.
+
+    ``feeds_df`` holds ``feed_code, pointer_url``. A failed or garbled
+    response gives a null version, as for a logged check.
+    """
+    fetched = feeds.fetch_http(feeds_df.select("feed_code", "pointer_url"), url="pointer_url", headers=headers)
+    checks = fetched.select(
+        "feed_code",
+        F.localtimestamp().cast("timestamp_ntz").alias("checked_at"),
+        "http_status",
+        F.decode(F.col("content"), "UTF-8").alias("body"),
+    )
+    return feeds.latest_versions(checks)
+
+
+def sync_live(
+    spark: SparkSession,
+    feeds_df: DataFrame,
+    url_template: str,
+    root: str,
+    headers: dict[str, str] | None = None,
+    backfill_versions: int = 0,
+) -> DataFrame:
+    """One live sync: resolve each feed's latest version, then land it unless it is landed.
+
+    ``feeds_df`` holds ``feed_code, pointer_url``; ``url_template`` names a
+    version's archive with ``{feed_code}`` and ``{version}``. The version
+    number is resolved first and the versioned address fetched after, so a
+    release between the two requests cannot be mislabelled. With
+    ``backfill_versions`` > 1, the whole window ending at the latest version
+    is requested. Returns ``feed_code, version, already_ingested, status,
+    http_status, length, md5`` (status null when nothing was fetched).
+    """
+    latest = _fixed(latest_from_pointers(spark, feeds_df, headers))
+    wanted = feeds.window_versions(latest, max(1, backfill_versions))
+    feed_names = [r["feed_code"] for r in latest.select("feed_code").collect()]
+    done = _fixed(landing.landed(spark, root, feed_names).select("feed_code", "version"))
+    todo = wanted.join(done, ["feed_code", "version"], "left_anti")
+    requests = todo.withColumn("url", render_template(url_template, feed_code="feed_code", version="version"))
+    fetched = feeds.fetch_http(requests, url="url", headers=headers)
+    landed_now = _fixed(landing.land_archives(fetched, root))
+    already = wanted.join(done, ["feed_code", "version"]).select(
+        "feed_code", "version", F.lit(True).alias("already_ingested"),
+        F.lit(None).cast("string").alias("status"), F.lit(None).cast("int").alias("http_status"),
+        F.lit(None).cast("bigint").alias("length"), F.lit(None).cast("string").alias("md5"),
+    )
+    return already.unionByName(
+        landed_now.select("feed_code", "version", F.lit(False).alias("already_ingested"), "status", "http_status", "length", "md5")
+    )

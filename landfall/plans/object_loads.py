@@ -106,6 +106,11 @@ def snapshot_prefix(spark: SparkSession, prefix: str, folder: str) -> DataFrame:
     return manifest
 
 
+def dated_prefix(spark: SparkSession, prefix: str, dest: str, ingestion_date: str) -> DataFrame:
+    """Copy every file under a real ``prefix`` into ``<dest>/<ingestion_date>``, replacing that date only."""
+    return snapshot_prefix(spark, prefix, fs.join(dest, ingestion_date))
+
+
 def load_dated(events: DataFrame, dest: str, ingestion_date: str, prefix: str = PREFIX) -> DataFrame:
     """Copy the objects existing at the end of ``ingestion_date`` into ``<dest>/sales/<date>``."""
     end = f"{ingestion_date} 23:59:59.999999"

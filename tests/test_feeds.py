@@ -266,3 +266,24 @@ def test_pointer_stream_lands_every_usable_announced_version(spark, scale):
     expected = {(f, v, t.to_pydatetime()) for (f, v), t in first.items() if _usable(*_response(arch, f, v))}
     got = {tuple(r) for r in feed_pointers.feed_pointer_stream_sync(spark, _dir(scale)).collect()}
     assert got == expected
+
+
+def test_live_sync_over_file_urls(spark, scratch):
+    # A feed tree made up for the test: a pointer file and one archive per version.
+    base = os.path.join(scratch, "feeds", "f1")
+    fs.write_bytes(os.path.join(base, "latest.txt"), b"1000\n")
+    for v in (998, 999, 1000):
+        fs.write_bytes(os.path.join(base, "static", str(v), "transit.zip"), _zip([("stops.txt", f"stop_id\n{v}\n")]))
+    fs.write_bytes(os.path.join(base, "static", "997", "transit.zip"), b"not a zip")
+    fs.write_bytes(os.path.join(scratch, "feeds", "f2", "latest.txt"), b"<html>down</html>")
+    feeds_df = spark.createDataFrame(
+        [("f1", f"file://{base}/latest.txt"), ("f2", f"file://{scratch}/feeds/f2/latest.txt")],
+        "feed_code string, pointer_url string",
+    )
+    template = f"file://{scratch}/feeds/{{feed_code}}/static/{{version}}/transit.zip"
+    root = os.path.join(scratch, "landing")
+    first = {(r.version, r.already_ingested, r.status) for r in feed_loads.sync_live(spark, feeds_df, template, root, backfill_versions=5).collect()}
+    assert first == {(996, False, "http_error"), (997, False, "bad_archive"), (998, False, "landed"),
+                     (999, False, "landed"), (1000, False, "landed")}
+    again = {(r.version, r.already_ingested, r.status) for r in feed_loads.sync_live(spark, feeds_df, template, root).collect()}
+    assert again == {(1000, True, None)}
