@@ -174,8 +174,6 @@ def list_objects(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def _stat(path: str):
-    from pyarrow import fs as pafs
-
     f, p = fs.resolve(path)
     info = f.get_file_info(p)
     mtime = info.mtime.timestamp() if info.mtime is not None else None

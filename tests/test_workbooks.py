@@ -1,8 +1,6 @@
 import io
 import zipfile
 
-from pyspark.sql import functions as F
-
 from landfall import fs
 from landfall.sources import sheets
 
