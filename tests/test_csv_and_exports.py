@@ -9,6 +9,7 @@ from landfall.sources.database import SourceDatabase, read_table
 
 
 def _odd_rows(spark):
+    # Values made up for the test, chosen to break a careless CSV dialect.
     rows = [
         (1, "", None, dt.datetime(2024, 1, 1, 1, 2, 3, 456789), 0.1 + 0.2),
         (2, '  a "quoted" ,comma\nnew line ', "\\N", None, 1e-300),

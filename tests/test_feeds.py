@@ -134,6 +134,7 @@ def _zip(members):
 
 
 def test_archive_operators_on_edge_cases(spark, scratch):
+    # Archives made up for the test: unsafe paths, a folder entry, empty and broken content.
     good = _zip([("stops.txt", 'stop_id,stop_name,stop_lat,stop_lon\n1,"Main St, North",-34.9,138.6\n2,,x,1\n'),
                  ("dir/", ""), ("sub/trips.txt", "trip_id\nT1\n"), ("../outside.txt", "escape"), ("/abs.txt", "abs")])
     rows = [("f", 1, good), ("f", 2, b""), ("f", 3, b"random bytes"), ("f", 4, _zip([])), ("f", 5, None)]
@@ -166,6 +167,7 @@ def test_pointer_parsing(spark):
 
 
 def test_fetch_http_reads_file_urls_and_reports_failures(spark, scratch):
+    # An archive file made up for the test.
     path = os.path.join(scratch, "v1.zip")
     with open(path, "wb") as f:
         f.write(b"zip bytes")
@@ -177,6 +179,7 @@ def test_fetch_http_reads_file_urls_and_reports_failures(spark, scratch):
 
 
 def test_landing_counts_only_versions_with_a_marker(spark, scratch):
+    # Responses made up for the test.
     good = _zip([("a.txt", "x")])
     df = spark.createDataFrame([("f", 7, 200, good), ("f", 8, 404, None), ("f", 9, 200, b"nope")],
                                "feed_code string, version bigint, http_status int, content binary")

@@ -13,6 +13,7 @@ from landfall.sources import objects
 
 def test_listing_keeps_empty_files_and_hidden_names(spark, scratch):
     src = os.path.join(scratch, "src")
+    # Files made up for the test.
     files = {"a/_SUCCESS": b"", "a/.hidden": b"h", "b/c/report 1.csv": b"x,y\n", "top.bin": bytes(range(256))}
     for rel, data in files.items():
         fs.write_bytes(os.path.join(src, rel), data)
@@ -23,6 +24,7 @@ def test_listing_keeps_empty_files_and_hidden_names(spark, scratch):
 
 
 def _events(spark):
+    # A bucket event log made up for the test.
     t = dt.datetime
     rows = [
         ("b", "p/x.csv", t(2024, 1, 1), "put", 1, "e1", b"1"),

@@ -25,6 +25,7 @@ def _stream_folder(spark, folder):
 
 def test_append_stream_lands_each_row_once_across_restarts(spark, scratch):
     src, dest, ck = (os.path.join(scratch, n) for n in ("src", "dest", "ck"))
+    # Order rows made up for the test, arriving as three files.
     schema = "order_id bigint, updated_at timestamp_ntz, note string"
     _drop(spark, [(1, dt.datetime(2024, 1, 1), "a"), (1, dt.datetime(2024, 1, 1), "a")], schema, src, "f1")
     _drop(spark, [(2, None, "")], schema, src, "f2")
@@ -58,6 +59,7 @@ def test_json_stream_equals_batch_flattening_across_restarts(spark, scratch):
 
 def test_object_event_landing_keeps_the_last_put_of_each_day(spark, scratch):
     src, dest, ck = (os.path.join(scratch, n) for n in ("src", "dest", "ck"))
+    # Bucket events made up for the test.
     schema = "bucket string, object_key string, event_time timestamp_ntz, op string, size bigint, etag string, body binary"
     t = dt.datetime
     _drop(spark, [("b", "p/a.csv", t(2024, 1, 1, 10), "put", 2, "x", b"v2")], schema, src, "1")
@@ -81,6 +83,7 @@ def _zip():
 def test_pointer_stream_lands_each_version_once(spark, scratch):
     src, root, ck = (os.path.join(scratch, n) for n in ("src", "root", "ck"))
     t = dt.datetime
+    # Feed responses and pointer checks made up for the test.
     attempts = spark.createDataFrame(
         [("f", 5, t(2024, 1, 1), 200, "u", _zip()), ("f", 6, t(2024, 1, 2), 200, "u", b"not a zip"),
          ("f", 7, t(2024, 1, 3), 200, "u", _zip())],

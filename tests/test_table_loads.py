@@ -10,6 +10,7 @@ SCHEMA = "order_id bigint, updated_at timestamp_ntz, synced_at timestamp_ntz, no
 
 
 def _rows():
+    # Orders made up for the test: ties at the mark, a repeat, a null cursor and late rows.
     d = dt.datetime
     return [
         (1, d(2024, 1, 1), d(2024, 1, 1), "a"),
