@@ -10,6 +10,7 @@ twice, and a replayed batch rewrites its own log folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from landfall import fs
@@ -17,13 +18,15 @@ from landfall.plans.feed_loads import archive_attempts
 from landfall.session import ensure_checkpoint_dir, work_dir
 from landfall.sinks import landing
 from landfall.sources import feeds
-from landfall.streaming.sources import run_to_end, table_stream
+from landfall.streaming.sources import start, table_stream
 
 CHECKS_LOG = "_checks"
 
 
-def sync_stream(checks: DataFrame, attempts: DataFrame, root: str, checkpoint: str) -> None:
-    """Land every version the stream of pointer checks announces."""
+def sync_stream(
+    checks: DataFrame, attempts: DataFrame, root: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
+    """Land every version the stream of pointer checks announces (continuously with ``every``)."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -36,13 +39,11 @@ def sync_stream(checks: DataFrame, attempts: DataFrame, root: str, checkpoint: s
         todo = announced.join(done, ["feed_code", "version"], "left_anti")
         landing.land_archives(feeds.resolve_responses(todo, attempts), root).checkpoint(eager=True)
 
-    query = (
+    writer = (
         checks.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    return start(writer, every)
 
 
 def landed_with_first_check(spark: SparkSession, root: str) -> DataFrame:

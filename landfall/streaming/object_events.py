@@ -15,6 +15,7 @@ landing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from landfall import fs
@@ -22,7 +23,7 @@ from landfall.operators.joins import bounded_broadcast
 from landfall.session import work_dir
 from landfall.sinks.objects import copy_into
 from landfall.sources import objects
-from landfall.streaming.sources import run_to_end, table_stream
+from landfall.streaming.sources import start, table_stream
 
 STATE = "_state"
 
@@ -41,8 +42,10 @@ def _landed_state(spark: SparkSession, dest: str, dates: list[str]) -> DataFrame
     )
 
 
-def land_events(events: DataFrame, dest: str, checkpoint: str, prefix: str) -> None:
-    """Run the landing stream over everything available now."""
+def land_events(
+    events: DataFrame, dest: str, checkpoint: str, prefix: str, every: str | None = None
+) -> StreamingQuery | None:
+    """Run the landing stream over everything available now, or continuously with ``every``."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -70,13 +73,11 @@ def land_events(events: DataFrame, dest: str, checkpoint: str, prefix: str) -> N
             "event_month"
         ).parquet(fs.join(dest, STATE, f"batch={batch_id}"))
 
-    query = (
+    writer = (
         events.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    return start(writer, every)
 
 
 def landed_files(spark: SparkSession, dest: str) -> DataFrame:

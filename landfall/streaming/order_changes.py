@@ -9,23 +9,22 @@ only. Rows are appended unchanged, repeats and null cursors included.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall import fs
 from landfall.session import work_dir
-from landfall.streaming.sources import run_to_end, table_stream
+from landfall.streaming.sources import start, table_stream
 
 
-def append_stream(rows: DataFrame, dest: str, checkpoint: str) -> None:
-    """Append everything the stream has now to ``dest``, resuming from ``checkpoint``."""
-    query = (
+def append_stream(rows: DataFrame, dest: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Append the stream to ``dest``, resuming from ``checkpoint`` (continuously with ``every``)."""
+    writer = (
         rows.writeStream.format("parquet")
         .option("path", dest)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    return start(writer, every)
 
 
 def order_changes_stream_append(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,16 +9,17 @@ its own folders, so the outputs hold every document once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from landfall import fs
 from landfall.plans.json_loads import flatten_nested, malformed
 from landfall.session import work_dir
 from landfall.sources import json_docs
-from landfall.streaming.sources import run_to_end, table_stream
+from landfall.streaming.sources import start, table_stream
 
 
-def flatten_stream(docs: DataFrame, out: str, checkpoint: str) -> None:
+def flatten_stream(docs: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Flatten the nested documents of the stream into ``<out>/rows``, quarantining bad ones."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -29,13 +30,11 @@ def flatten_stream(docs: DataFrame, out: str, checkpoint: str) -> None:
         finally:
             parsed.unpersist()
 
-    query = (
+    writer = (
         docs.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    return start(writer, every)
 
 
 def flattened(spark: SparkSession, out: str) -> DataFrame:

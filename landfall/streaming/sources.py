@@ -37,3 +37,17 @@ def run_to_end(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+def start(writer, every: str | None = None) -> StreamingQuery | None:
+    """Start a configured ``DataStreamWriter``.
+
+    Without ``every`` the query processes everything available now and
+    returns when done (raising its error, if any). With ``every`` (such as
+    ``"1 minute"``) it keeps running on that processing-time trigger and the
+    running query is returned.
+    """
+    if every is None:
+        run_to_end(writer.trigger(availableNow=True).start())
+        return None
+    return writer.trigger(processingTime=every).start()

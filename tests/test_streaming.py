@@ -95,3 +95,18 @@ def test_pointer_stream_lands_each_version_once(spark, scratch):
     feed_pointers.sync_stream(_stream_folder(spark, src), attempts, root, ck)
     got = sorted(tuple(r) for r in feed_pointers.landed_with_first_check(spark, root).collect())
     assert got == [("f", 5, t(2024, 1, 4)), ("f", 7, t(2024, 1, 8))]
+
+
+def test_append_stream_runs_continuously(spark, scratch):
+    src, dest, ck = (os.path.join(scratch, n) for n in ("src", "dest", "ck"))
+    # Order rows made up for the test.
+    schema = "order_id bigint, note string"
+    _drop(spark, [(1, "a")], schema, src, "f1")
+    query = order_changes.append_stream(_stream_folder(spark, src), dest, ck, every="1 second")
+    try:
+        query.processAllAvailable()
+        _drop(spark, [(2, "b")], schema, src, "f2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.order_id for r in spark.read.parquet(dest).collect()) == [1, 2]
