@@ -18,6 +18,7 @@ from landfall.functions.dates import is_blank, is_rejected, sheet_date
 from landfall.plans.common import table_path
 from landfall.session import work_dir
 from landfall.sinks import csv
+from landfall.sources.sheets import read_sheet
 
 KEYS = ["workbook", "sheet_name", "row_no"]
 
@@ -87,6 +88,27 @@ def rejects(cells: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
     return stacked.where(is_rejected(F.col("raw_value")))
 
 
+def convert_workbooks(
+    spark: SparkSession,
+    paths: str | list[str],
+    sheet: str,
+    schema: list[tuple[str, str]],
+    dest: str,
+    number_as_text: list[str] | None = None,
+) -> DataFrame:
+    """Read ``sheet`` from every workbook under ``paths``, type it, write ``<dest>/excel/<sheet>.csv``.
+
+    Columns are matched by header name in each workbook; rejected date cells
+    go to ``<dest>/excel/_rejects/<sheet>.csv``. Returns the typed CSV read back.
+    """
+    cells = read_sheet(spark, paths, sheet)
+    typed = apply_schema(cells, schema, number_as_text or [])
+    path = fs.join(dest, "excel", f"{sheet}.csv")
+    csv.write_csv(typed, path)
+    csv.write_csv(rejects(cells, schema), fs.join(dest, "excel", "_rejects", f"{sheet}.csv"))
+    return csv.read_csv(spark, path, typed.schema)
+
+
 def sheet_to_csv_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The liquidator sheet under its declared schema, as typed CSV under ``excel/``."""
     cells = sheet_cells(spark, source_dir)

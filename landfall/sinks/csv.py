@@ -87,13 +87,14 @@ def publish(staged: str, folder: str, name: str, single_file: bool = False) -> s
     """Move a staged CSV into ``folder`` as ``name``, replacing an earlier one."""
     fs.make_dirs(folder)
     final = fs.join(folder, name)
+    # The earlier export of this name, as a file or as a folder of parts.
+    fs.delete_file(final)
+    fs.delete_dir(final)
     if single_file:
         parts = [p for p, _, _ in fs.list_files(staged) if p.startswith("part-")]
-        fs.delete_file(final)
         fs.move(fs.join(staged, parts[0]), final)
         fs.delete_dir(staged)
     else:
-        fs.delete_dir(final)
         fs.move(staged, final)
     return final
 

@@ -55,3 +55,23 @@ def test_header_matched_by_name_across_workbooks(spark, scratch):
         fs.write_bytes(f"{scratch}/{name}", _workbook(xml, []))
     rows = sheets.read_sheet(spark, scratch, "Data").orderBy("workbook").collect()
     assert [(r.workbook, r.id, r.post_code) for r in rows] == [("1.xlsx", "1", "0200"), ("2.xlsx", "2", "0800")]
+
+
+def test_workbooks_to_typed_csv(spark, scratch):
+    import datetime as dt
+
+    from landfall.plans import sheet_loads
+
+    # A liquidator sheet made up for the test, with dates in three forms and one bad date.
+    xml = (
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>LIQ_NUM</t></is></c><c r="B1" t="inlineStr"><is><t>LIQ_START_DT</t></is></c></row>'
+        '<row r="2"><c r="A2"><v>123.0</v></c><c r="B2"><v>43525</v></c></row>'
+        '<row r="3"><c r="A3" t="inlineStr"><is><t>007</t></is></c><c r="B3" t="inlineStr"><is><t>1/3/2019</t></is></c></row>'
+        '<row r="4"><c r="A4" t="inlineStr"><is><t>8</t></is></c><c r="B4" t="inlineStr"><is><t>31/02/2019</t></is></c></row>'
+    )
+    fs.write_bytes(f"{scratch}/in/w.xlsx", _workbook(xml, [], sheet_name="LIQ"))
+    schema = [("liq_num", "string"), ("liq_start_dt", "timestamp_ntz")]
+    got = sheet_loads.convert_workbooks(spark, f"{scratch}/in", "LIQ", schema, f"{scratch}/out", ["liq_num"])
+    rows = sorted((r.row_no, r.liq_num, r.liq_start_dt) for r in got.collect())
+    m = dt.datetime(2019, 3, 1)
+    assert rows == [(2, "123", m), (3, "007", m), (4, "8", None)]
