@@ -66,17 +66,22 @@ def normalize(
     meta_schema: StructType | None = None,
     keep: list[str] | None = None,
     sep: str = "_",
+    meta_prefix: str = "",
 ) -> DataFrame:
     """One row per element of the array at ``record_path`` of the parsed document.
 
     ``record_path`` may be ``()`` for documents that are an array themselves.
-    Columns: the record's leaf fields, then the meta leaf fields, then ``keep``.
+    Columns: the record's leaf fields, then the meta leaf fields (named with
+    ``meta_prefix`` in front), then ``keep``. A meta name equal to a record
+    name is an error; give a prefix to keep both.
     """
     keep = keep or []
-    meta_cols = extract(F.col(DOC), meta_schema, sep) if meta_schema is not None else []
+    meta_names, meta_cols = [], []
+    if meta_schema is not None:
+        meta_names = [meta_prefix + column_name(p, sep) for p, _ in leaf_fields(meta_schema)]
+        meta_cols = [c.alias(n) for c, n in zip(extract(F.col(DOC), meta_schema, sep), meta_names)]
     exploded = docs.select(*keep, *meta_cols, F.explode(records(F.col(DOC), record_path)).alias("_record"))
     record_cols = extract(F.col("_record"), record_schema, sep)
-    meta_names = [column_name(p, sep) for p, _ in leaf_fields(meta_schema)] if meta_schema is not None else []
     clash = {column_name(p, sep) for p, _ in leaf_fields(record_schema)} & set(meta_names)
     if clash:
         raise ValueError(f"meta fields clash with record fields: {sorted(clash)}; rename one side")

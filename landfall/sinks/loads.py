@@ -21,6 +21,7 @@ from landfall import fs
 from landfall.operators import watermark
 from landfall.operators.joins import bounded_broadcast
 from landfall.session import ensure_checkpoint_dir
+from landfall.sinks.tables import align_by_name
 
 LOAD_COLUMN = "load_id"
 LOG_FOLDER = "_loads"
@@ -133,6 +134,9 @@ def load_incremental(
         delta = delta.checkpoint(eager=True)
     else:
         delta = watermark.newer_than(source, cursor, mark)
+    # Columns go in by name, in the destination's order and types.
+    stored_schema = StructType([f for f in spark.read.parquet(dest).schema.fields if f.name != LOAD_COLUMN])
+    delta = align_by_name(delta, stored_schema)
     entry = _write_load(delta, dest, load_id, cursor, replace_table=False)
     return dict(entry, action="incremental", previous_mark=mark)
 

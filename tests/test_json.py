@@ -147,3 +147,18 @@ def test_documents_read_from_files_keep_their_relative_path(spark, scratch):
     docs = json_docs.read_json_files(spark, scratch)
     got = {r.file_name: r.body for r in docs.collect()}
     assert got == {f"exports/2024-01/{name}": body for name, _, body in DOCS}
+
+
+def test_meta_names_clashing_with_record_names_need_a_prefix(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    # A document made up for the test whose header and records share the key "id".
+    body = json.dumps({"id": "H1", "students": [{"id": "S1"}, {"id": "S2"}]})
+    docs = json_docs.parse(spark.createDataFrame([("x.json", 1, body)], "file_name string, doc_no bigint, body string"))
+    record = StructType([StructField("id", StringType())])
+    meta = StructType([StructField("id", StringType())])
+    with pytest.raises(ValueError):
+        flatten.normalize(docs, ("students",), record, meta)
+    got = flatten.normalize(docs, ("students",), record, meta, meta_prefix="doc_")
+    assert got.columns == ["id", "doc_id"]
+    assert sorted(tuple(r) for r in got.collect()) == [("S1", "H1"), ("S2", "H1")]

@@ -92,3 +92,13 @@ def test_append_by_name_matches_columns_by_name(spark, scratch):
     write_table(spark.createDataFrame([(1, "a")], "id bigint, v string"), dest)
     append_by_name(spark, spark.createDataFrame([("b", 2)], "V string, id int"), dest)
     assert sorted(tuple(r) for r in spark.read.parquet(dest).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_incremental_rows_with_reordered_columns_go_in_by_name(spark, scratch):
+    src = spark.createDataFrame(_rows(), SCHEMA)
+    dest = fs.join(scratch, "d")
+    loads.load_full(src.where("order_id <= 3"), dest, "updated_at")
+    reordered = src.select(*reversed(src.columns))
+    loads.load_incremental(spark, reordered, dest, "updated_at", load_id=2)
+    got = loads.read_loaded(spark, dest, src.schema).where("load_id = 2").collect()
+    assert [(r.order_id, r.note) for r in got] == [(7, "new")]
