@@ -258,9 +258,9 @@ def sync_log(
     landed, else fetches ``v`` and lands it when usable. Since a response
     does not change between checks, ``v`` is already landed at a check exactly
     when the backfill landed it, or it is usable and an earlier check named
-    it; so the log is computed for all checks at once (a window over the
-    checks of each feed version), and each version to land is fetched and
-    written once. Returns ``feed_code, checked_at, version, already_ingested,
+    it; so the log is computed for all checks at once from the first check
+    of each feed version, and each version to land is fetched and written
+    once. Returns ``feed_code, checked_at, version, already_ingested,
     landed``.
     """
     start_ts = F.lit(start).cast("timestamp_ntz")

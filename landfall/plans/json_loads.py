@@ -245,9 +245,14 @@ def json_schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def json_document_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each object document as one typed row that keeps its nesting and file path."""
+    """Each object document as one typed row that keeps its nesting and file path.
+
+    ``class`` is typed as an object (with its facility flags) and also kept as
+    ``class_text`` for documents where it is text; ``class_kind`` tells which.
+    """
     docs = documents(spark, source_dir)
     d = F.col(jd.DOC)
+    # A student keeps both record shapes: a grade object, or flat subject marks.
     student = StructType(NESTED_STUDENT.fields + FLAT_STUDENT.fields[2:])
     return docs.where(jd.is_object(d)).select(
         "file_name",
