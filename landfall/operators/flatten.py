@@ -67,9 +67,15 @@ def normalize(
     keep: list[str] | None = None,
     sep: str = "_",
     meta_prefix: str = "",
+    where: Column | None = None,
 ) -> DataFrame:
     """One row per element of the array at ``record_path`` of the parsed document.
 
+    ``where`` picks the documents to flatten. It is evaluated inside the
+    generator (``explode(when(where, records))``) rather than as a filter, so
+    it reads the already parsed document instead of being pushed below the
+    parse and parsing each body again.
+
     ``record_path`` may be ``()`` for documents that are an array themselves.
     Columns: the record's leaf fields, then the meta leaf fields (named with
     ``meta_prefix`` in front), then ``keep``. A meta name equal to a record
@@ -80,7 +86,10 @@ def normalize(
     if meta_schema is not None:
         meta_names = [meta_prefix + column_name(p, sep) for p, _ in leaf_fields(meta_schema)]
         meta_cols = [c.alias(n) for c, n in zip(extract(F.col(DOC), meta_schema, sep), meta_names)]
-    exploded = docs.select(*keep, *meta_cols, F.explode(records(F.col(DOC), record_path)).alias("_record"))
+    items = records(F.col(DOC), record_path)
+    if where is not None:
+        items = F.when(where, items)
+    exploded = docs.select(*keep, *meta_cols, F.explode(items).alias("_record"))
     record_cols = extract(F.col("_record"), record_schema, sep)
     clash = {column_name(p, sep) for p, _ in leaf_fields(record_schema)} & set(meta_names)
     if clash:
@@ -88,7 +97,12 @@ def normalize(
     return exploded.select(*record_cols, *[F.col(f"`{n}`") for n in meta_names], *keep)
 
 
-def header(docs: DataFrame, meta_schema: StructType, keep: list[str] | None = None, sep: str = "_") -> DataFrame:
-    """One row per document with its header fields flattened."""
+def header(
+    docs: DataFrame, meta_schema: StructType, keep: list[str] | None = None, sep: str = "_", where: Column | None = None
+) -> DataFrame:
+    """One row per document with its header fields flattened (only where ``where`` holds)."""
     keep = keep or []
-    return docs.select(*keep, *extract(F.col(DOC), meta_schema, sep))
+    row = F.array(F.struct(*[F.col(f"`{k}`") for k in keep], *extract(F.col(DOC), meta_schema, sep)))
+    if where is not None:
+        row = F.when(where, row)
+    return docs.select(F.inline(row))

@@ -16,7 +16,7 @@ them, writes CSV under ``json/`` and returns that CSV read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -53,40 +53,51 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return jd.parse(spark.read.parquet(table_path(source_dir, "school_json")))
 
 
-def array_documents(docs: DataFrame) -> DataFrame:
-    return docs.where(jd.is_array(F.col(jd.DOC)))
+def array_shape(d: Column) -> Column:
+    """The document is a top-level array of records."""
+    return jd.is_array(d)
 
 
-def text_class_documents(docs: DataFrame) -> DataFrame:
-    d = F.col(jd.DOC)
-    return docs.where(jd.is_object(d) & (jd.field_kind(d, ("class",)) == "string"))
+def text_class_shape(d: Column) -> Column:
+    """An object whose ``class`` is text."""
+    return jd.is_object(d) & (jd.field_kind(d, ("class",)) == "string")
 
 
-def nested_documents(docs: DataFrame) -> DataFrame:
-    d = F.col(jd.DOC)
-    return docs.where(jd.is_object(d) & jd.field_kind(d, ("class",)).isin("object", "null"))
+def nested_shape(d: Column) -> Column:
+    """An object whose ``class`` is an object or null."""
+    return jd.is_object(d) & jd.field_kind(d, ("class",)).isin("object", "null")
 
 
-def deeper_documents(docs: DataFrame) -> DataFrame:
-    d = F.col(jd.DOC)
+def deeper_shape(d: Column) -> Column:
+    """An object whose ``class`` is an object holding the key ``facility``."""
     has_facility = F.try_variant_get(d, jd.at(("class", "facility")), "variant").isNotNull()
-    return docs.where(jd.is_object(d) & (jd.field_kind(d, ("class",)) == "object") & has_facility)
+    return jd.is_object(d) & (jd.field_kind(d, ("class",)) == "object") & has_facility
+
+
+def nested_documents(docs: DataFrame) -> DataFrame:
+    return docs.where(nested_shape(F.col(jd.DOC)))
+
+
+def _doc() -> Column:
+    return F.col(jd.DOC)
 
 
 def flatten_simple(docs: DataFrame) -> DataFrame:
-    return flatten.normalize(array_documents(docs), (), FLAT_STUDENT, keep=["file_name"])
+    return flatten.normalize(docs, (), FLAT_STUDENT, keep=["file_name"], where=array_shape(_doc()))
 
 
 def flatten_multilevel(docs: DataFrame) -> DataFrame:
-    return flatten.normalize(text_class_documents(docs), RECORDS, FLAT_STUDENT, TEXT_CLASS_META, keep=["file_name"])
+    return flatten.normalize(
+        docs, RECORDS, FLAT_STUDENT, TEXT_CLASS_META, keep=["file_name"], where=text_class_shape(_doc())
+    )
 
 
 def flatten_nested(docs: DataFrame) -> DataFrame:
-    return flatten.normalize(nested_documents(docs), RECORDS, NESTED_STUDENT, NESTED_META, keep=["file_name"])
+    return flatten.normalize(docs, RECORDS, NESTED_STUDENT, NESTED_META, keep=["file_name"], where=nested_shape(_doc()))
 
 
 def flatten_deeper(docs: DataFrame) -> DataFrame:
-    return flatten.normalize(deeper_documents(docs), RECORDS, NESTED_STUDENT, DEEPER_META, keep=["file_name"])
+    return flatten.normalize(docs, RECORDS, NESTED_STUDENT, DEEPER_META, keep=["file_name"], where=deeper_shape(_doc()))
 
 
 def flatten_nested_by_join(docs: DataFrame) -> DataFrame:
@@ -96,9 +107,10 @@ def flatten_nested_by_join(docs: DataFrame) -> DataFrame:
     sides come from one hash partitioning of the documents by that name, so
     the join reuses it instead of shuffling each side again.
     """
-    nested = nested_documents(docs).repartition("file_name")
-    headers = flatten.header(nested, NESTED_META, keep=["file_name"])
-    recs = nested.select("file_name", F.explode(jd.records(F.col(jd.DOC), RECORDS)).alias("_record")).select(
+    nested = docs.repartition("file_name")
+    headers = flatten.header(nested, NESTED_META, keep=["file_name"], where=nested_shape(_doc()))
+    items = F.when(nested_shape(_doc()), jd.records(_doc(), RECORDS))
+    recs = nested.select("file_name", F.explode(items).alias("_record")).select(
         "file_name", *flatten.extract(F.col("_record"), NESTED_STUDENT)
     )
     record_cols = [c for c in recs.columns if c != "file_name"]
@@ -203,8 +215,8 @@ FROM (SELECT file_name, CAST(body AS JSON) AS b, unnest(json_extract(body, '$.st
 
 def json_header_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per nested document with its header flattened at every depth."""
-    docs = nested_documents(documents(spark, source_dir))
-    return flatten.header(docs, HEADER, keep=["file_name"])
+    docs = documents(spark, source_dir)
+    return flatten.header(docs, HEADER, keep=["file_name"], where=nested_shape(_doc()))
 
 
 JSON_HEADER_FLATTEN_SQL = f"""

@@ -17,6 +17,7 @@ def test_flattening_needs_no_shuffle_and_no_python(spark):
         plan = _plan(df)
         assert "Exchange" not in plan
         assert "Python" not in plan and "ArrowEval" not in plan
+        assert plan.count("parseJson") == 1, "each body is parsed once"
 
 
 def test_high_water_mark_reaches_the_scan(spark):
