@@ -266,9 +266,9 @@ def json_document_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     d = F.col(jd.DOC)
     # A student keeps both record shapes: a grade object, or flat subject marks.
     student = StructType(NESTED_STUDENT.fields + FLAT_STUDENT.fields[2:])
-    return docs.where(jd.is_object(d)).select(
-        "file_name",
-        "doc_no",
+    row = F.struct(
+        F.col("file_name"),
+        F.col("doc_no"),
         F.try_variant_get(d, jd.at(("school_name",)), "string").alias("school_name"),
         F.try_variant_get(d, jd.at(("school.code",)), "string").alias("school_code"),
         jd.field_kind(d, ("class",)).alias("class_kind"),
@@ -276,3 +276,5 @@ def json_document_scan(spark: SparkSession, source_dir: str) -> DataFrame:
         F.try_variant_get(d, jd.at(("class",)), "string").alias("class_text"),
         F.try_variant_get(d, jd.at(RECORDS), f"array<{student.simpleString()}>").alias("students"),
     )
+    # Object documents only, chosen inside the generator so each body is parsed once.
+    return docs.select(F.inline(F.when(jd.is_object(d), F.array(row))))
