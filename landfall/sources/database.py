@@ -101,16 +101,28 @@ def read_table(
                 .first()
             )
             if bounds is not None and bounds["lo"] is not None:
+                lo, hi = _bound(bounds["lo"]), _bound(bounds["hi"])
                 reader = (
                     reader.option("partitionColumn", split_by)
-                    .option("lowerBound", int(bounds["lo"]))
-                    .option("upperBound", int(bounds["hi"]) + 1)
+                    .option("lowerBound", lo)
+                    .option("upperBound", hi)
                     .option("numPartitions", n)
                 )
         df = reader.option("dbtable", table).load()
     return df.select(*columns) if columns else df
 
 
+def _bound(value) -> str:
+    """A range-split bound as Spark's JDBC reader takes it (numbers, dates or timestamps).
+
+    The bounds only set the stride: rows below the first or above the last
+    bound land in the edge splits, so no row is lost.
+    """
+    if isinstance(value, (int, float)) or hasattr(value, "to_integral_value"):
+        return str(int(value))
+    return str(value)
+
+
 def read_query(spark: SparkSession, db: SourceDatabase, sql: str) -> DataFrame:
     """The result of ``sql`` run by the source.
 
@@ -131,10 +143,16 @@ def read_catalog(spark: SparkSession, db: SourceDatabase) -> DataFrame:
         if not db.catalog:
             raise ValueError("this source has no catalog table")
         return spark.read.parquet(fs.join(db.location, f"{db.catalog}.parquet")).select(*CATALOG_COLUMNS)
+    if db.location.startswith("jdbc:sqlite:"):
+        return read_query(spark, db, "SELECT type AS entry_type, name, tbl_name, rootpage, sql FROM sqlite_master")
+    # Other databases: the standard information schema, in the same layout.
     return read_query(
         spark,
         db,
-        "SELECT type AS entry_type, name, tbl_name, rootpage, sql FROM sqlite_master",
+        "SELECT CASE WHEN table_type = 'VIEW' THEN 'view' ELSE 'table' END AS entry_type, "
+        "table_name AS name, table_name AS tbl_name, CAST(0 AS BIGINT) AS rootpage, "
+        "CAST(NULL AS VARCHAR(1)) AS sql FROM information_schema.tables "
+        "WHERE table_schema NOT IN ('information_schema', 'pg_catalog')",
     )
 
 
