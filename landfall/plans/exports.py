@@ -124,7 +124,7 @@ def export_configured(
     status ('exported' or 'unknown_table'), row_count, file_name``.
     """
     names = configured_names(configs)
-    matched = names.join(_known_tables(spark, list_tables(db)), "table_name", "left")
+    matched = names.join(_known_tables(spark, list_tables(db, spark)), "table_name", "left")
     plan = matched.select("config_name", "table_name", "stored_name").collect()
     file_names = {r["stored_name"]: r["table_name"] for r in plan if r["stored_name"] is not None}
     rows = export_tables(spark, db, sorted(file_names), fs.join(dest, "config_driven"), run_date, names=file_names)

@@ -7,7 +7,8 @@ Two kinds of source are supported:
   same folder laid out like SQLite's ``sqlite_master`` (``entry_type, name,
   tbl_name, rootpage, sql``). Spark splits the files itself.
 * ``jdbc``: any database with a JDBC driver on the classpath. A table read
-  with ``split_by`` is cut into ranges of that numeric column, bounded by a
+  with ``split_by`` is cut into ranges of that numeric, date or timestamp
+  column, bounded by a
   ``MIN``/``MAX`` query run at the source; Spark's JDBC reader puts nulls and
   values outside the bounds in the edge ranges, so no row is lost or doubled.
 
@@ -47,8 +48,8 @@ class SourceDatabase:
             raise ValueError(f"unknown source kind {self.kind!r}")
 
 
-def list_tables(db: SourceDatabase) -> list[str]:
-    """Names of the tables the database exposes."""
+def list_tables(db: SourceDatabase, spark: SparkSession | None = None) -> list[str]:
+    """Names of the tables the database exposes (a JDBC source asks its catalog)."""
     if db.tables is not None:
         return list(db.tables)
     if db.kind == "parquet":
@@ -57,7 +58,9 @@ def list_tables(db: SourceDatabase) -> list[str]:
             for name, _ in fs.list_children(db.location)
             if name.endswith(".parquet") and name[: -len(".parquet")] != db.catalog
         )
-    raise ValueError("list the tables of a JDBC source through read_catalog")
+    if spark is None:
+        raise ValueError("listing the tables of a JDBC source needs the Spark session")
+    return sorted({r["table_name"] for r in user_tables(read_catalog(spark, db)).collect()})
 
 
 def resolve_table(db: SourceDatabase, name: str) -> str | None:
