@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from functools import lru_cache
 
@@ -22,8 +23,17 @@ def _filesystem_for(root: str) -> pafs.FileSystem:
     return fs
 
 
+_SHORT_URI = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]*):/(?!/)")
+
+
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The filesystem and the path inside it for ``uri``."""
+    """The filesystem and the path inside it for ``uri``.
+
+    Hadoop-style URIs without an authority (``file:/tmp/x``) are accepted too.
+    """
+    short = _SHORT_URI.match(uri)
+    if short:
+        uri = f"{short.group(1)}:///{uri[short.end():]}"
     if "://" in uri:
         scheme, rest = uri.split("://", 1)
         authority = rest.split("/", 1)[0]

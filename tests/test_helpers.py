@@ -30,3 +30,11 @@ def test_templates_ranges_and_paths(spark):
     assert row.w == [997, 998, 999]
     assert row.p == "s3://b/root/f-1/999"
     assert df.select(partition_value(F.lit("a/b/2024-06-01/x.csv"), 2)).first()[0] == "2024-06-01"
+
+
+def test_file_uris_in_every_spelling(scratch):
+    from landfall import fs
+
+    fs.write_bytes(f"file:{scratch}/a/x.txt", b"1")
+    assert fs.read_bytes(f"file://{scratch}/a/x.txt") == b"1"
+    assert fs.list_files(scratch) == [("a/x.txt", 1, fs.list_files(scratch)[0][2])]
