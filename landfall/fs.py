@@ -19,6 +19,8 @@ from pyarrow import fs as pafs
 
 @lru_cache(maxsize=64)
 def _filesystem_for(root: str) -> pafs.FileSystem:
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem()
     fs, _ = pafs.FileSystem.from_uri(root)
     return fs
 
@@ -34,13 +36,14 @@ def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     short = _SHORT_URI.match(uri)
     if short:
         uri = f"{short.group(1)}:///{uri[short.end():]}"
-    if "://" in uri:
-        scheme, rest = uri.split("://", 1)
-        authority = rest.split("/", 1)[0]
-        fs = _filesystem_for(f"{scheme}://{authority}")
-        _, path = pafs.FileSystem.from_uri(uri)
-        return fs, path
-    return _filesystem_for("file:///"), uri
+    if "://" not in uri:
+        return _filesystem_for("file:"), uri
+    scheme, rest = uri.split("://", 1)
+    if scheme == "file":
+        return _filesystem_for("file:"), "/" + rest.split("/", 1)[1] if "/" in rest else "/"
+    authority = rest.split("/", 1)[0]
+    _, path = pafs.FileSystem.from_uri(uri)
+    return _filesystem_for(f"{scheme}://{authority}"), path
 
 
 def join(base: str, *parts: str) -> str:
