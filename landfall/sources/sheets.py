@@ -8,15 +8,18 @@ names the columns of each workbook (so column order may differ between
 workbooks), and one conditional aggregate turns cells into rows.
 
 Cell text is returned as stored: shared, inline and rich-text strings as
-their text; numbers, dates (day serials) and formula results as the text of
-their stored value. Convert types afterwards, for example with
-:func:`landfall.functions.dates.sheet_date` and casts.
+their text; numbers and formula results as the text of their stored value.
+A number whose cell style is a date or time format is a day serial; it is
+returned as ISO text (``yyyy-mm-dd``, with `` HH:MM:SS`` when it has a time),
+counting from the workbook's date system (1900 or 1904). Convert types
+afterwards, for example with :func:`landfall.functions.dates.sheet_date`.
 """
 
 from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 import xml.etree.ElementTree as ET
 
@@ -95,6 +98,56 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return out
 
 
+# Built-in number formats that show dates or times.
+BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+
+
+def _is_date_format(code: str) -> bool:
+    """A custom number format shows a date or time when, outside quoted text,
+    escapes and bracketed sections, it uses day, month, year, hour or second."""
+    plain = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", code)
+    return re.search(r"[dDmMyYhHsS]", plain) is not None
+
+
+def _date_styles(z: zipfile.ZipFile) -> list[bool]:
+    """For each cell style index, whether it formats numbers as dates."""
+    if "xl/styles.xml" not in z.namelist():
+        return []
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    custom = {}
+    for node in root.iter():
+        if _local(node.tag) == "numFmt":
+            custom[int(node.get("numFmtId"))] = node.get("formatCode", "")
+    flags = []
+    for node in root.iter():
+        if _local(node.tag) == "cellXfs":
+            for xf in node:
+                if _local(xf.tag) != "xf":
+                    continue
+                fmt = int(xf.get("numFmtId", "0"))
+                flags.append(fmt in BUILTIN_DATE_FORMATS or (fmt in custom and _is_date_format(custom[fmt])))
+    return flags
+
+
+def _uses_1904(z: zipfile.ZipFile) -> bool:
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    return any(
+        _local(n.tag) == "workbookPr" and n.get("date1904", "").lower() in ("1", "true") for n in wb.iter()
+    )
+
+
+def serial_text(raw: str, date1904: bool) -> str:
+    """A day serial as ISO text: the date, plus the time of day when there is one."""
+    import datetime as _dt
+
+    value = float(raw) + (1462 if date1904 else 0)
+    stamp = _dt.datetime(1899, 12, 30) + _dt.timedelta(days=value)
+    stamp = stamp.replace(microsecond=0) + _dt.timedelta(seconds=round(stamp.microsecond / 1e6))
+    if stamp.time() == _dt.time(0):
+        return stamp.date().isoformat()
+    return stamp.isoformat(sep=" ")
+
+
 def decode_cells(content: bytes, sheet: str, last_row: int | None = None):
     """Yield ``(row_no, col_no, text)`` for every non-empty cell of ``sheet``.
 
@@ -108,6 +161,8 @@ def decode_cells(content: bytes, sheet: str, last_row: int | None = None):
     if part is None:
         return
     strings = _shared_strings(z)
+    date_styles = _date_styles(z)
+    date1904 = _uses_1904(z)
     row_no = 0
     with z.open(part) as f:
         for _, elem in ET.iterparse(f):
@@ -137,6 +192,8 @@ def decode_cells(content: bytes, sheet: str, last_row: int | None = None):
                         value = strings[int(raw)]
                     elif kind == "b":
                         value = "TRUE" if raw.strip() in ("1", "true") else "FALSE"
+                    elif kind == "n" and _styled_as_date(c.get("s"), date_styles):
+                        value = serial_text(raw, date1904)
                     else:
                         value = raw
                 if value is not None and value != "":
@@ -144,6 +201,13 @@ def decode_cells(content: bytes, sheet: str, last_row: int | None = None):
             elem.clear()
 
 
+def _styled_as_date(style: str | None, date_styles: list[bool]) -> bool:
+    if style is None:
+        return False
+    i = int(style)
+    return 0 <= i < len(date_styles) and date_styles[i]
+
+
 def workbook_cells(
     spark: SparkSession, paths: str | list[str], sheet: str, last_row: int | None = None
 ) -> DataFrame:

@@ -75,3 +75,39 @@ def test_workbooks_to_typed_csv(spark, scratch):
     rows = sorted((r.row_no, r.liq_num, r.liq_start_dt) for r in got.collect())
     m = dt.datetime(2019, 3, 1)
     assert rows == [(2, "123", m), (3, "007", m), (4, "8", None)]
+
+
+def _styled_workbook(sheet_xml: str, date1904: bool) -> bytes:
+    """A workbook made up for the test with a styles part: plain, built-in date, custom date-time."""
+    styles = (
+        f'<styleSheet {NS}><numFmts count="1"><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/></numFmts>'
+        '<cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/></cellXfs></styleSheet>'
+    )
+    pr = '<workbookPr date1904="1"/>' if date1904 else ""
+    parts = {
+        "xl/workbook.xml": f'<workbook {NS} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+        f'{pr}<sheets><sheet name="Data" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>',
+        "xl/worksheets/sheet1.xml": f"<worksheet {NS}><sheetData>{sheet_xml}</sheetData></worksheet>",
+        "xl/styles.xml": styles,
+    }
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for k, v in parts.items():
+            z.writestr(k, v)
+    return buf.getvalue()
+
+
+def test_date_styled_numbers_come_back_as_iso_text(spark, scratch):
+    xml_1900 = '<row r="2"><c r="A2" s="1"><v>43525</v></c><c r="B2" s="2"><v>43525.25</v></c><c r="C2" s="0"><v>43525</v></c></row>'
+    xml_1904 = '<row r="2"><c r="A2" s="1"><v>42063</v></c></row>'
+    fs.write_bytes(f"{scratch}/a.xlsx", _styled_workbook(xml_1900, False))
+    fs.write_bytes(f"{scratch}/b.xlsx", _styled_workbook(xml_1904, True))
+    got = {(r.workbook, r.col_no): r.value for r in sheets.workbook_cells(spark, scratch, "Data").collect()}
+    assert got == {
+        ("a.xlsx", 1): "2019-03-01",
+        ("a.xlsx", 2): "2019-03-01 06:00:00",
+        ("a.xlsx", 3): "43525",
+        ("b.xlsx", 1): "2019-03-01",
+    }
