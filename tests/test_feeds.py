@@ -290,3 +290,10 @@ def test_live_sync_over_file_urls(spark, scratch):
                      (999, False, "landed"), (1000, False, "landed")}
     again = {(r.version, r.already_ingested, r.status) for r in feed_loads.sync_live(spark, feeds_df, template, root).collect()}
     assert again == {(1000, True, None)}
+
+
+def test_fetches_are_spread_over_tasks(spark, scratch):
+    urls = spark.createDataFrame([(i, f"file://{scratch}/missing-{i}.zip") for i in range(40)], "n int, url string").coalesce(1)
+    fetched = feeds.fetch_http(urls, retries=0, partitions=8)
+    assert fetched.rdd.getNumPartitions() == 8
+    assert fetched.where("http_status = 404").count() == 40
