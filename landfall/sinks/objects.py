@@ -73,7 +73,9 @@ def copy_files(manifest: DataFrame, folder: str) -> DataFrame:
                 yield out
 
     ship_package(manifest.sparkSession)
-    return manifest.select("path", "rel_path").mapInPandas(run, WRITTEN_SCHEMA)
+    # Spread the listed files (metadata only) so copies run in parallel.
+    spread = manifest.select("path", "rel_path").repartition(manifest.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(run, WRITTEN_SCHEMA)
 
 
 def stage_files(manifest: DataFrame, folder: str) -> tuple[str, DataFrame]:

@@ -192,7 +192,7 @@ def read_objects(manifest: DataFrame) -> DataFrame:
                 yield pdf
 
     ship_package(manifest.sparkSession)
-    return manifest.mapInPandas(run, schema)
+    return manifest.repartition(manifest.sparkSession.sparkContext.defaultParallelism).mapInPandas(run, schema)
 
 
 def file_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,4 +210,6 @@ def file_digests(spark: SparkSession, folder: str) -> DataFrame:
             if len(out):
                 yield out
 
-    return list_objects(spark, folder).select("path", "rel_path").mapInPandas(run, schema)
+    listing = list_objects(spark, folder).select("path", "rel_path")
+    # Spread the listed files (metadata only) so reading and hashing run in parallel.
+    return listing.repartition(spark.sparkContext.defaultParallelism).mapInPandas(run, schema)
