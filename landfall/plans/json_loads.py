@@ -256,6 +256,23 @@ def json_schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+JSON_SCHEMA_DRIFT_REPORT_SQL = r"""
+WITH nodes AS (
+    SELECT d.file_name, t.fullkey, t.type
+    FROM school_json d, json_tree(d.body) t
+    WHERE json_valid(d.body) AND t.fullkey <> '$'),
+paths AS (
+    SELECT file_name,
+           regexp_replace(
+               regexp_replace(regexp_replace(fullkey, '\[[0-9]+\]', '[]', 'g'), '"([^"]*)"', '\1', 'g'),
+               '^\$\.?', '') AS path,
+           CASE type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                     WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+    FROM nodes)
+SELECT path, json_type, count(DISTINCT file_name) AS documents FROM paths GROUP BY path, json_type
+"""
+
+
 def json_document_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each object document as one typed row that keeps its nesting and file path.
 

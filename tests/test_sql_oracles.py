@@ -34,6 +34,7 @@ CASES = [
     (json_loads, "json_deeper_to_csv"),
     (json_loads, "json_header_flatten"),
     (json_loads, "json_document_validation"),
+    (json_loads, "json_schema_drift_report"),
     (feed_loads, "feed_latest_version"),
     (feed_loads, "last_n_versions"),
     (feed_loads, "feed_fetch_latest"),
