@@ -162,3 +162,43 @@ def test_meta_names_clashing_with_record_names_need_a_prefix(spark):
     got = flatten.normalize(docs, ("students",), record, meta, meta_prefix="doc_")
     assert got.columns == ["id", "doc_id"]
     assert sorted(tuple(r) for r in got.collect()) == [("S1", "H1"), ("S2", "H1")]
+
+
+def _documents_strategy():
+    from hypothesis import strategies as st
+
+    text = st.one_of(st.none(), st.text(max_size=6))
+    mark = st.one_of(st.none(), st.integers(min_value=-5, max_value=200))
+    grade = st.one_of(st.none(), st.fixed_dictionaries({}, optional={"math": mark, "physics": mark, "chemistry": mark}))
+    student = st.fixed_dictionaries({}, optional={"id": text, "name": text, "grade": grade})
+    klass = st.one_of(st.none(), st.fixed_dictionaries({}, optional={"level": mark, "room": text, "teacher": text}))
+    doc = st.fixed_dictionaries(
+        {"class": klass}, optional={"school_name": text, "students": st.one_of(st.none(), st.lists(student, max_size=4))}
+    )
+    return st.lists(doc, min_size=1, max_size=8)
+
+
+def test_nested_flattening_agrees_with_plain_python_on_generated_documents(spark):
+    from hypothesis import HealthCheck, given, settings
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(_documents_strategy())
+    def check(generated):
+        # Documents generated for the test.
+        rows = [(f"g{i}.json", i, json.dumps(d)) for i, d in enumerate(generated)]
+        docs = json_docs.parse(spark.createDataFrame(rows, "file_name string, doc_no bigint, body string"))
+        got = sorted((tuple(r) for r in json_loads.flatten_nested(docs).collect()), key=repr)
+        expected = []
+        for name, _, body in rows:
+            d = json.loads(body)
+            for s in d.get("students") or []:
+                g = s.get("grade") or {}
+                c = d.get("class") or {}
+                expected.append((s.get("id"), s.get("name"), g.get("math"), g.get("physics"), g.get("chemistry"),
+                                 d.get("school_name"), c.get("level"), c.get("room"), c.get("teacher"), name))
+            if d.get("students"):
+                frame = pd.json_normalize(d, record_path=["students"], meta=["school_name"], errors="ignore")
+                assert len(frame) == len(d["students"])
+        assert got == sorted(expected, key=repr)
+
+    check()
