@@ -143,12 +143,36 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
+def _listing_units(prefix: str, want: int, max_depth: int = 3) -> list[tuple[str, str | None]]:
+    """Split a prefix into listing units: ``(folder, None)`` to list whole, ``("", file)`` for one file.
+
+    Folders are expanded breadth first, a few levels at most, until there are
+    enough folders to keep every task busy; only names down to that level
+    pass through the driver, the rest is listed by the executors.
+    """
+    files: list[tuple[str, str | None]] = []
+    folders = [""]
+    for _ in range(max_depth):
+        if len(folders) >= want:
+            break
+        deeper = []
+        for folder in folders:
+            for name, is_folder in fs.list_children(fs.join(prefix, folder) if folder else prefix):
+                rel = f"{folder}/{name}" if folder else name
+                if is_folder:
+                    deeper.append(rel)
+                else:
+                    files.append(("", rel))
+        folders = deeper
+        if not folders:
+            break
+    return files + [(folder, None) for folder in folders]
+
+
 def list_objects(spark: SparkSession, prefix: str) -> DataFrame:
     """Every file under ``prefix``: ``path, rel_path, length, modified`` (UTC)."""
-    children = fs.list_children(prefix)
-    top_files = [name for name, is_folder in children if not is_folder]
-    folders = [name for name, is_folder in children if is_folder]
-    units = [("", name) for name in top_files] + [(name, None) for name in folders]
+    parallelism = spark.sparkContext.defaultParallelism
+    units = _listing_units(prefix, want=4 * parallelism)
     if not units:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
@@ -159,7 +183,8 @@ def list_objects(spark: SparkSession, prefix: str) -> DataFrame:
                 if name is not None:
                     found = [(name, info[1], info[2]) for info in _stat(fs.join(prefix, name))]
                 else:
-                    found = [(f"{folder}/{rel}", size, mtime) for rel, size, mtime in fs.list_files(fs.join(prefix, folder))]
+                    base = fs.join(prefix, folder) if folder else prefix
+                    found = [(f"{folder}/{rel}" if folder else rel, size, mtime) for rel, size, mtime in fs.list_files(base)]
                 for rel, size, mtime in found:
                     when = _dt.datetime.fromtimestamp(mtime, _dt.timezone.utc).replace(tzinfo=None) if mtime else None
                     rows.append((fs.join(prefix, rel), rel, size, when))
@@ -169,7 +194,7 @@ def list_objects(spark: SparkSession, prefix: str) -> DataFrame:
 
     ship_package(spark)
     listing = spark.createDataFrame(units, "folder string, name string")
-    listing = listing.repartition(max(1, min(len(units), spark.sparkContext.defaultParallelism)))
+    listing = listing.repartition(max(1, min(len(units), parallelism)))
     return listing.mapInPandas(run, MANIFEST_SCHEMA)
 
 
