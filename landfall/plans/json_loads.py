@@ -118,8 +118,8 @@ def flatten_nested_by_join(docs: DataFrame) -> DataFrame:
     return recs.join(headers, "file_name").select(*record_cols, *header_cols, "file_name")
 
 
-def _to_csv(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    dest = work_dir(spark, name)
+def _to_csv(spark: SparkSession, rows: DataFrame, name: str, dest: str | None = None) -> DataFrame:
+    dest = dest or work_dir(spark, name)
     path = fs.join(dest, "json", f"{name}.csv")
     csv.write_csv(rows, path)
     return csv.read_csv(spark, path, rows.schema)
@@ -132,9 +132,9 @@ def malformed(docs: DataFrame) -> DataFrame:
 def json_simple_to_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Array documents to CSV, one row per student; malformed ones listed apart."""
     docs = documents(spark, source_dir)
-    out = _to_csv(spark, flatten_simple(docs), "json_simple_to_csv")
-    csv.write_csv(malformed(docs), fs.join(work_dir(spark, "json_rejects"), "json", "malformed.csv"))
-    return out
+    dest = work_dir(spark, "json_simple_to_csv")
+    csv.write_csv(malformed(docs), fs.join(dest, "json", "_rejects", "malformed.csv"))
+    return _to_csv(spark, flatten_simple(docs), "json_simple_to_csv", dest)
 
 
 _STUDENT_COLS = """
