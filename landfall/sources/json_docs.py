@@ -37,6 +37,23 @@ def read_json_files(spark: SparkSession, root: str, pattern: str = "*.json") ->
     return files.select(relative.alias("file_name"), F.col("value").alias("body"))
 
 
+def read_json_records(spark: SparkSession, paths: str | list[str], schema) -> DataFrame:
+    """Records of JSON files that each hold a top-level array: one row per element.
+
+    Spark's JSON reader does this itself with ``multiLine``; each file is one
+    task. ``file_name`` is the file's full path. A file that does not parse
+    gives one row of nulls with ``_corrupt_record`` set when the schema has
+    that column, so bad files can be set apart.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("multiLine", "true")
+        .option("mode", "PERMISSIVE")
+        .json(paths)
+        .withColumn("file_name", F.col("_metadata.file_path"))
+    )
+
+
 def parse(docs: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``doc``, the parsed VARIANT (null when the body is not valid JSON)."""
     return docs.withColumn(DOC, F.try_parse_json(F.col(body)))

@@ -202,3 +202,17 @@ def test_nested_flattening_agrees_with_plain_python_on_generated_documents(spark
         assert got == sorted(expected, key=repr)
 
     check()
+
+
+def test_record_files_read_with_the_json_reader(spark, scratch):
+    from landfall import fs
+
+    # Record files made up for the test: pretty-printed, compact, and one cut off.
+    fs.write_bytes(os.path.join(scratch, "a.json"), json.dumps([{"id": "S1", "math": 1}, {"id": "S2"}], indent=2).encode())
+    fs.write_bytes(os.path.join(scratch, "b.json"), b'[{"id": "S3", "math": 7}]')
+    fs.write_bytes(os.path.join(scratch, "c.json"), b'[{"id": "S4", "ma')
+    schema = "id string, math bigint, _corrupt_record string"
+    rows = json_docs.read_json_records(spark, scratch, schema).collect()
+    good = sorted((r.id, r.math) for r in rows if r._corrupt_record is None)
+    assert good == [("S1", 1), ("S2", None), ("S3", 7)]
+    assert [r.file_name.endswith("c.json") for r in rows if r._corrupt_record is not None] == [True]
