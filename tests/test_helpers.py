@@ -38,3 +38,18 @@ def test_file_uris_in_every_spelling(scratch):
     fs.write_bytes(f"file:{scratch}/a/x.txt", b"1")
     assert fs.read_bytes(f"file://{scratch}/a/x.txt") == b"1"
     assert fs.list_files(scratch) == [("a/x.txt", 1, fs.list_files(scratch)[0][2])]
+
+
+def test_bounded_broadcast_also_bounds_bytes(spark):
+    wide = spark.range(0, 50).selectExpr("id AS k", "repeat('x', 10) AS pad")
+    from landfall.operators.joins import row_size_estimate
+
+    per_row = row_size_estimate(wide)
+    big = spark.range(0, 2000).withColumnRenamed("id", "k")
+    def hinted(df) -> bool:
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert not hinted(bounded_broadcast(wide, max_rows=1000, max_bytes=per_row * 10))
+    small = bounded_broadcast(wide, max_rows=1000, max_bytes=per_row * 100)
+    assert hinted(small)
+    assert "BroadcastHashJoin" in _plan(big.join(small, "k"))
