@@ -121,3 +121,23 @@ def test_yaml_configs(spark, scratch):
     fs.write_bytes(fs.join(scratch, "daily.yml"), text.encode())
     row = exports.read_config_files(spark, [fs.join(scratch, "daily.yml")]).first()
     assert tuple(row) == ("daily", "sqlite", "music", ["alpha", "Beta"])
+
+
+def test_csv_round_trip_on_generated_text(spark, scratch):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Text generated for the test; NUL is left out because it marks nulls in the file.
+    text = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_characters="\x00"), max_size=12))
+    counter = iter(range(10_000))
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(text, text), min_size=1, max_size=20))
+    def check(values):
+        rows = [(i, a, b) for i, (a, b) in enumerate(values)]
+        df = spark.createDataFrame(rows, "id bigint, a string, b string")
+        path = fs.join(scratch, f"g{next(counter)}.csv")
+        csv.write_csv(df, path)
+        assert sorted(csv.read_csv(spark, path, df.schema).collect()) == sorted(df.collect())
+
+    check()
