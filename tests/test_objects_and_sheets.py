@@ -118,3 +118,41 @@ def test_listing_is_the_same_however_the_prefix_is_split(spark, scratch):
     assert ("a/b/c", None) in _listing_units(scratch, want=100)
     got = sorted(r.rel_path for r in objects.list_objects(spark, scratch).collect())
     assert got == ["a/b/c/d/_w", "a/b/c/z.txt", "a/b/y.txt", "a/x.txt", "e/.h", "top.txt"]
+
+
+def test_sheet_dates_on_generated_cells(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    def expected(y, m, d):
+        try:
+            return dt.datetime(y, m, d)
+        except ValueError:
+            return None
+
+    cell = st.tuples(
+        st.integers(1900, 2100), st.integers(1, 12), st.integers(1, 31), st.sampled_from(["iso", "midnight", "dmy", "serial"])
+    )
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(cell, min_size=1, max_size=30))
+    def check(cells):
+        # Cell texts generated for the test, some of them not real calendar dates.
+        texts, wants = [], []
+        for y, m, d, form in cells:
+            want = expected(y, m, d)
+            if form == "iso":
+                texts.append(f"{y:04d}-{m:02d}-{d:02d}")
+            elif form == "midnight":
+                texts.append(f"{y:04d}-{m:02d}-{d:02d} 00:00:00")
+            elif form == "dmy":
+                texts.append(f"{d}/{m}/{y}")
+            else:
+                if want is None:
+                    continue
+                texts.append(str((want - dt.datetime(1899, 12, 30)).days))
+            wants.append(want)
+        df = spark.createDataFrame([(t,) for t in texts], "c string")
+        assert [r[0] for r in df.select(sheet_date(F.col("c"))).collect()] == wants
+
+    check()
