@@ -125,6 +125,7 @@ def export_configured(
     """
     names = configured_names(configs)
     matched = names.join(_known_tables(spark, list_tables(db, spark)), "table_name", "left")
+    # One row per config and configured name: bounded by the configs, not the data.
     plan = matched.select("config_name", "table_name", "stored_name").collect()
     file_names = {r["stored_name"]: r["table_name"] for r in plan if r["stored_name"] is not None}
     rows = export_tables(spark, db, sorted(file_names), fs.join(dest, "config_driven"), run_date, names=file_names)
@@ -145,6 +146,7 @@ def export_configured(
 
 def export_discovered(spark: SparkSession, db: SourceDatabase, dest: str, run_date: str) -> DataFrame:
     """Export every user table the catalog lists under ``<dest>/metadata_driven/``."""
+    # One name per user table of the catalog.
     names = [r["table_name"] for r in user_tables(read_catalog(spark, db)).distinct().collect()]
     rows = export_tables(spark, db, names, fs.join(dest, "metadata_driven"), run_date)
     return spark.createDataFrame(

@@ -347,6 +347,7 @@ def sync_live(
     """
     latest = _fixed(latest_from_pointers(spark, feeds_df, headers))
     wanted = feeds.window_versions(latest, max(1, backfill_versions))
+    # One name per feed.
     feed_names = [r["feed_code"] for r in latest.select("feed_code").collect()]
     done = _fixed(landing.landed(spark, root, feed_names).select("feed_code", "version"))
     todo = wanted.join(done, ["feed_code", "version"], "left_anti")

@@ -251,6 +251,7 @@ def sheet_rows(cells: DataFrame, header_row: int = 1, header: DataFrame | None =
     key = F.lower(F.regexp_replace(F.trim(F.col("value")), r"\s+", "_"))
     # One row per workbook column: bounded by workbooks times columns, checked.
     named = bounded_broadcast(header.select("workbook", "sheet_name", "col_no", key.alias("column")))
+    # One name per distinct header: bounded by the sheet's columns.
     names = sorted(r["column"] for r in named.select("column").distinct().collect())
     data = cells.where(F.col("row_no") > header_row).join(named, ["workbook", "sheet_name", "col_no"])
     return data.groupBy("workbook", "sheet_name", "row_no").agg(

@@ -34,6 +34,7 @@ def sync_stream(
         valid = feeds.valid_checks(batch)
         valid.write.mode("overwrite").parquet(fs.join(root, CHECKS_LOG, f"batch={batch_id}"))
         announced = valid.select("feed_code", "version").distinct().checkpoint(eager=True)
+        # The feeds this micro-batch names: bounded by the number of feeds.
         batch_feeds = [r[0] for r in announced.select("feed_code").distinct().collect()]
         done = landing.landed(spark, root, batch_feeds).select("feed_code", "version").checkpoint(eager=True)
         todo = announced.join(done, ["feed_code", "version"], "left_anti")

@@ -61,6 +61,7 @@ def land_events(
         # The last put per file, found on metadata (reduced map-side), then its body.
         last = puts.groupBy("target").agg(F.max("event_time").alias("event_time"))
         winners = puts.join(bounded_broadcast(last), ["target", "event_time"])
+        # The days this micro-batch touches: bounded by the days in one batch.
         dates = [r[0] for r in puts.select("event_date").distinct().collect()]
         state = _landed_state(spark, dest, dates)
         if state is not None:
