@@ -4,7 +4,8 @@ A document is one JSON value per file (pretty-printed or compact). Files are
 read whole, one row each, with their path, so many documents can share a
 folder. Parsing uses Spark's ``try_parse_json``: a malformed body gives a null
 VARIANT instead of failing the job, and later steps pick fields out of the
-VARIANT without parsing the text again.
+VARIANT without parsing the text again. A body with text after its value
+(or two values) counts as malformed too.
 """
 
 from __future__ import annotations
@@ -54,9 +55,21 @@ def read_json_records(spark: SparkSession, paths: str | list[str], schema) -> Da
     )
 
 
+def exactly_one_value(text: Column) -> Column:
+    """True when ``text`` holds exactly one JSON value and nothing after it.
+
+    Wrapped in brackets, such a text is a JSON array of length one; text left
+    over after the value, or a second value, makes the wrapped array invalid
+    or longer. This is a streaming token scan, much cheaper than building the
+    value.
+    """
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
 def parse(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Adds ``doc``, the parsed VARIANT (null when the body is not valid JSON)."""
-    return docs.withColumn(DOC, F.try_parse_json(F.col(body)))
+    """Adds ``doc``, the parsed VARIANT; null when the body is not exactly one valid JSON value."""
+    text = F.col(body)
+    return docs.withColumn(DOC, F.when(exactly_one_value(text), F.try_parse_json(text)))
 
 
 def at(path: tuple[str, ...]) -> str:

@@ -216,3 +216,12 @@ def test_record_files_read_with_the_json_reader(spark, scratch):
     good = sorted((r.id, r.math) for r in rows if r._corrupt_record is None)
     assert good == [("S1", 1), ("S2", None), ("S3", 7)]
     assert [r.file_name.endswith("c.json") for r in rows if r._corrupt_record is not None] == [True]
+
+
+def test_trailing_text_makes_a_document_malformed(spark):
+    # Bodies made up for the test.
+    rows = [("a", 1, '{"students": [1]}'), ("b", 2, '{"students": [1]} x'), ("c", 3, '{"a": 1} {"b": 2}'),
+            ("d", 4, '{"a": 1}, {"b": 2}'), ("e", 5, '  [1]\n'), ("f", 6, "")]
+    docs = json_docs.parse(spark.createDataFrame(rows, "file_name string, doc_no bigint, body string"))
+    got = {r.file_name: r.status for r in json_docs.validate(docs).collect()}
+    assert got == {"a": "ok", "b": "malformed", "c": "malformed", "d": "malformed", "e": "ok", "f": "malformed"}
