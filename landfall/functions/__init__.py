@@ -1,0 +1 @@
+"""Column expressions: URL templates, version ranges, partition paths, spreadsheet dates."""

@@ -1,0 +1 @@
+"""DataFrame operators shared by the jobs: flattening, high-water marks, bounded broadcasts."""

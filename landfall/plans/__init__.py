@@ -1,0 +1 @@
+"""The ingestion jobs. Each job takes ``(spark, source_folder)`` and returns a DataFrame."""

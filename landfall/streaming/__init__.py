@@ -1,0 +1 @@
+"""Structured Streaming jobs that resume from their checkpoints."""
