@@ -248,19 +248,23 @@ def replay_daily(
             & (F.col(cursor) > F.col("mark_before"))
         )
     )
-    counts = appended.groupBy("run_at").agg(F.count(F.lit(1)).alias("rows_appended"))
-    if dest is not None:
-        run_no = (F.datediff(F.col("run_at"), F.lit(first_run).cast("date")) + 1).cast("int")
-        out = appended.select(*source.columns, run_no.alias(loads.LOAD_COLUMN))
-        # One row per run that appends: bounded by the number of runs.
-        stats = out.groupBy(loads.LOAD_COLUMN).agg(F.count(F.lit(1)).alias("rows"), F.max(cursor).alias("mark")).collect()
-        # Rebalance by run: few files per run folder, and a run holding most rows is split.
-        out.hint("rebalance", loads.LOAD_COLUMN).write.mode("overwrite").partitionBy(loads.LOAD_COLUMN).parquet(dest)
-        for r in stats:
-            loads.commit(dest, r[loads.LOAD_COLUMN], r["rows"], r["mark"], cursor)
-    return all_runs.join(F.broadcast(counts), "run_at", "left").select(
-        "run_at", F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended")
-    )
+    if dest is None:
+        counts = appended.groupBy("run_at").agg(F.count(F.lit(1)).alias("rows_appended"))
+        return all_runs.join(F.broadcast(counts), "run_at", "left").select(
+            "run_at", F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended")
+        )
+    run_no = (F.datediff(F.col("run_at"), F.lit(first_run).cast("date")) + 1).cast("int")
+    out = appended.select(*source.columns, run_no.alias(loads.LOAD_COLUMN))
+    # One row per run that appends: bounded by the number of runs.
+    stats = out.groupBy(loads.LOAD_COLUMN).agg(F.count(F.lit(1)).alias("rows"), F.max(cursor).alias("mark")).collect()
+    # Rebalance by run: few files per run folder, and a run holding most rows is split.
+    out.hint("rebalance", loads.LOAD_COLUMN).write.mode("overwrite").partitionBy(loads.LOAD_COLUMN).parquet(dest)
+    for r in stats:
+        loads.commit(dest, r[loads.LOAD_COLUMN], r["rows"], r["mark"], cursor)
+    # The report comes from the committed counts, so the source is not read again.
+    appended_per_run = F.create_map(*[x for r in stats for x in (F.lit(r[loads.LOAD_COLUMN]), F.lit(r["rows"]))])
+    looked_up = F.try_element_at(appended_per_run, run_no) if stats else F.lit(None)
+    return all_runs.select("run_at", F.coalesce(looked_up, F.lit(0)).cast("bigint").alias("rows_appended"))
 
 
 def daily_incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:

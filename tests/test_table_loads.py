@@ -102,3 +102,18 @@ def test_incremental_rows_with_reordered_columns_go_in_by_name(spark, scratch):
     loads.load_incremental(spark, reordered, dest, "updated_at", load_id=2)
     got = loads.read_loaded(spark, dest, src.schema).where("load_id = 2").collect()
     assert [(r.order_id, r.note) for r in got] == [(7, "new")]
+
+
+def test_daily_replay_with_a_destination_reports_quiet_days_as_zero(spark, scratch):
+    src = spark.createDataFrame(_rows(), SCHEMA)
+    dest = fs.join(scratch, "replay")
+    report = {
+        r.run_at: r.rows_appended
+        for r in table_loads.replay_daily(spark, src, "updated_at", "2024-01-02 00:00:00", "2024-01-10 00:00:00", dest).collect()
+    }
+    plain = {
+        r.run_at: r.rows_appended
+        for r in table_loads.replay_daily(spark, src, "updated_at", "2024-01-02 00:00:00", "2024-01-10 00:00:00").collect()
+    }
+    assert report == plain and 0 in report.values()
+    assert loads.read_loaded(spark, dest, src.schema).count() == sum(report.values())
