@@ -53,3 +53,15 @@ def test_bounded_broadcast_also_bounds_bytes(spark):
     small = bounded_broadcast(wide, max_rows=1000, max_bytes=per_row * 100)
     assert hinted(small)
     assert "BroadcastHashJoin" in _plan(big.join(small, "k"))
+
+
+def test_the_library_stands_alone():
+    import importlib
+    import pkgutil
+    import sys
+
+    import landfall
+
+    for module in pkgutil.walk_packages(landfall.__path__, "landfall."):
+        importlib.import_module(module.name)
+    assert not any(name == "__spark_entry__" or name.startswith("_checks") for name in sys.modules)
