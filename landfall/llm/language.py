@@ -12,10 +12,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -39,6 +37,7 @@ SCORED_WORDS = 10
 PIECE_BYTES = 8
 # A longer run of letters counts as several words.
 WORD_LETTERS = 40
+LETTERS = re.compile(rf"[^\W\d_]{{1,{WORD_LETTERS}}}")
 # Words whose scores each Python worker remembers.
 CACHED_WORDS = 500_000
 
@@ -50,16 +49,15 @@ def load_vocabulary(path: str) -> dict[bytes, int]:
     return {piece: rank for piece, rank in pieces.items() if len(piece) <= PIECE_BYTES}
 
 
-@lru_cache(maxsize=1)
-def _letters() -> re.Pattern:
-    """Runs of letters: word characters that are neither digits, other numerals nor the underscore."""
-    numerals = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-    return re.compile(rf"[^\W\d_{re.escape(numerals)}]{{1,{WORD_LETTERS}}}")
-
-
 def words_of(text: str | None) -> Counter:
     """How often each lower-case run of letters occurs in the text."""
-    return Counter(_letters().findall(text.lower())) if text else Counter()
+    words = Counter(LETTERS.findall(text.lower())) if text else Counter()
+    for mixed in [w for w in words if not w.isalpha()]:  # numerals such as fractions count as word characters too
+        n = words.pop(mixed)
+        letters = "".join(filter(str.isalpha, mixed))
+        if letters:
+            words[letters] += n
+    return words
 
 
 class PieceNumbers:
