@@ -36,7 +36,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2**64."""
     base = int(_ODD)
     up, down = np.full(n, base, np.uint64), np.full(n, pow(base, -1, 1 << 64), np.uint64)
@@ -56,7 +56,7 @@ def _hash_piece(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nd
     ends[inner - 1] |= word[inner - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     size = max(CHUNK_BYTES, 1 << (len(data) - 1).bit_length())
-    up, down = _powers(size)
+    up, down = powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(value[data] * up[: len(data)], out=total[1:])
     return mix((total[last] - total[first]) * down[first] + (last - first).astype(np.uint64)), first
@@ -96,18 +96,25 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8), offsets
 
 
+def text_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' bytes and offsets, in groups of whole texts of about 4 * CHUNK_BYTES each."""
+    data, offsets = text_buffers(texts)
+    at = 0
+    while at < len(texts):
+        to = int(np.searchsorted(offsets, offsets[at] + 4 * CHUNK_BYTES, "right")) - 1
+        to = min(max(at + 1, to), len(texts))
+        yield data, offsets[at : to + 1]
+        at = to
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text the ascending distinct hashes of its ``width``-word shingles.
 
     A text with fewer words has one shingle, its whole word sequence; a text
     without words, or null, has none.
     """
-    data, offsets = text_buffers(texts)
-    at = 0
-    while at < len(texts):  # whole texts, about CHUNK_BYTES * 4 at a time
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + 4 * CHUNK_BYTES, "right")) - 1)
-        to = min(to, len(texts))
-        words, first = word_hashes(data, offsets[at : to + 1])
+    for data, offsets in text_groups(texts):
+        words, first = word_hashes(data, offsets)
         joined = np.zeros(max(0, len(words) - width + 1), np.uint64)
         for k in range(width):
             joined = joined * _ODD + words[k : k + len(joined)]
@@ -122,4 +129,3 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield h
             else:
                 yield np.empty(0, np.uint64)
-        at = to
