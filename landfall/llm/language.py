@@ -104,6 +104,9 @@ class LanguageModel:
         self._place: dict[str, int] = {}
         self._scores = np.empty((0, len(languages)))
 
+    def __reduce__(self):  # the lookup tables are built again where the model arrives
+        return LanguageModel, (self.languages, self.pieces, self.probability.astype(np.float32))
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probabilities of words, a row each, in every language and over all segmentations."""
         coded = [b" " + w.encode("utf-8", "surrogatepass") for w in words]
