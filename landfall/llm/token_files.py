@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,10 @@ from landfall.session import ship_package, work_dir
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 # Encoded pieces of text that each Python worker remembers.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_000_000
 READ_IDS = 1 << 22
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+RUNS = re.compile(rf"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 MANIFEST = "shard int, path string, documents long, tokens long"
 
 
@@ -74,9 +79,8 @@ class EliasFano:
 class PieceEncoder:
     """Encodes whole texts with a byte-level tokenizer and remembers its pieces.
 
-    A byte-level tokenizer never joins text before white space with the white
-    space, if a visible character comes first, so pieces cut there encode alone
-    as they do in the text.
+    A byte-level tokenizer never joins a visible character with white space
+    behind it, so pieces cut there encode alone as they do in the text.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -86,24 +90,45 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        # Ids of pieces as written, and of pieces behind a single space; None for those that can't be cut there.
+        self.written: dict[str, bytes] = {}
+        self.spaced: dict[str, bytes | None] = {}
+
+    def _learn(self, known: dict, pieces: set[str], before: str) -> None:
+        new = pieces - known.keys()
+        if len(known) + len(new) > CACHED_PIECES:
+            known.clear()
+            new = pieces
+        plain = [p for p in new if not before or p and not p[-1].isspace()]
+        known.update(dict.fromkeys(new))
+        coded = self.tokenizer.encode_batch_fast([p if p[:1] == "\n" else before + p for p in plain], add_special_tokens=False)
+        known.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(plain, coded))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes."""
-        cut = [text.split(" ") for text in texts]
-        # Pieces after white space other than a single space are not cut there but encode with what is before.
-        whole = [i for i, pieces in enumerate(cut) if any(not p or p[-1].isspace() for p in pieces[:-1]) or not pieces[-1]]
-        for i in whole:
-            cut[i] = [texts[i]]
-        new = dict.fromkeys(p for pieces in cut for p in pieces[1:] if p not in self.known)
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known, new = {}, dict.fromkeys(p for pieces in cut for p in pieces[1:])
-        self.known.update(zip(new, self._encode([" " + p for p in new])))
-        for first, pieces in zip(self._encode([pieces[0] for pieces in cut]), cut):
-            yield first + b"".join([self.known[p] for p in pieces[1:]])
+        cut = [text.replace("\n", " \n").split(" ") for text in texts]
+        first = [pieces.pop(0) for pieces in cut]
+        self._learn(self.spaced, set(chain.from_iterable(cut)), " ")
+        self._learn(self.written, set(first), "")
+        out = []
+        for text, start, pieces in zip(texts, first, cut):
+            try:
+                if start and start[-1].isspace():
+                    raise TypeError
+                out.append(self.written[start] + b"".join(map(self.spaced.__getitem__, pieces)))
+            except TypeError:  # white space other than single spaces and line ends: cut before each run of it
+                out.append(None)
+        rest = {i: RUNS.findall(texts[i]) for i, coded in enumerate(out) if coded is None}
+        self._learn(self.written, set(chain.from_iterable(rest.values())), "")
+        for i, pieces in rest.items():
+            out[i] = b"".join(map(self.written.__getitem__, pieces))
+        return out
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(vocabulary: str) -> PieceEncoder:
+    """The encoder of this Python worker, which keeps its pieces from task to task."""
+    return PieceEncoder(vocabulary)
 
 
 def write_tokens(
@@ -120,7 +145,7 @@ def write_tokens(
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = PieceEncoder(vocabulary), TaskContext.get().partitionId()
+        encoder, shard = piece_encoder(vocabulary), TaskContext.get().partitionId()
         path = fs.join(folder, f"shard-{shard:05d}-{uuid.uuid4().hex[:8]}.tokens")
         sizes, ids, nulls, out = [], [], 0, None
         tail = np.array([end_id], encoder.dtype).tobytes()
