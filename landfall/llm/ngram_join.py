@@ -37,10 +37,14 @@ from landfall.session import ensure_checkpoint_dir, ship_package
 
 # n-grams that the sets in one cell of a large group hold together, about 2 MB.
 CELL_SHINGLES = 1 << 18
+# With more segments than this, empty ones need no key: two linked sets would have to differ in
+# every other segment, one n-gram in each, which has a chance below 1e-9.
+EMPTY_COUNTS = 24
 
 
 def _vertex(grams: np.ndarray) -> int:
-    return int(mix(mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))).astype(np.int64)) if len(grams) else 0
+    total = mix(grams).sum(keepdims=True) + np.uint64(len(grams))
+    return int(mix(total).view(np.int64)[0]) if len(grams) else 0
 
 
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -59,7 +63,8 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         cuts = np.searchsorted(where, np.arange(segments + 1))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
         salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(b << 40))
-        out.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + salt))
+        keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + salt)
+        out.append(keys[cuts[1:] > cuts[:-1]] if segments > EMPTY_COUNTS else keys)
     return np.concatenate(out)
 
 

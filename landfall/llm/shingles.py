@@ -124,8 +124,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.unique(joined[lo : hi - width + 1])
             elif hi > lo:
                 h = np.full(1, hi - lo, np.uint64)
-                for w in words[lo:hi]:
-                    h = mix(h * _ODD + w)
+                for k in range(lo, hi):
+                    h = mix(h * _ODD + words[k : k + 1])
                 yield h
             else:
                 yield np.empty(0, np.uint64)
