@@ -105,7 +105,7 @@ def test_configured_export_writes_each_table_once(spark, scratch):
 
 
 def test_projection_reads_only_the_named_columns(spark):
-    from conftest import data_dir
+    from oracle import data_dir
 
     df = exports.customer_contact_projection(spark, data_dir())
     plan = df._jdf.queryExecution().executedPlan().toString()

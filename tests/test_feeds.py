@@ -9,7 +9,7 @@ import zipfile
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from oracle import data_dir
 from landfall import fs
 from landfall.plans import feed_loads
 from landfall.sinks import landing

@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import functions as F
 
 from landfall.functions.paths import last_versions, partition_path, partition_value, render_template, version_range
@@ -56,12 +58,14 @@ def test_bounded_broadcast_also_bounds_bytes(spark):
 
 
 def test_the_library_stands_alone():
-    import importlib
-    import pkgutil
+    import subprocess
     import sys
 
-    import landfall
-
-    for module in pkgutil.walk_packages(landfall.__path__, "landfall."):
-        importlib.import_module(module.name)
-    assert not any(name == "__spark_entry__" or name.startswith("_checks") for name in sys.modules)
+    code = """
+import importlib, pkgutil, sys
+import landfall
+for module in pkgutil.walk_packages(landfall.__path__, "landfall."):
+    importlib.import_module(module.name)
+assert not any(name == "__spark_entry__" or name.startswith("_checks") for name in sys.modules)
+"""
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))

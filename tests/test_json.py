@@ -5,7 +5,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from oracle import data_dir
 from landfall.operators import flatten
 from landfall.plans import json_loads
 from landfall.sources import json_docs

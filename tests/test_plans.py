@@ -1,6 +1,6 @@
 """Physical plans: pushdown, pruning, and where shuffles may and may not occur."""
 
-from conftest import data_dir
+from oracle import data_dir
 from landfall.plans import feed_loads, json_loads, object_loads, table_loads
 from landfall.sources import feeds, objects
 

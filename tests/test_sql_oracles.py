@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from oracle import data_dir
 from oracle import assert_matches_sql
 from landfall.plans import exports, feed_loads, json_loads, object_loads, sheet_loads, table_loads
 from landfall.streaming import object_events, order_changes, school_json
