@@ -25,6 +25,8 @@ def _filesystem_for(root: str) -> pafs.FileSystem:
     return fs
 
 
+# Spark's names for S3 addresses, which pyarrow knows as s3.
+_HADOOP_S3 = re.compile(r"^s3[an]://")
 _SHORT_URI = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]*):/(?!/)")
 
 
@@ -33,6 +35,7 @@ def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
 
     Hadoop-style URIs without an authority (``file:/tmp/x``) are accepted too.
     """
+    uri = _HADOOP_S3.sub("s3://", uri)
     short = _SHORT_URI.match(uri)
     if short:
         uri = f"{short.group(1)}:///{uri[short.end():]}"

@@ -16,17 +16,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_MIDNIGHT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00$"
-DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-SERIAL = r"^[0-9]{1,7}$"
-BLANK = r"^\s*$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_MIDNIGHT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00\z"
+DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+SERIAL = r"^[0-9]+\z"
+BLANK = r"^\s*\z"
 # Day zero of spreadsheet date serials.
 SERIAL_EPOCH = "1899-12-30"
+# The last serial taken for a date; far greater ones would overflow a timestamp.
+LAST_SERIAL = 9_999_999
 
 
 def _from_iso(text: Column) -> Column:
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("timestamp_ntz")
+    return F.try_to_date(text, "yyyy-MM-dd").cast("timestamp_ntz")
 
 
 def is_blank(cell: Column) -> Column:
@@ -41,7 +43,8 @@ def sheet_date(cell: Column) -> Column:
         F.lpad(F.regexp_extract(cell, DAY_MONTH_YEAR, 2), 2, "0"),
         F.lpad(F.regexp_extract(cell, DAY_MONTH_YEAR, 1), 2, "0"),
     )
-    serial = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), cell.try_cast("int")).cast("timestamp_ntz")
+    days = F.when(cell.try_cast("long") <= LAST_SERIAL, cell.try_cast("int"))
+    serial = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days).cast("timestamp_ntz")
     return (
         F.when(cell.rlike(ISO_DATE), _from_iso(cell))
         .when(cell.rlike(ISO_MIDNIGHT), _from_iso(F.substring(cell, 1, 10)))

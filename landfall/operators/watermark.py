@@ -45,4 +45,6 @@ def at_or_after_without_stored(
     stored_keys = stored.where(F.col(cursor) == lit_mark).select(*keys).distinct()
     if boundary_join is not None:
         stored_keys = boundary_join(stored_keys)
-    return above.unionByName(at_mark.join(stored_keys, keys, "left_anti"))
+    stored_keys = stored_keys.toDF(*(f"stored_{i}" for i in range(len(keys))))
+    same = [at_mark[k].eqNullSafe(stored_keys[f"stored_{i}"]) for i, k in enumerate(keys)]
+    return above.unionByName(at_mark.join(stored_keys, same, "left_anti"))

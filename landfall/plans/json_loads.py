@@ -290,7 +290,7 @@ def json_document_scan(spark: SparkSession, source_dir: str) -> DataFrame:
         F.try_variant_get(d, jd.at(("school.code",)), "string").alias("school_code"),
         jd.field_kind(d, ("class",)).alias("class_kind"),
         F.try_variant_get(d, jd.at(("class",)), DEEPER_CLASS.simpleString()).alias("class"),
-        F.try_variant_get(d, jd.at(("class",)), "string").alias("class_text"),
+        F.when(jd.field_kind(d, ("class",)) == "string", F.try_variant_get(d, jd.at(("class",)), "string")).alias("class_text"),
         F.try_variant_get(d, jd.at(RECORDS), f"array<{student.simpleString()}>").alias("students"),
     )
     # Object documents only, chosen inside the generator so each body is parsed once.

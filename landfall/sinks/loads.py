@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
 from landfall import fs
 from landfall.operators import watermark
@@ -27,11 +28,12 @@ LOAD_COLUMN = "load_id"
 LOG_FOLDER = "_loads"
 
 
-def _as_text(value) -> str | None:
+def _as_text(value, zoned: bool = False) -> str | None:
     if value is None:
         return None
     if isinstance(value, _dt.datetime):
-        return value.isoformat(sep=" ")
+        # A timestamp with zone arrives in the machine's zone; UTC reads the same in every session.
+        return (value.astimezone(_dt.timezone.utc) if zoned else value).isoformat(sep=" ")
     return str(value)
 
 
@@ -46,9 +48,9 @@ def committed_loads(dest: str) -> list[dict]:
     return sorted(entries, key=lambda e: e[LOAD_COLUMN])
 
 
-def commit(dest: str, load_id: int, rows: int, mark, cursor: str | None) -> dict:
+def commit(dest: str, load_id: int, rows: int, mark, cursor: str | None, zoned: bool = False) -> dict:
     """Record load ``load_id`` of ``dest`` as complete, with its row count and greatest cursor."""
-    entry = {LOAD_COLUMN: load_id, "rows": rows, "cursor": cursor, "mark": _as_text(mark)}
+    entry = {LOAD_COLUMN: load_id, "rows": rows, "cursor": cursor, "mark": _as_text(mark, zoned)}
     fs.write_text_atomic(fs.join(dest, LOG_FOLDER, f"{load_id}.json"), json.dumps(entry))
     return entry
 
@@ -75,9 +77,10 @@ def stored_mark(dest: str) -> tuple[bool, str | None]:
 
 def _sort_key(text: str):
     try:
-        return (0, float(text))
-    except ValueError:
+        number = Decimal(text)
+    except InvalidOperation:
         return (1, text)
+    return (0, Decimal("Infinity") if number.is_nan() else number)
 
 
 def _write_load(df: DataFrame, dest: str, load_id: int, cursor: str, replace_table: bool) -> dict:
@@ -94,7 +97,7 @@ def _write_load(df: DataFrame, dest: str, load_id: int, cursor: str, replace_tab
     metrics = obs.get
     if metrics["rows"] == 0:
         return {LOAD_COLUMN: load_id, "rows": 0, "cursor": cursor, "mark": None}
-    return commit(dest, load_id, metrics["rows"], metrics["mark"], cursor)
+    return commit(dest, load_id, metrics["rows"], metrics["mark"], cursor, isinstance(df.schema[cursor].dataType, TimestampType))
 
 
 def load_full(df: DataFrame, dest: str, cursor: str, load_id: int = 1) -> dict:

@@ -99,18 +99,40 @@ def staging_folder(folder: str) -> str:
 
 def stage_folder(df: DataFrame, folder: str, rel_path: str = "rel_path", content: str = "body") -> tuple[str, DataFrame]:
     """Copy the objects into the loader's staging folder for ``folder``."""
+    finish_swap(folder)
     staged = staging_folder(folder)
     fs.delete_dir(staged)
     return staged, copy_into(df, staged, rel_path, content)
 
 
 def swap_in(staged: str, folder: str) -> None:
-    """Replace ``folder`` as a whole with the staged copy."""
-    fs.delete_dir(folder)
+    """Replace ``folder`` as a whole with the staged copy.
+
+    The old folder is set aside and goes only when the new one is in its place,
+    so a stop in between leaves one of the two whole (see :func:`finish_swap`).
+    """
+    finish_swap(folder)
+    if fs.exists(folder):
+        fs.move(folder, aside(folder))
     if fs.exists(staged):
         fs.move(staged, folder)
     else:
         fs.make_dirs(folder)
+    fs.delete_dir(aside(folder))
+
+
+def aside(folder: str) -> str:
+    return staging_folder(folder) + ".previous"
+
+
+def finish_swap(folder: str) -> None:
+    """Settle a swap that was stopped: put the old folder back if the new one had not come in."""
+    if not fs.exists(aside(folder)):
+        return
+    if fs.exists(folder):
+        fs.delete_dir(aside(folder))
+    else:
+        fs.move(aside(folder), folder)
 
 
 def load_folder(df: DataFrame, folder: str, rel_path: str = "rel_path", content: str = "body") -> DataFrame:

@@ -17,6 +17,7 @@ import hashlib
 import io
 import re
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,12 @@ from landfall.session import ship_package
 CHUNK = 1 << 20
 
 
+# What a damaged or encrypted member raises when it is read.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, RuntimeError, OSError, EOFError, ValueError)
+# Rows of member files that a task holds before it passes them on.
+BATCH_ROWS = 20_000
+
+
 def is_unsafe(name: str) -> bool:
     """True when a member path is absolute or climbs out with ``..``."""
     if name.startswith(("/", "\\")) or re.match(r"^[A-Za-z]:", name):
@@ -109,7 +116,7 @@ def explode_archives(df: DataFrame, keep: list[str], content: str = "content") -
                         try:
                             size, md5 = _member_digest(z, info)
                             emit(row, info.filename, size, md5, not is_unsafe(info.filename), None)
-                        except (zipfile.BadZipFile, NotImplementedError, OSError, EOFError, ValueError):
+                        except UNREADABLE:
                             emit(row, info.filename, info.file_size, None, not is_unsafe(info.filename), "bad_member")
             res = pd.DataFrame(out)
             if len(res):
@@ -148,7 +155,7 @@ def extract_archives(df: DataFrame, folder: str, keep: list[str], content: str =
                             continue
                         try:
                             data = z.read(info)
-                        except (zipfile.BadZipFile, NotImplementedError, OSError, EOFError, ValueError):
+                        except UNREADABLE:
                             continue
                         size, md5 = fs.write_bytes(fs.join(row[folder], info.filename), data)
                         for k in keep:
@@ -189,9 +196,10 @@ def read_member_csv(
                             continue
                         try:
                             text = z.read(info).decode("utf-8-sig", errors="replace")
-                        except (zipfile.BadZipFile, NotImplementedError, OSError, EOFError, ValueError):
+                        except UNREADABLE:
                             continue
                         reader = _csv.reader(io.StringIO(text, newline=""))
+                        _csv.field_size_limit(len(text) + 1)  # a field may be as long as its file
                         header = next(reader, None)
                         if header is None:
                             continue
@@ -205,6 +213,9 @@ def read_member_csv(
                                 i = pos.get(c)
                                 v = rec[i] if i is not None and i < len(rec) else None
                                 out[c].append(v if v != "" else None)
+                            if len(out[columns[0]]) >= BATCH_ROWS:
+                                yield pd.DataFrame(out)
+                                out = {k: [] for k in keep + columns}
             if out[columns[0]]:
                 yield pd.DataFrame(out)
 

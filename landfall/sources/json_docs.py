@@ -32,7 +32,7 @@ def read_json_files(spark: SparkSession, root: str, pattern: str = "*.json") ->
         .option("pathGlobFilter", pattern)
         .text(root, wholetext=True)
     )
-    path = F.col("_metadata.file_path")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     base = root.rstrip("/").split("://", 1)[-1]
     relative = F.substring(path, F.locate(base, path) + F.lit(len(base) + 1), 1 << 30)
     return files.select(relative.alias("file_name"), F.col("value").alias("body"))
@@ -58,12 +58,14 @@ def read_json_records(spark: SparkSession, paths: str | list[str], schema) -> Da
 def exactly_one_value(text: Column) -> Column:
     """True when ``text`` holds exactly one JSON value and nothing after it.
 
-    Wrapped in brackets, such a text is a JSON array of length one; text left
-    over after the value, or a second value, makes the wrapped array invalid
-    or longer. This is a streaming token scan, much cheaper than building the
-    value.
+    Such a text can stand both as the only element of an array and as a field of
+    an object. A second value makes the array longer, and a closing bracket or
+    brace too many ends one of the two early or makes it invalid. These are
+    streaming token scans, much cheaper than building the value.
     """
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    enclosed = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')))) == 2
+    return F.coalesce(alone & enclosed, F.lit(False))
 
 
 def parse(docs: DataFrame, body: str = "body") -> DataFrame:

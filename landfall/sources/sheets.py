@@ -21,6 +21,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -213,23 +214,29 @@ def workbook_cells(
 ) -> DataFrame:
     """``workbook, sheet_name, row_no, col_no, value`` for every non-empty cell of ``sheet``.
 
-    A file that is not a workbook, or has no such sheet, gives no cells. With
+    ``workbook`` is the file's path below the folder it was found in. A file that
+    is not a whole workbook, or has no such sheet, gives no cells. With
     ``last_row``, only the rows up to it are read.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(paths)
+
+    roots = [re.sub(r"^[a-z0-9]+:/*", "/", p).rstrip("/") + "/" for p in ([paths] if isinstance(paths, str) else paths)]
 
     def run(batches):
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                name = path.rsplit("/", 1)[-1]
+                plain = re.sub(r"^[a-z0-9]+:/*", "/", path)
+                name = next((plain[len(r):] for r in roots if plain.startswith(r)), path.rsplit("/", 1)[-1])
                 rows = []
                 try:
+                    for _ in decode_cells(bytes(content), sheet, last_row):
+                        pass  # damage anywhere in the sheet shows before its first cell is passed on
                     for r, c, v in decode_cells(bytes(content), sheet, last_row):
                         rows.append((name, sheet, r, c, v))
                         if len(rows) >= BATCH_CELLS:
                             yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
                             rows = []
-                except (zipfile.BadZipFile, ET.ParseError, KeyError):
+                except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, KeyError):
                     rows = []
                 if rows:
                     yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])

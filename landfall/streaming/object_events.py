@@ -26,17 +26,21 @@ from landfall.sources import objects
 from landfall.streaming.sources import start, table_stream
 
 STATE = "_state"
+STATE_SCHEMA = "target string, event_time timestamp_ntz, event_date string, batch long, event_month string"
 
 
-def _landed_state(spark: SparkSession, dest: str, dates: list[str]) -> DataFrame | None:
-    """Event time behind each landed file of the given dates (state partitions pruned by date)."""
+def _landed_state(spark: SparkSession, dest: str, dates: list[str], batch_id: int) -> DataFrame | None:
+    """Event time behind each file of the given dates that batches before ``batch_id`` landed.
+
+    A batch that runs again must not see its own rows, or it would take its files for landed.
+    """
     state = fs.join(dest, STATE)
     if not fs.exists(state) or not dates:
         return None
     months = sorted({d[:7] for d in dates})
     return (
-        spark.read.parquet(state)
-        .where(F.col("event_month").cast("string").isin(months) & F.col("event_date").isin(dates))
+        spark.read.schema(STATE_SCHEMA).parquet(state)
+        .where((F.col("batch") < batch_id) & F.col("event_month").cast("string").isin(months) & F.col("event_date").isin(dates))
         .groupBy("target")
         .agg(F.max("event_time").alias("landed_time"))
     )
@@ -63,7 +67,7 @@ def land_events(
         winners = puts.join(bounded_broadcast(last), ["target", "event_time"])
         # The days this micro-batch touches: bounded by the days in one batch.
         dates = [r[0] for r in puts.select("event_date").distinct().collect()]
-        state = _landed_state(spark, dest, dates)
+        state = _landed_state(spark, dest, dates, batch_id)
         if state is not None:
             winners = winners.join(state, "target", "left").where(
                 F.col("landed_time").isNull() | (F.col("event_time") > F.col("landed_time"))

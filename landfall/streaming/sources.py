@@ -14,21 +14,19 @@ def table_stream(
 ) -> DataFrame:
     """A stream of the rows of the Parquet files arriving in ``folder``.
 
-    With ``table``, only the file ``<table>.parquet`` of the folder (or the
-    files of a sub-folder of that name) is read. The schema is taken once from
-    the files already there, as a streaming source needs a fixed schema.
+    With ``table``, only ``<table>.parquet`` of the folder is read, be it one file
+    or a folder of part files. The schema is taken once from the files already
+    there, as a streaming source needs a fixed schema.
     """
-    pattern = f"{table}.parquet" if table else None
-    batch = spark.read
-    if pattern:
-        batch = batch.option("pathGlobFilter", pattern)
-    schema = batch.parquet(folder).schema
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+    path = f"{folder.rstrip('/')}/{table}.parquet" if table else folder
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
+    if table and any(name.endswith(f"/{table}.parquet") for name in batch.inputFiles()[:1]):
+        # A stream reads folders, so a single file is picked out of its own.
+        reader, path = reader.option("pathGlobFilter", f"{table}.parquet"), folder
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_to_end(query: StreamingQuery) -> None:
