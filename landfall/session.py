@@ -20,11 +20,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir``). When the session names neither, a
     folder under the session's table warehouse (``spark.sql.warehouse.dir``)
     is used and set as the checkpoint folder, since the warehouse is the
-    storage the cluster already shares for tables.
+    storage the cluster already shares for tables. A warehouse on a local disk
+    is shared only in local mode; elsewhere it is refused.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_landfall_work"
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
