@@ -9,7 +9,7 @@ with a completion marker (:mod:`landfall.sinks.landing`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.paths import partition_path, render_template, version_range
@@ -199,7 +199,7 @@ def backfill(spark: SparkSession, latest: DataFrame, attempts: DataFrame, root:
     fetched, and landed when the response is a usable archive.
     """
     window = feeds.window_versions(latest, n)
-    done = _fixed(landing.landed(spark, root))
+    done = _fixed(landing.landed_among(window, root))
     todo = window.join(done.select("feed_code", "version"), ["feed_code", "version"], "left_anti")
     new = _fixed(landing.land_archives(feeds.resolve_responses(todo, attempts), root))
     kept = window.join(done, ["feed_code", "version"]).select(
@@ -223,7 +223,7 @@ def missing_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_dir(spark, "missing_versions")
     _backfilled(spark, source_dir, root)
     window = last_n_versions(spark, source_dir)
-    done = _fixed(landing.landed(spark, root)).select("feed_code", "version")
+    done = _fixed(landing.landed_among(window, root)).select("feed_code", "version")
     return window.join(done, ["feed_code", "version"], "left_anti")
 
 
@@ -239,7 +239,7 @@ def ingestion_status(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_dir(spark, "ingestion_status")
     _backfilled(spark, source_dir, root)
     latest = feeds.latest_versions(pointer_checks(spark, source_dir)).where(F.col("latest_version").isNotNull())
-    done = _fixed(landing.landed(spark, root)).select(
+    done = _fixed(landing.landed_among(latest.withColumnRenamed("latest_version", "version"), root)).select(
         "feed_code", F.col("version").alias("latest_version"), F.lit(True).alias("ingested")
     )
     return latest.join(done, ["feed_code", "latest_version"], "left").select(
@@ -266,38 +266,22 @@ def sync_log(
     start_ts = F.lit(start).cast("timestamp_ntz")
     before = checks.where(F.col("checked_at") < start_ts)
     backfilled = _fixed(backfill(spark, feeds.latest_versions(before), attempts, root, n))
-    landed_before = backfilled.where(F.col("status") == "landed").select(
-        "feed_code", "version", F.lit(True).alias("in_backfill")
-    )
+    landed_before = backfilled.where(F.col("status") == "landed").select("feed_code", "version")
     syncs = feeds.valid_checks(checks).where(F.col("checked_at") >= start_ts)
-    versions = syncs.select("feed_code", "version").distinct()
-    responses = feeds.resolve_responses(versions, attempts)
-    usable = _fixed(
-        responses.select(
-            "feed_code",
-            "version",
-            ((F.col("http_status") == 200) & archives.opens_as_zip(F.col("content"))).alias("usable"),
-        )
-    )
+    # Landed versions are not fetched again; each other version is fetched and landed once.
+    missing = syncs.select("feed_code", "version").distinct().join(landed_before, ["feed_code", "version"], "left_anti")
+    report = _fixed(landing.land_archives(feeds.resolve_responses(missing, attempts), root))
+    usable = report.select("feed_code", "version", (F.col("status") == "landed").alias("usable"))
     # First check per feed version: a partial aggregate, so a feed checked very
     # often does not end up in one task; one row per version, broadcast back.
-    first = bounded_broadcast(syncs.groupBy("feed_code", "version").agg(F.min("checked_at").alias("first_check")))
-    log = (
-        syncs.join(usable, ["feed_code", "version"], "left")
-        .join(landed_before, ["feed_code", "version"], "left")
-        .join(first, ["feed_code", "version"])
-        .withColumn(
-            "already_ingested",
-            F.coalesce(F.col("in_backfill"), F.lit(False))
-            | (F.coalesce(F.col("usable"), F.lit(False)) & (F.col("checked_at") > F.col("first_check"))),
-        )
-        .withColumn("landed", ~F.col("already_ingested") & F.coalesce(F.col("usable"), F.lit(False)))
-        .select("feed_code", "checked_at", "version", "already_ingested", "landed")
+    first = syncs.groupBy("feed_code", "version").agg(F.min("checked_at").alias("first_check"))
+    first = bounded_broadcast(first.join(usable, ["feed_code", "version"], "left"))
+    # A version that was not fetched is there from the backfill.
+    was_landed = F.col("usable").isNull() | (F.col("usable") & (F.col("checked_at") > F.col("first_check")))
+    return syncs.join(first, ["feed_code", "version"]).select(
+        "feed_code", "checked_at", "version", was_landed.alias("already_ingested"),
+        (~was_landed & F.coalesce("usable", F.lit(False))).alias("landed"),
     )
-    log = _fixed(log)
-    to_land = log.where("landed").select("feed_code", "version")
-    _fixed(landing.land_archives(feeds.resolve_responses(to_land, attempts), root))
-    return log
 
 
 def feed_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,9 +331,7 @@ def sync_live(
     """
     latest = _fixed(latest_from_pointers(spark, feeds_df, headers))
     wanted = feeds.window_versions(latest, max(1, backfill_versions))
-    # One name per feed.
-    feed_names = [r["feed_code"] for r in latest.select("feed_code").collect()]
-    done = _fixed(landing.landed(spark, root, feed_names).select("feed_code", "version"))
+    done = _fixed(landing.landed_among(wanted, root).select("feed_code", "version"))
     todo = wanted.join(done, ["feed_code", "version"], "left_anti")
     requests = todo.withColumn("url", render_template(url_template, feed_code="feed_code", version="version"))
     fetched = feeds.fetch_http(requests, url="url", headers=headers)
@@ -362,3 +344,47 @@ def sync_live(
     return already.unionByName(
         landed_now.select("feed_code", "version", F.lit(False).alias("already_ingested"), "status", "http_status", "length", "md5")
     )
+
+
+# --- changes between releases ----------------------------------------------------------------
+
+ITEM_KEYS = {"stops": "stop_id", "routes": "route_id", "trips": "trip_id"}
+
+
+def release_changes(usable: DataFrame, item_keys: dict[str, str]) -> DataFrame:
+    """Lines that differ between each feed version and the nearest lower one holding the same member.
+
+    ``item_keys`` names the identifying column of each member (``stops`` for
+    ``stops.txt``). Returns ``feed_code, version, previous_version, member,
+    item_id, change``. Every line is sent to its own version and to the next
+    one, so that a single aggregate compares both and no version is gathered.
+    """
+    lines = archives.member_items(usable, item_keys, ["feed_code", "version"])
+    ensure_checkpoint_dir(usable.sparkSession)
+    lines = lines.checkpoint()
+    # One row per version and member, each in the order of its feed.
+    held = lines.select("feed_code", "member", "version").distinct()
+    in_order = Window.partitionBy("feed_code", "member").orderBy("version")
+    held = held.select(
+        "feed_code", "member", "version",
+        F.lag("version").over(in_order).alias("before"), F.lead("version").over(in_order).alias("after"),
+    )
+    placed = lines.where("item_id IS NOT NULL").join(bounded_broadcast(held), ["feed_code", "member", "version"])
+    none = F.lit(None).cast("string")
+    sides = F.array(
+        F.struct(F.col("version").alias("to"), F.col("before").alias("previous_version"), F.col("digest").alias("new"), none.alias("old")),
+        F.struct(F.col("after").alias("to"), F.col("version").alias("previous_version"), none.alias("new"), F.col("digest").alias("old")),
+    )
+    pairs = placed.select("feed_code", "member", "item_id", F.inline(sides)).where("to IS NOT NULL AND previous_version IS NOT NULL")
+    compared = pairs.groupBy("feed_code", "to", "previous_version", "member", "item_id").agg(
+        F.max("new").alias("new"), F.max("old").alias("old")
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return compared.where(~F.col("new").eqNullSafe(F.col("old"))).select(
+        "feed_code", F.col("to").alias("version"), "previous_version", "member", "item_id", change.alias("change")
+    )
+
+
+def feed_release_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stops, routes and trips that each version of a feed adds, removes or changes."""
+    return release_changes(usable_responses(archive_attempts(spark, source_dir)), ITEM_KEYS)

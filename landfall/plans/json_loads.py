@@ -25,6 +25,7 @@ from landfall.operators import flatten
 from landfall.plans.common import table_path
 from landfall.session import work_dir
 from landfall.sinks import csv
+from landfall.sinks.tables import write_table
 from landfall.sources import json_docs as jd
 
 RECORDS = ("students",)
@@ -103,11 +104,10 @@ def flatten_deeper(docs: DataFrame) -> DataFrame:
 def flatten_nested_by_join(docs: DataFrame) -> DataFrame:
     """The nested flattening, built from headers and records read apart.
 
-    Headers and records are paired on the document's ``file_name``. Both
-    sides come from one hash partitioning of the documents by that name, so
-    the join reuses it instead of shuffling each side again.
+    Headers and records are paired on the document's ``file_name``. Only the
+    extracted fields are shuffled, never the documents.
     """
-    nested = docs.repartition("file_name")
+    nested = docs
     headers = flatten.header(nested, NESTED_META, keep=["file_name"], where=nested_shape(_doc()))
     items = F.when(nested_shape(_doc()), jd.records(_doc(), RECORDS))
     recs = nested.select("file_name", F.explode(items).alias("_record")).select(
@@ -231,8 +231,14 @@ FROM (SELECT file_name, CAST(body AS JSON) AS b FROM school_json
 
 
 def json_document_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's status before flattening: ok, malformed or no_records."""
-    return jd.validate(documents(spark, source_dir), RECORDS).select("file_name", "doc_no", "status")
+    """Each document's status before flattening: ok, malformed or no_records.
+
+    Malformed documents go to a quarantine table in the job's working folder, whole.
+    """
+    docs = documents(spark, source_dir)
+    quarantine = fs.join(work_dir(spark, "json_document_validation"), "quarantine")
+    write_table(docs.where(F.col(jd.DOC).isNull()).select("file_name", "doc_no", "body"), quarantine)
+    return jd.validate(docs, RECORDS).select("file_name", "doc_no", "status")
 
 
 JSON_DOCUMENT_VALIDATION_SQL = """
@@ -295,3 +301,60 @@ def json_document_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     # Object documents only, chosen inside the generator so each body is parsed once.
     return docs.select(F.inline(F.when(jd.is_object(d), F.array(row))))
+
+
+SUBJECTS = ("math", "physics", "chemistry")
+
+
+def subject_grades(docs: DataFrame) -> DataFrame:
+    """``school_name, subject, records, grades, mean_grade`` over the student records of parsed documents.
+
+    A grade is a number under the subject's name, in the record or in its
+    ``grade`` object. Records that a document repeats count once.
+    """
+    d = _doc()
+    school = F.when(jd.field_kind(d, ("school_name",)) == "string", F.try_variant_get(d, jd.at(("school_name",)), "string"))
+    items = F.when(jd.is_array(d), jd.records(d, ())).otherwise(jd.records(d, RECORDS))
+    # As text, a record's keys have a fixed order, so equal records are equal texts.
+    distinct = F.array_distinct(F.transform(items, lambda item: F.coalesce(F.to_json(item), F.lit("null"))))
+    records = docs.select(school.alias("school_name"), F.explode(distinct).alias("text")).select(
+        "school_name", F.try_parse_json("text").alias("record")
+    )
+
+    def grade(subject: str) -> Column:
+        found = [
+            F.when(jd.field_kind(F.col("record"), path) == "number", F.try_variant_get("record", jd.at(path), "double"))
+            for path in ((subject,), ("grade", subject))
+        ]
+        return F.coalesce(*found)
+
+    graded = records.select("school_name", *[grade(s).alias(s) for s in SUBJECTS])
+    schools = graded.groupBy("school_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.array(*[F.struct(F.lit(s).alias("subject"), F.count(s).alias("grades"), F.avg(s).alias("mean_grade")) for s in SUBJECTS]).alias("s"),
+    )
+    return schools.select("school_name", "records", F.inline("s")).select(
+        "school_name", "subject", "records", "grades", "mean_grade"
+    )
+
+
+def school_subject_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each school's student records, grades and mean grade per subject, whatever shape its documents have."""
+    return subject_grades(documents(spark, source_dir))
+
+
+SCHOOL_SUBJECT_REPORT_SQL = """
+WITH docs AS (SELECT file_name, CAST(body AS JSON) AS b FROM school_json WHERE json_valid(body)),
+recs AS (
+    SELECT DISTINCT file_name, CASE WHEN json_type(b) = 'OBJECT' THEN b->>'school_name' END AS school_name, CAST(s AS VARCHAR) AS s
+    FROM (SELECT file_name, b,
+                 unnest(CASE WHEN json_type(b) = 'ARRAY' THEN json_extract(b, '$[*]') ELSE json_extract(b, '$.students[*]') END) AS s
+          FROM docs)),
+grades AS (
+    SELECT school_name, subject,
+           coalesce(TRY_CAST(json_extract_string(s, '$.' || subject) AS DOUBLE),
+                    TRY_CAST(json_extract_string(s, '$.grade.' || subject) AS DOUBLE)) AS grade
+    FROM recs, (VALUES ('math'), ('physics'), ('chemistry')) t(subject))
+SELECT school_name, subject, count(*) AS records, count(grade) AS grades, avg(grade) AS mean_grade
+FROM grades GROUP BY school_name, subject
+"""

@@ -54,7 +54,7 @@ def _by_header(cells: DataFrame, name: str) -> Column:
 
 
 def _number_text(cell: Column) -> Column:
-    return F.regexp_replace(cell, r"^([0-9]+)\.0$", "$1")
+    return F.regexp_replace(cell, r"^([0-9]+)\.0\z", "$1")
 
 
 def apply_schema(cells: DataFrame, schema: list[tuple[str, str]], number_as_text: list[str]) -> DataFrame:
@@ -156,14 +156,16 @@ WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, '^\\s*$') AND ({_SQL_DATE.form
 
 # --- untyped scan with inference -------------------------------------------------------------
 
-_INTEGER = r"^-?[0-9]{1,18}$"
+# Numbers as they would be written back: a zero before another digit marks an identifier, which is text.
+_INTEGER = r"^-?(0|[1-9][0-9]{0,17})\z"
+_DECIMAL = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def infer_types(cells: DataFrame, columns: list[str]) -> dict[str, str]:
     """A Spark type per column: the narrowest of bigint, double, timestamp_ntz, string.
 
     A type fits when every non-blank cell converts to it; blank cells do not
-    count. Decided from one aggregate row of counts, over all cells.
+    count. A column with leading zeros stays text. Decided from one aggregate row of counts, over all cells.
     """
     aggs = []
     for c in columns:
@@ -172,7 +174,7 @@ def infer_types(cells: DataFrame, columns: list[str]) -> dict[str, str]:
         aggs += [
             F.count(F.when(filled, 1)).alias(f"{c}__n"),
             F.count(F.when(filled & cell.rlike(_INTEGER), 1)).alias(f"{c}__int"),
-            F.count(F.when(filled & cell.try_cast("double").isNotNull(), 1)).alias(f"{c}__dbl"),
+            F.count(F.when(filled & cell.rlike(_DECIMAL), 1)).alias(f"{c}__dbl"),
             F.count(F.when(filled & sheet_date(cell).isNotNull() & ~cell.rlike(r"^[0-9]+$"), 1)).alias(f"{c}__ts"),
         ]
     counts = cells.agg(*aggs).first()
@@ -211,3 +213,50 @@ def sheet_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     path = fs.join(dest, "excel", "liquidator_inferred.csv")
     csv.write_csv(typed, path)
     return csv.read_csv(spark, path, typed.schema)
+
+
+# --- register over all workbooks -------------------------------------------------------------
+
+
+def merge_register(typed: DataFrame) -> DataFrame:
+    """One row per liquidator from typed sheet rows: its latest entry and the months it was listed.
+
+    Numbers are compared without surrounding spaces and leading zeros; rows
+    without one are left out. A workbook's month is the six digits before
+    ``.xlsx``; one without them counts as the oldest.
+    """
+    month = F.nullif(F.regexp_extract("workbook", r"([0-9]{6})\.xlsx\z", 1), F.lit(""))
+    number = F.regexp_replace(F.trim("liq_num"), r"^0+(?=[0-9])", "")
+    rows = typed.where(~is_blank(F.col("liq_num"))).select(
+        number.alias("liq_num"), month.alias("month"), *KEYS,
+        F.trim("liq_name").alias("liq_name"), F.lower(F.trim("liq_status")).alias("liq_status"),
+        "liq_start_dt", "liq_susp_dt", "liq_firm",
+    )
+    fields = ["liq_name", "liq_status", "liq_start_dt", "liq_susp_dt", "liq_firm"]
+    # A first step per month keeps the count of months free of a set per liquidator.
+    by_month = rows.groupBy("liq_num", "month").agg(F.max(F.struct("month", *KEYS, *fields)).alias("latest"))
+    return by_month.groupBy("liq_num").agg(
+        F.max("latest").alias("latest"), F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count("month").alias("months"),
+    ).select("liq_num", *[f"latest.{c}" for c in fields], "first_month", "last_month", "months")
+
+
+def liquidator_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The register of liquidators merged from all monthly workbooks."""
+    return merge_register(apply_schema(sheet_cells(spark, source_dir), LIQUIDATOR_SCHEMA, NUMBER_AS_TEXT))
+
+
+LIQUIDATOR_REGISTER_SQL = f"""
+WITH typed AS (
+    SELECT * REPLACE (regexp_replace(trim(liq_num), '^0+([0-9])', '\\1') AS liq_num),
+           nullif(regexp_extract(workbook, '([0-9]{{6}})\\.xlsx$', 1), '') AS month
+    FROM ({SHEET_TO_CSV_TYPED_SQL}) WHERE liq_num IS NOT NULL AND trim(liq_num) <> ''),
+months AS (
+    SELECT liq_num, min(month) AS first_month, max(month) AS last_month, count(DISTINCT month) AS months
+    FROM typed GROUP BY liq_num)
+SELECT liq_num, trim(liq_name) AS liq_name, lower(trim(liq_status)) AS liq_status, liq_start_dt, liq_susp_dt, liq_firm,
+       first_month, last_month, months
+FROM typed JOIN months USING (liq_num)
+QUALIFY row_number() OVER (
+    PARTITION BY liq_num ORDER BY month DESC NULLS LAST, workbook DESC, sheet_name DESC, row_no DESC) = 1
+"""

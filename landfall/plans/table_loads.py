@@ -8,7 +8,9 @@ returns the destination (or a report) as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import watermark
@@ -197,81 +199,26 @@ FROM missing
 
 
 def replay_daily(
-    spark: SparkSession, source: DataFrame, cursor: str, first_run: str, last_run: str, dest: str | None = None
+    spark: SparkSession, source: DataFrame, cursor: str, first_run: dt.date, last_run: dt.date, dest: str
 ) -> DataFrame:
-    """Strict incremental loads run at midnight each day, replayed in one pass.
-
-    A run at ``D`` sees the rows synced before ``D``. The first run that sees
-    any row loads all it sees; each later run appends the visible rows whose
-    cursor is above the mark stored so far. Because every run appends all
-    visible rows above the mark, the mark before run ``D`` is the greatest
-    cursor among rows that became visible before ``D``. So every run's delta
-    follows from per-run aggregates: one pass computes each run's newly
-    visible rows and their greatest cursor (one row per run), a second tags
-    each source row with the run that appends it, through a broadcast of the
-    per-run marks. If everything the first loading run took has a null cursor,
-    the mark stays null and no later run appends anything.
-
-    With ``dest``, the appended rows are written there in one job as the
-    daily runs would have left them: one load per run (``load_id`` counts
-    the runs from 1) with its commit entry, append only. Returns ``run_at,
-    rows_appended`` for every run, zero included.
+    """Strict incremental loads into ``dest``, one at each midnight from ``first_run`` to ``last_run``.
+
+    A run sees the rows synced before it and takes its mark from the destination,
+    as it would have on its day. Returns ``run_at, rows_appended`` for every run,
+    zero included.
     """
-    first = F.lit(first_run).cast("timestamp_ntz")
-    last = F.lit(last_run).cast("timestamp_ntz")
-    next_midnight = F.date_trunc("day", F.col("synced_at")).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-    rows = source.where(F.col("synced_at") < last).withColumn("run_at", F.greatest(first, next_midnight))
-
-    all_runs = spark.sql(
-        f"SELECT explode(sequence(TIMESTAMP_NTZ '{first_run}', TIMESTAMP_NTZ '{last_run}', "
-        f"INTERVAL 1 DAY)) AS run_at"
-    )
-    per_run = rows.groupBy("run_at").agg(F.count(F.lit(1)).alias("seen"), F.max(cursor).alias("day_max"))
-    # These windows run over one row per run: their size is the number of runs.
-    ordered = Window.orderBy("run_at")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = (
-        all_runs.join(per_run, "run_at", "left")
-        .withColumn("mark_before", F.max("day_max").over(before))
-        .withColumn("first_loading_run", F.min(F.when(F.col("seen") > 0, F.col("run_at"))).over(whole))
-    )
-    runs = runs.withColumn(
-        "first_mark", F.max(F.when(F.col("run_at") == F.col("first_loading_run"), F.col("day_max"))).over(whole)
-    ).select("run_at", "mark_before", "first_loading_run", "first_mark")
-    tagged = rows.join(F.broadcast(runs), "run_at")
-    appended = tagged.where(
-        (F.col("run_at") == F.col("first_loading_run"))
-        | (
-            (F.col("run_at") > F.col("first_loading_run"))
-            & F.col("first_mark").isNotNull()
-            & (F.col(cursor) > F.col("mark_before"))
-        )
-    )
-    if dest is None:
-        counts = appended.groupBy("run_at").agg(F.count(F.lit(1)).alias("rows_appended"))
-        return all_runs.join(F.broadcast(counts), "run_at", "left").select(
-            "run_at", F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended")
-        )
-    run_no = (F.datediff(F.col("run_at"), F.lit(first_run).cast("date")) + 1).cast("int")
-    out = appended.select(*source.columns, run_no.alias(loads.LOAD_COLUMN))
-    # One row per run that appends: bounded by the number of runs.
-    stats = out.groupBy(loads.LOAD_COLUMN).agg(F.count(F.lit(1)).alias("rows"), F.max(cursor).alias("mark")).collect()
-    # Rebalance by run: few files per run folder, and a run holding most rows is split.
-    out.hint("rebalance", loads.LOAD_COLUMN).write.mode("overwrite").partitionBy(loads.LOAD_COLUMN).parquet(dest)
-    for r in stats:
-        loads.commit(dest, r[loads.LOAD_COLUMN], r["rows"], r["mark"], cursor)
-    # The report comes from the committed counts, so the source is not read again.
-    appended_per_run = F.create_map(*[x for r in stats for x in (F.lit(r[loads.LOAD_COLUMN]), F.lit(r["rows"]))])
-    looked_up = F.try_element_at(appended_per_run, run_no) if stats else F.lit(None)
-    return all_runs.select("run_at", F.coalesce(looked_up, F.lit(0)).cast("bigint").alias("rows_appended"))
+    report = []
+    for number in range((last_run - first_run).days + 1):
+        run_at = dt.datetime.combine(first_run + dt.timedelta(number), dt.time())
+        load = loads.load_incremental(spark, source.where(_before(str(run_at))), dest, cursor, load_id=number + 1)
+        report.append((run_at, load["rows"]))
+    return spark.createDataFrame(report, "run_at timestamp_ntz, rows_appended bigint")
 
 
 def daily_incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """A strict incremental load each midnight from 2024-01-02 to 2025-01-01."""
-    src = _orders(spark, source_dir)
     dest = work_dir(spark, "daily_incremental_replay")
-    return replay_daily(spark, src, CURSOR, "2024-01-02 00:00:00", "2025-01-01 00:00:00", dest)
+    return replay_daily(spark, _orders(spark, source_dir), CURSOR, dt.date(2024, 1, 2), dt.date(2025, 1, 1), dest)
 
 
 DAILY_INCREMENTAL_REPLAY_SQL = """

@@ -47,10 +47,15 @@ def check_flat(df: DataFrame) -> None:
         raise ValueError(f"CSV needs flat columns; flatten these first: {nested}")
 
 
+def write_options(df: DataFrame) -> dict[str, str]:
+    """The dialect for ``df``: in a single column a null is written as the sentinel, as readers skip empty lines."""
+    return dict(WRITE_OPTIONS, nullValue=READ_OPTIONS["nullValue"]) if len(df.columns) == 1 else WRITE_OPTIONS
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as CSV (a folder of part files) at ``path``."""
     check_flat(df)
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**write_options(df)).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -79,23 +84,32 @@ def stage_csv(df: DataFrame, folder: str, name: str, single_file: bool = False)
     obs = Observation(f"csv_{name}")
     out = df.coalesce(1) if single_file else df
     staged = staging_path(folder, name)
-    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**WRITE_OPTIONS).csv(staged)
+    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**write_options(df)).csv(staged)
     return staged, int(obs.get["rows"])
 
 
 def publish(staged: str, folder: str, name: str, single_file: bool = False) -> str:
-    """Move a staged CSV into ``folder`` as ``name``, replacing an earlier one."""
+    """Move a staged CSV into ``folder`` as ``name``, replacing an earlier one.
+
+    The earlier export, a file or a folder of parts, is set aside and goes only
+    when the new one is in its place.
+    """
     fs.make_dirs(folder)
     final = fs.join(folder, name)
-    # The earlier export of this name, as a file or as a folder of parts.
-    fs.delete_file(final)
-    fs.delete_dir(final)
+    previous = staged + ".previous"
+    if fs.exists(final):
+        # What a stopped run had set aside is older than the export in place.
+        fs.delete_file(previous)
+        fs.delete_dir(previous)
+        fs.move(final, previous)
     if single_file:
         parts = [p for p, _, _ in fs.list_files(staged) if p.startswith("part-")]
         fs.move(fs.join(staged, parts[0]), final)
         fs.delete_dir(staged)
     else:
         fs.move(staged, final)
+    fs.delete_file(previous)
+    fs.delete_dir(previous)
     return final
 
 

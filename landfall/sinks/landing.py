@@ -96,16 +96,37 @@ def land_archives(fetched: DataFrame, root: str) -> DataFrame:
     return fetched.select("feed_code", "version", "http_status", "content").mapInPandas(run, REPORT_SCHEMA)
 
 
-def landed(spark: SparkSession, root: str, only_feeds: list[str] | None = None) -> DataFrame:
+def landed_among(versions: DataFrame, root: str) -> DataFrame:
+    """``feed_code, version, http_status, length, md5`` of those of ``versions`` that have a marker.
+
+    Only the markers of these versions are looked up, on the executors, however
+    much else has been landed.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for feed, version in zip(pdf["feed_code"], pdf["version"]):
+                marker = fs.join(version_folder(root, feed, version), MARKER)
+                if fs.exists(marker):
+                    m = fs.read_json(marker)
+                    rows.append((feed, version, m.get("http_status"), m.get("length"), m.get("md5")))
+            if rows:
+                yield pd.DataFrame(rows, columns=[f.name for f in LANDED_SCHEMA.fields])
+
+    spark = versions.sparkSession
+    ship_package(spark)
+    wanted = versions.select("feed_code", "version").distinct().repartition(spark.sparkContext.defaultParallelism)
+    return wanted.mapInPandas(run, LANDED_SCHEMA)
+
+
+def landed(spark: SparkSession, root: str) -> DataFrame:
     """``feed_code, version, http_status, length, md5`` of every version with a marker.
 
     The feed folders are listed on the driver (one entry per feed); each
     feed's version folders are listed and their markers read by the executors.
-    ``only_feeds`` limits the listing to those feeds.
     """
     feeds = [name for name, is_folder in fs.list_children(root) if is_folder and not name.startswith(("_", "."))]
-    if only_feeds is not None:
-        feeds = [f for f in feeds if f in set(only_feeds)]
     if not feeds:
         return spark.createDataFrame([], LANDED_SCHEMA)
 

@@ -21,7 +21,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType, TimestampTyp
 from landfall import fs
 from landfall.operators import watermark
 from landfall.operators.joins import bounded_broadcast
-from landfall.session import ensure_checkpoint_dir
 from landfall.sinks.tables import align_by_name
 
 LOAD_COLUMN = "load_id"
@@ -48,9 +47,10 @@ def committed_loads(dest: str) -> list[dict]:
     return sorted(entries, key=lambda e: e[LOAD_COLUMN])
 
 
-def commit(dest: str, load_id: int, rows: int, mark, cursor: str | None, zoned: bool = False) -> dict:
-    """Record load ``load_id`` of ``dest`` as complete, with its row count and greatest cursor."""
-    entry = {LOAD_COLUMN: load_id, "rows": rows, "cursor": cursor, "mark": _as_text(mark, zoned)}
+def commit(dest: str, load_id: int, rows: int, mark, cursor: str, schema: StructType) -> dict:
+    """Record load ``load_id`` of ``dest`` as complete, with its row count, greatest cursor and columns."""
+    zoned = isinstance(schema[cursor].dataType, TimestampType)
+    entry = {LOAD_COLUMN: load_id, "rows": rows, "cursor": cursor, "mark": _as_text(mark, zoned), "schema": schema.jsonValue()}
     fs.write_text_atomic(fs.join(dest, LOG_FOLDER, f"{load_id}.json"), json.dumps(entry))
     return entry
 
@@ -70,7 +70,11 @@ def read_loaded(spark: SparkSession, dest: str, source_schema: StructType) -> Da
 
 def stored_mark(dest: str) -> tuple[bool, str | None]:
     """Whether ``dest`` holds committed rows, and their greatest cursor value."""
-    entries = [e for e in committed_loads(dest) if e["rows"] > 0]
+    return _mark(committed_loads(dest))
+
+
+def _mark(loads: list[dict]) -> tuple[bool, str | None]:
+    entries = [e for e in loads if e["rows"] > 0]
     marks = [e["mark"] for e in entries if e["mark"] is not None]
     return bool(entries), (max(marks, key=_sort_key) if marks else None)
 
@@ -85,19 +89,16 @@ def _sort_key(text: str):
 
 def _write_load(df: DataFrame, dest: str, load_id: int, cursor: str, replace_table: bool) -> dict:
     obs = Observation(f"load_{load_id}")
-    tagged = df.withColumn(LOAD_COLUMN, F.lit(load_id).cast("int")).observe(
-        obs, F.count(F.lit(1)).alias("rows"), F.max(cursor).alias("mark")
-    )
-    w = tagged.write.partitionBy(LOAD_COLUMN)
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(cursor).alias("mark"))
     if replace_table:
-        w.mode("overwrite").parquet(dest)
+        counted.withColumn(LOAD_COLUMN, F.lit(load_id).cast("int")).write.partitionBy(LOAD_COLUMN).mode("overwrite").parquet(dest)
     else:
         # Replaces only this load's partition, so leftovers of a stopped run go.
-        w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(dest)
+        counted.write.mode("overwrite").parquet(fs.join(dest, f"{LOAD_COLUMN}={load_id}"))
     metrics = obs.get
     if metrics["rows"] == 0:
         return {LOAD_COLUMN: load_id, "rows": 0, "cursor": cursor, "mark": None}
-    return commit(dest, load_id, metrics["rows"], metrics["mark"], cursor, isinstance(df.schema[cursor].dataType, TimestampType))
+    return commit(dest, load_id, metrics["rows"], metrics["mark"], cursor, df.schema)
 
 
 def load_full(df: DataFrame, dest: str, cursor: str, load_id: int = 1) -> dict:
@@ -121,7 +122,8 @@ def load_incremental(
     mark are not lost. A missing or empty destination gets a full load, null
     cursors included. Nothing stored is updated or deleted.
     """
-    has_rows, mark = stored_mark(dest)
+    stored_loads = committed_loads(dest)
+    has_rows, mark = _mark(stored_loads)
     if not has_rows:
         return dict(load_full_or_append(source, dest, cursor, load_id), action="full")
     if keys:
@@ -132,14 +134,10 @@ def load_incremental(
             delta = watermark.at_or_after_without_stored(
                 source, stored, cursor, mark, keys, boundary_join=bounded_broadcast
             )
-        # The delta was computed from the destination; fix it before appending.
-        ensure_checkpoint_dir(spark)
-        delta = delta.checkpoint(eager=True)
     else:
         delta = watermark.newer_than(source, cursor, mark)
     # Columns go in by name, in the destination's order and types.
-    stored_schema = StructType([f for f in spark.read.parquet(dest).schema.fields if f.name != LOAD_COLUMN])
-    delta = align_by_name(delta, stored_schema)
+    delta = align_by_name(delta, StructType.fromJson(stored_loads[0]["schema"]))
     entry = _write_load(delta, dest, load_id, cursor, replace_table=False)
     return dict(entry, action="incremental", previous_mark=mark)
 

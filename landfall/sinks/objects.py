@@ -23,17 +23,21 @@ WRITTEN_SCHEMA = StructType(
 
 
 def write_objects(df: DataFrame, folder: str, rel_path: str = "rel_path", content: str = "body") -> DataFrame:
-    """Write ``content`` bytes to ``<folder>/<rel_path>`` for every row (lazy; see :func:`copy_into`)."""
+    """Write ``content`` bytes to ``<folder>/<rel_path>`` for every row (lazy; see :func:`copy_into`).
+
+    A folder can't hold a path that is empty or ends in ``/``: it is reported with a null length and not written.
+    """
 
     def run(batches):
         for pdf in batches:
             rows = []
             for rel, data in zip(pdf[rel_path], pdf[content]):
                 if rel is None or rel == "" or rel.endswith("/"):
+                    rows.append((rel, None, None))
                     continue
                 length, md5 = fs.write_bytes(fs.join(folder, rel), bytes(data) if data is not None else b"")
                 rows.append((rel, length, md5))
-            out = pd.DataFrame(rows, columns=["rel_path", "length", "md5"])
+            out = pd.DataFrame(rows, columns=["rel_path", "length", "md5"]).astype({"length": "Int64"})
             if len(out):
                 yield out
 

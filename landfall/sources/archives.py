@@ -221,3 +221,50 @@ def read_member_csv(
 
     ship_package(df.sparkSession)
     return df.select(*keep, content).mapInPandas(run, StructType(fields))
+
+
+def member_items(df: DataFrame, item_keys: dict[str, str], keep: list[str], content: str = "content") -> DataFrame:
+    """``keep..., member, item_id, digest`` for each identified line of the CSV members in ``item_keys``.
+
+    ``item_keys`` maps a member's name without ``.txt`` to its identifying
+    column. The digest covers a line's non-empty fields by header name, so the
+    order of columns does not matter; of lines repeating an id, the last counts.
+    A member also gives one row with a null ``item_id``, which shows that the
+    archive holds it, lines or not. Unsafe and unreadable members give nothing.
+    """
+    names = ["member", "item_id", "digest"]
+    fields = [df.schema[k] for k in keep] + [StructField(c, StringType()) for c in names]
+
+    def items(z: zipfile.ZipFile, member: str, key: str) -> dict | None:
+        found = None
+        for info in z.infolist():
+            if info.is_dir() or is_unsafe(info.filename) or re.split(r"[/\\]", info.filename)[-1] != f"{member}.txt":
+                continue
+            try:
+                text = z.read(info).decode("utf-8-sig", errors="replace")
+            except UNREADABLE:
+                continue
+            found = {None: None} if found is None else found
+            _csv.field_size_limit(len(text) + 1)
+            reader = _csv.reader(io.StringIO(text, newline=""))
+            header = [h.strip() for h in next(reader, [])]
+            for line in filter(None, reader):
+                values = sorted((h, v) for h, v in zip(header, line) if v != "")
+                found[dict(values).get(key, "")] = hashlib.md5(repr(values).encode("utf-8", "replace")).hexdigest()
+        return found
+
+    def run(batches):
+        for pdf in batches:
+            for _, row in pdf.iterrows():
+                z = open_zip(row[content])
+                if z is None:
+                    continue
+                with z:
+                    for member, key in item_keys.items():
+                        found = items(z, member, key)
+                        if found:
+                            out = pd.DataFrame({"item_id": list(found), "digest": list(found.values())}, dtype=object)
+                            yield out.assign(member=member, **{k: row[k] for k in keep})[keep + names]
+
+    ship_package(df.sparkSession)
+    return df.select(*keep, content).mapInPandas(run, StructType(fields))

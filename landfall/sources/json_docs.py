@@ -69,7 +69,12 @@ def exactly_one_value(text: Column) -> Column:
 
 
 def parse(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Adds ``doc``, the parsed VARIANT; null when the body is not exactly one valid JSON value."""
+    """Adds ``doc``, the parsed VARIANT; null when the body is not exactly one valid JSON value.
+
+    Of a key repeated in an object the last value counts, for which this turns on
+    the session's setting ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(body)
     return docs.withColumn(DOC, F.when(exactly_one_value(text), F.try_parse_json(text)))
 

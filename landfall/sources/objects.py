@@ -211,10 +211,8 @@ def read_objects(manifest: DataFrame) -> DataFrame:
 
     def run(batches):
         for pdf in batches:
-            pdf = pdf.copy()
-            pdf["content"] = [fs.read_bytes(p) for p in pdf["path"]]
-            if len(pdf):
-                yield pdf
+            for at, path in enumerate(pdf["path"]):  # one file at a time is held in memory
+                yield pdf.iloc[[at]].assign(content=[fs.read_bytes(path)])
 
     ship_package(manifest.sparkSession)
     return manifest.repartition(manifest.sparkSession.sparkContext.defaultParallelism).mapInPandas(run, schema)

@@ -9,6 +9,8 @@ twice, and a replayed batch rewrites its own log folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -24,9 +26,12 @@ CHECKS_LOG = "_checks"
 
 
 def sync_stream(
-    checks: DataFrame, attempts: DataFrame, root: str, checkpoint: str, every: str | None = None
+    checks: DataFrame, attempts: Callable[[], DataFrame], root: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery | None:
-    """Land every version the stream of pointer checks announces (continuously with ``every``)."""
+    """Land every version the stream of pointer checks announces (continuously with ``every``).
+
+    ``attempts`` gives the log of archive requests; each batch asks for it anew, so that it sees new archives.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -34,11 +39,9 @@ def sync_stream(
         valid = feeds.valid_checks(batch)
         valid.write.mode("overwrite").parquet(fs.join(root, CHECKS_LOG, f"batch={batch_id}"))
         announced = valid.select("feed_code", "version").distinct().checkpoint(eager=True)
-        # The feeds this micro-batch names: bounded by the number of feeds.
-        batch_feeds = [r[0] for r in announced.select("feed_code").distinct().collect()]
-        done = landing.landed(spark, root, batch_feeds).select("feed_code", "version").checkpoint(eager=True)
+        done = landing.landed_among(announced, root).select("feed_code", "version").checkpoint(eager=True)
         todo = announced.join(done, ["feed_code", "version"], "left_anti")
-        landing.land_archives(feeds.resolve_responses(todo, attempts), root).checkpoint(eager=True)
+        landing.land_archives(feeds.resolve_responses(todo, attempts()), root).checkpoint(eager=True)
 
     writer = (
         checks.writeStream.foreachBatch(each_batch)
@@ -60,7 +63,7 @@ def feed_pointer_stream_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     root = fs.join(work, "landing")
     sync_stream(
         table_stream(spark, source_dir, "feed_pointers"),
-        archive_attempts(spark, source_dir),
+        lambda: archive_attempts(spark, source_dir),
         root,
         fs.join(work, "_checkpoint"),
     )

@@ -6,26 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+FILES_PER_BATCH = 1000
+
+
 def table_stream(
     spark: SparkSession,
     folder: str,
     table: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A stream of the rows of the Parquet files arriving in ``folder``.
 
     With ``table``, only ``<table>.parquet`` of the folder is read, be it one file
     or a folder of part files. The schema is taken once from the files already
-    there, as a streaming source needs a fixed schema.
+    there, as a streaming source needs a fixed schema. All files are read, at most
+    ``max_files_per_trigger`` in a batch, so a stop loses one batch of progress.
     """
     path = f"{folder.rstrip('/')}/{table}.parquet" if table else folder
     batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if table and any(name.endswith(f"/{table}.parquet") for name in batch.inputFiles()[:1]):
         # A stream reads folders, so a single file is picked out of its own.
         reader, path = reader.option("pathGlobFilter", f"{table}.parquet"), folder
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from oracle import data_dir
 from oracle import assert_matches_sql
-from landfall.plans import exports, feed_loads, json_loads, object_loads, sheet_loads, table_loads
+from landfall.plans import export_reports, exports, feed_loads, json_loads, object_loads, order_loads, sheet_loads, table_loads
 from landfall.streaming import object_events, order_changes, school_json
 
 CASES = [
@@ -46,6 +46,11 @@ CASES = [
     (object_loads, "object_change_report"),
     (sheet_loads, "sheet_to_csv_typed"),
     (sheet_loads, "sheet_conversion_rejects"),
+    (sheet_loads, "liquidator_register"),
+    (json_loads, "school_subject_report"),
+    (order_loads, "order_merge_load"),
+    (order_loads, "store_daily_sales"),
+    (export_reports, "export_run_report"),
     (order_changes, "order_changes_stream_append"),
     (school_json, "school_json_stream_flatten"),
     (object_events, "object_events_stream_landing"),

@@ -90,9 +90,9 @@ def test_pointer_stream_lands_each_version_once(spark, scratch):
         "feed_code string, version bigint, fetched_at timestamp_ntz, http_status int, url string, content binary")
     schema = "feed_code string, checked_at timestamp_ntz, http_status int, body string"
     _drop(spark, [("f", t(2024, 1, 5), 200, "5\n"), ("f", t(2024, 1, 6), 503, None)], schema, src, "1")
-    feed_pointers.sync_stream(_stream_folder(spark, src), attempts, root, ck)
+    feed_pointers.sync_stream(_stream_folder(spark, src), lambda: attempts, root, ck)
     _drop(spark, [("f", t(2024, 1, 4), 200, "5"), ("f", t(2024, 1, 7), 200, "6"), ("f", t(2024, 1, 8), 200, "7")], schema, src, "2")
-    feed_pointers.sync_stream(_stream_folder(spark, src), attempts, root, ck)
+    feed_pointers.sync_stream(_stream_folder(spark, src), lambda: attempts, root, ck)
     got = sorted(tuple(r) for r in feed_pointers.landed_with_first_check(spark, root).collect())
     assert got == [("f", 5, t(2024, 1, 4)), ("f", 7, t(2024, 1, 8))]
 

@@ -72,17 +72,21 @@ def test_initial_plus_incremental_equals_full_when_nothing_is_late(spark, scratc
     assert sorted(r.order_id for r in loads.read_loaded(spark, dest, src.schema).collect()) == list(range(10))
 
 
-def test_daily_replay_matches_running_the_loads_one_by_one(spark, scratch):
-    src = spark.createDataFrame(_rows(), SCHEMA)
-    report = {
-        r.run_at: r.rows_appended
-        for r in table_loads.replay_daily(spark, src, "updated_at", "2024-01-02 00:00:00", "2024-01-08 00:00:00").collect()
-    }
-    dest = fs.join(scratch, "seq")
-    for i, run_at in enumerate(sorted(report), start=1):
-        visible = src.where(F.col("synced_at") < F.lit(run_at).cast("timestamp_ntz"))
-        entry = loads.load_incremental(spark, visible, dest, "updated_at", load_id=i)
-        assert entry["rows"] == report[run_at], run_at
+def test_daily_replay_appends_what_each_day_had_to_offer(spark, scratch):
+    day = lambda n, hour=1: dt.datetime(2024, 1, n, hour)
+    rows = [
+        (1, day(2), day(2), "first run loads all it sees"),
+        (2, None, day(2), "also without a cursor"),
+        (3, day(3), day(3), "new on the second run"),
+        (4, day(2, 5), day(4), "late: behind the mark when it arrives"),
+        (5, day(5), day(5), "new again"),
+        (5, day(5), day(5), "new again"),
+    ]
+    dest = fs.join(scratch, "replay")
+    src = spark.createDataFrame(rows, SCHEMA)
+    report = table_loads.replay_daily(spark, src, "updated_at", dt.date(2024, 1, 2), dt.date(2024, 1, 7), dest)
+    assert [r.rows_appended for r in report.orderBy("run_at").collect()] == [0, 2, 1, 0, 2, 0]
+    assert sorted(r.order_id for r in loads.read_loaded(spark, dest, src.schema).collect()) == [1, 2, 3, 5, 5]
 
 
 def test_append_by_name_matches_columns_by_name(spark, scratch):
@@ -102,18 +106,3 @@ def test_incremental_rows_with_reordered_columns_go_in_by_name(spark, scratch):
     loads.load_incremental(spark, reordered, dest, "updated_at", load_id=2)
     got = loads.read_loaded(spark, dest, src.schema).where("load_id = 2").collect()
     assert [(r.order_id, r.note) for r in got] == [(7, "new")]
-
-
-def test_daily_replay_with_a_destination_reports_quiet_days_as_zero(spark, scratch):
-    src = spark.createDataFrame(_rows(), SCHEMA)
-    dest = fs.join(scratch, "replay")
-    report = {
-        r.run_at: r.rows_appended
-        for r in table_loads.replay_daily(spark, src, "updated_at", "2024-01-02 00:00:00", "2024-01-10 00:00:00", dest).collect()
-    }
-    plain = {
-        r.run_at: r.rows_appended
-        for r in table_loads.replay_daily(spark, src, "updated_at", "2024-01-02 00:00:00", "2024-01-10 00:00:00").collect()
-    }
-    assert report == plain and 0 in report.values()
-    assert loads.read_loaded(spark, dest, src.schema).count() == sum(report.values())
