@@ -149,19 +149,21 @@ def _profiles(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
 
 
 def _sets(docs: DataFrame, id_col: str, text_col: str, width: int, ids: DataFrame) -> DataFrame:
-    """``vertex, grams`` (the set as bytes), once for each set of the documents in ``ids``."""
+    """``vertex, grams`` (the set as bytes) of the documents in ``ids``; a task gives each set once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[int] = set()
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0), width))
+            sets = {_vertex(s): s.tobytes() for s in shingle_sets(batch.column(0), width)}
+            new = [v for v in sets if v not in given]
+            given.update(new)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_vertex, sets), pa.int64()), pa.array((s.tobytes() for s in sets), pa.binary())],
-                ["vertex", "grams"],
+                [pa.array(new, pa.int64()), pa.array([sets[v] for v in new], pa.binary())], ["vertex", "grams"]
             )
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     wanted = texts.join(ids, "id", "left_semi").select("text")
-    return wanted.mapInArrow(run, "vertex long, grams binary").dropDuplicates(["vertex"])
+    return wanted.mapInArrow(run, "vertex long, grams binary")
 
 
 def _joined_cells(cells: DataFrame, percent: int) -> DataFrame:
@@ -223,7 +225,8 @@ def similar_components(
         cells.select("center", F.col("center").alias("vertex"), "cells", F.explode(F.expr("sequence(0, cells - 1)")).alias("cell"))
     )
     dealt = dealt.withColumn("other", F.col("cell")).withColumn("known", F.lit(False))
-    walked = _joined_cells(dealt.join(sets, "vertex"), percent).checkpoint()
+    # The places go to the sets, so that a set is only shuffled into its cells.
+    walked = _joined_cells(sets.join(bounded_broadcast(dealt), "vertex"), percent).checkpoint()
     links = walked.select(F.col("vertex").alias("a"), F.col("root").alias("b"))
 
     # Sets apart from their group's least set meet the group's other cells as well.
@@ -236,7 +239,7 @@ def similar_components(
         met = visits.select("center", "cell", "other", "vertex", F.lit(False).alias("known")).unionByName(
             hosts.where("other <> cell").select("center", "cell", "other", "vertex", "known")
         )
-        more = _joined_cells(met.join(sets, "vertex"), percent).checkpoint()
+        more = _joined_cells(sets.join(bounded_broadcast(met), "vertex"), percent).checkpoint()
         links = links.unionByName(more.select(F.col("vertex").alias("a"), F.col("root").alias("b")))
 
     component = connected_components(links.where("a <> b")).withColumnRenamed("component", "root")
