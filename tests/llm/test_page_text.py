@@ -50,6 +50,33 @@ def test_page_layouts(weights, page, known):
     assert article_text(page, weights if known else {}) == TEXT
 
 
+@pytest.mark.parametrize("known", [True, False])
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><form id=aspnetForm action='/'>{MENU}<div id=content>{BODY}</div><footer>&copy; us</footer></form>",
+        f"<body><div class='site has-sidebar'>{MENU}<article>{BODY}</article><div class='sidebar'><p>More to read</p></div></div>",
+        f"<body><div class='no-sidebar'>{BODY}</div>",
+        f"<body><div class='sidebar'><main>{BODY}</main></div><div><a href='/'>All the other pages of this site that we have</a></div>",
+        f"<article>{BODY}</article><section class=comments>{'<article class=comment><p>I liked it very much.</p></article>' * 50}</section>",
+        f"<article>{BODY.replace('<ul>', '<div class=ad>Buy two</div><ul>')}</article>",
+    ],
+)
+def test_wrappers_do_not_hide_the_text(weights, page, known):
+    assert article_text(page, weights if known else {}) == TEXT
+
+
+@pytest.mark.parametrize("known", [True, False])
+def test_parts_named_like_furniture_stay(weights, known):
+    known = weights if known else {}
+    parts = "<section id='discussion'><h2>Discussion</h2><p>We talk about it.</p></section><h2 id='related-work'>Related work</h2><p>Others did too.</p>"
+    assert article_text(f"<article>{BODY}{parts}</article>", known) == f"{TEXT}\nDiscussion\nWe talk about it.\nRelated work\nOthers did too."
+    titled = f"<div class=post><header class='entry-header'><h1>The title above</h1></header>{BODY}</div>"
+    assert article_text(titled, known) == f"The title above\n{TEXT}"
+    between = f"<div>{BODY}<div class=notice><p>Mind this.</p></div>{BODY}</div>"
+    assert article_text(between, {}) == f"{TEXT}\nMind this.\n{TEXT}"
+
+
 def test_odd_pages(weights):
     assert article_text(None, weights) == article_text("", weights) == article_text("<p></p><!-- open", weights) == ""
     assert article_text("only  plain text", weights) == "only plain text"
