@@ -45,6 +45,8 @@ INLINE = frozenset(
 )
 # Elements whose content is never article text, unless the article itself lies in them.
 OUTSIDE = frozenset("head nav footer aside button select option dialog menu object svg math canvas audio video".split())
+# Elements that can stand in a head; any other one ends it, also without its closing tag.
+IN_HEAD = frozenset("head base basefont bgsound link meta noframes".split())
 # Whole names in a class, id or role that mark adverts, which are left out like the elements above.
 ADVERTS = frozenset("ad ads advert adverts advertisement ad-slot ad-container ad-banner sponsored".split())
 # Whole names of reader comments, notices and teasers, which can be longer than the article.
@@ -136,6 +138,8 @@ def parse(page: str) -> list[Piece]:
         nonlocal seen
         if value:
             length = len(value.strip())
+            if length and counts["head"]:
+                close("head")
             seen += length
             element = next((name for name, *_ in reversed(open_[-8:]) if name not in INLINE or name == "a"), "body")
             pieces.append((current, "word", element, value, counts["article"] > 0))
@@ -151,6 +155,8 @@ def parse(page: str) -> list[Piece]:
             if counts[name]:
                 of = close(name)
         else:
+            if counts["head"] and name not in IN_HEAD:
+                close("head")
             ended = SELF_CLOSING.get(name, () if name in INLINE or name in VOID else ("p",))
             near = next((other for other, *_ in reversed(open_[-8:]) if other in ended), None)
             if near:

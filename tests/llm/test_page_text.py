@@ -77,6 +77,13 @@ def test_parts_named_like_furniture_stay(weights, known):
     assert article_text(between, {}) == f"{TEXT}\nMind this.\n{TEXT}"
 
 
+@pytest.mark.parametrize("known", [True, False])
+@pytest.mark.parametrize("start", ["<body>", "<div>", "<header><p>Site</p></header>", ""])
+def test_head_without_closing_tag(weights, start, known):
+    page = f"<html><head><meta charset=utf-8><title>T</title><link href=x>\n{start}{BODY}"
+    assert article_text(page, weights if known else {}) == TEXT
+
+
 def test_odd_pages(weights):
     assert article_text(None, weights) == article_text("", weights) == article_text("<p></p><!-- open", weights) == ""
     assert article_text("only  plain text", weights) == "only plain text"
