@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import decontamination, language, mixing, ngram_join, token_files
+from landfall.operators.joins import bounded_broadcast
 from landfall.plans.common import table_path
 from landfall.session import work_dir
 
@@ -21,10 +22,26 @@ def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group that shares at least 80 % of five-word shingles."""
-    groups = ngram_join.similar_components(docs, width=5, percent=80)
-    spare = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("spare_id"))
-    return docs.join(spare, docs["doc_id"] == spare["spare_id"], "left_anti")
+    """Keep one row of each group that shares at least 80 % of five-word shingles: one with the least id.
+
+    Rows are told apart by id and text, so an id may repeat or be null. Texts without words are in no group.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = ngram_join.similar_components(docs.select(row.alias("row"), "text"), "row", width=5, percent=80)
+    groups = groups.where("n_shingles > 0").groupBy("row").agg(F.first("component_id").alias("component"), F.count("*").alias("n")).checkpoint()
+    others = groups.where("row <> component").select("row", "component")
+    members = bounded_broadcast(others.unionByName(others.select(F.col("component").alias("row"), "component").distinct()))
+    by_id = F.struct(F.isnull("doc_id"), "doc_id", "row")
+    kept = docs.select("doc_id", row.alias("row")).join(members, "row").groupBy("component").agg(F.min_by("row", by_id).alias("kept"))
+    spare = bounded_broadcast(members.join(kept, "component").where("row <> kept").select(F.col("row").alias("spare")))
+    single = docs.join(spare, row == spare["spare"], "left_anti")
+
+    repeated = bounded_broadcast(groups.where("n > 1").select(F.col("row").alias("repeated")))
+    if repeated.isEmpty():
+        return single
+    once = single.withColumn("repeated_row", row).join(repeated, F.col("repeated_row") == F.col("repeated"), "left_semi")
+    once = once.dropDuplicates(["repeated_row"]).drop("repeated_row")
+    return single.join(repeated, row == repeated["repeated"], "left_anti").unionByName(once)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

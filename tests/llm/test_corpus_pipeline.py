@@ -22,6 +22,16 @@ def test_stages_filter_and_keep_columns(spark):
     assert kept[1] > kept[2] > kept[3] > 0.4 * kept[0]
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    copied, other, third = (" ".join(f"{kind}{i}" for i in range(60)) for kind in "abc")
+    rows = [(4, copied), (4, copied), (2, copied + " end"), (2, other), (7, third), (7, third), (None, third), (None, "a text without id"), (9, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(2, copied + " end"), (2, other), (7, third), (None, "a text without id"), (9, "")]
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_run_returns_token_places(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = sorted(corpus_pipeline.run(spark, source).collect(), key=lambda r: r["start"])
