@@ -42,13 +42,15 @@ def contained_items(
 
     Words are runs of letters and digits in lower case. Items with fewer than
     five words, or a null text, have no shingles and are never found; neither is
-    anything in such documents. Repeated items are found each; rows of ``docs``
-    that repeat an id count as one document, and ids that are null as one more.
+    anything in such documents. Items are told apart by id and text, so an id may
+    repeat or be null; equal rows count once. Rows of ``docs`` that repeat an id
+    count as one document, and ids that are null as one more.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    item = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
+    item = items.select(F.xxhash64(item_col, item_text_col).alias("item"), F.col(item_col).alias("own_id"), F.col(item_text_col).alias("text"))
     known = _shingles(item.select("item", "text"), F.col("text")).select("item", "shingle").distinct().checkpoint()
     sizes = known.groupBy("item").agg(F.count("*").alias("item_shingles"))
+    own_ids = item.groupBy("item").agg(F.first("own_id").alias("own_id"))
     # Size partitions are a factor of two apart; each sketches its items for its largest size.
     largest = F.pow(F.lit(2), F.floor(F.log2("item_shingles")) + 1) - 1
     sketched = sizes.withColumn("hashes", (F.floor(largest * (1 - least) + 1e-9) + 1).cast("int"))
@@ -66,9 +68,9 @@ def contained_items(
 
     near = texts.join(candidates, texts["id"].eqNullSafe(candidates["id"]), "left_semi")
     held = _shingles(near, F.col("text")).select("id", "shingle").join(bounded_broadcast(known), "shingle")
-    found = held.distinct().groupBy("id", "item").agg(F.count("*").alias("found_shingles")).join(sizes, "item")
+    found = held.distinct().groupBy("id", "item").agg(F.count("*").alias("found_shingles")).join(sizes, "item").join(own_ids, "item")
     return found.where(F.col("found_shingles") >= least * F.col("item_shingles")).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), "item_shingles", "found_shingles",
+        F.col("id").alias(id_col), F.col("own_id").alias(item_col), "item_shingles", "found_shingles",
         (F.col("found_shingles") / F.col("item_shingles")).alias("containment"),
     )
 

@@ -46,3 +46,12 @@ def test_changed_partial_and_odd_texts(spark):
     kept = drop_contaminated(docs, bench)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {3, 4, 5, 6}
     assert contained_items(docs, bench.limit(0)).count() == 0 == contained_items(docs.limit(0), bench).count()
+
+
+def test_items_with_repeated_or_no_id(spark):
+    texts = [" ".join(f"{kind}{i}" for i in range(20)) for kind in "abc"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (None, texts[2])], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["item_shingles"]) for r in contained_items(docs, bench).collect()}
+    assert found == {(0, 1, 16), (1, 1, 16), (2, None, 16)}
+    assert drop_contaminated(docs, bench).count() == 0
