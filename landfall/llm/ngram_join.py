@@ -162,7 +162,7 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, width: int, ids: DataFram
             )
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    wanted = texts.join(ids, "id", "left_semi").select("text")
+    wanted = texts.join(ids, texts["id"].eqNullSafe(ids["id"]), "left_semi").select("text")
     return wanted.mapInArrow(run, "vertex long, grams binary")
 
 

@@ -53,6 +53,14 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, cell):
     assert sorted(map(tuple, similar_components(docs).collect())) == expected(rows)
 
 
+def test_texts_without_id_link(spark):
+    words = [f"w{i}" for i in range(80)]
+    rows = [(5, " ".join(words[:76])), (None, " ".join(words[:79])), (3, " ".join(words[3:])), (None, "another text of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in similar_components(docs, percent=94).collect()}
+    assert found == {(5, 74, 3), (None, 77, 3), (3, 75, 3), (None, 3, None)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_components(docs).collect() == []
