@@ -1,7 +1,7 @@
 """Find benchmark items inside documents by MinHash containment search.
 
 An item counts as contained when a document holds at least ``least`` of its
-five-word shingles. Items are partitioned by their number of shingles. The
+five-word shingles; a shorter item is one shingle of its own length. Items are partitioned by their number of shingles. The
 partition fixes how many minimum hashes sketch an item: one more than the
 shingles an item of that size may lack. A document that contains the item thus
 holds at least one of them, however long it is, and none is missed. Candidates
@@ -13,7 +13,9 @@ the few candidates, against the items' shingles; their own rows never shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.words import windows
@@ -25,13 +27,25 @@ SHINGLE_WORDS = 5
 LEAST_CONTAINED = 0.8
 
 
-def _shingles(rows: DataFrame, text: Column) -> DataFrame:
-    """``rows`` with a column ``shingle``: a hash of each five-word window, without case and punctuation."""
-    plain = F.btrim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    cut = rows.withColumn("words", F.split(plain, " "))
-    names = [f"w{k}" for k in range(SHINGLE_WORDS)]
-    kept = [c for c in cut.columns if c != "words"]
-    return cut.select(*kept, F.inline(windows(F.col("words"), SHINGLE_WORDS))).select(*kept, F.xxhash64(*names).alias("shingle"))
+# Letters of scripts that put no spaces between words: each counts as a word.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+
+
+def _worded(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``text`` cut into ``words``, without case and punctuation."""
+    spaced = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), f"([{UNSPACED}])", " $1 ")
+    plain = F.btrim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " "))
+    return rows.withColumn("words", F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))).drop("text")
+
+
+def _shingles(rows: DataFrame, widths: list[int]) -> DataFrame:
+    """``rows`` with a column ``shingle`` in place of ``words``: a hash of each window of as many words as one of ``widths``."""
+    kept = [c for c in rows.columns if c != "words"]
+    cut = [
+        rows.select(*kept, F.inline(windows(F.col("words"), n))).select(*kept, F.xxhash64(*(f"w{k}" for k in range(n))).alias("shingle"))
+        for n in widths
+    ]
+    return reduce(DataFrame.unionByName, cut)
 
 
 def contained_items(
@@ -40,15 +54,18 @@ def contained_items(
 ) -> DataFrame:
     """``id_col, item_col, item_shingles, found_shingles, containment`` for each item found in a document.
 
-    Words are runs of letters and digits in lower case. Items with fewer than
-    five words, or a null text, have no shingles and are never found; neither is
-    anything in such documents. Items are told apart by id and text, so an id may
+    Words are runs of letters and digits in lower case, and single letters in
+    scripts without spaces. An item with fewer than five words is found where a
+    document holds all of it in order. Items without words are never found. Items are told apart by id and text, so an id may
     repeat or be null; equal rows count once. Rows of ``docs`` that repeat an id
     count as one document, and ids that are null as one more.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     item = items.select(F.xxhash64(item_col, item_text_col).alias("item"), F.col(item_col).alias("own_id"), F.col(item_text_col).alias("text"))
-    known = _shingles(item.select("item", "text"), F.col("text")).select("item", "shingle").distinct().checkpoint()
+    worded = _worded(item.select("item", "text")).withColumn("width", F.least(F.size("words"), F.lit(SHINGLE_WORDS))).checkpoint()
+    widths = sorted({SHINGLE_WORDS, *(r["width"] for r in worded.select("width").distinct().collect())} - {0})
+    known = reduce(DataFrame.unionByName, (_shingles(worded.where(F.col("width") == n).select("item", "words"), [n]) for n in widths))
+    known = known.distinct().checkpoint()
     sizes = known.groupBy("item").agg(F.count("*").alias("item_shingles"))
     own_ids = item.groupBy("item").agg(F.first("own_id").alias("own_id"))
     # Size partitions are a factor of two apart; each sketches its items for its largest size.
@@ -62,12 +79,12 @@ def contained_items(
     probes = bounded_broadcast(sketches.select("least_hash").distinct())
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    cut = _shingles(texts, F.col("text")).select("id", "shingle")
+    cut = _shingles(_worded(texts), widths)
     candidates = cut.withColumn("least_hash", F.xxhash64("shingle", F.lit(1))).join(probes, "least_hash", "left_semi")
     candidates = bounded_broadcast(candidates.select("id").distinct())
 
     near = texts.join(candidates, texts["id"].eqNullSafe(candidates["id"]), "left_semi")
-    held = _shingles(near, F.col("text")).select("id", "shingle").join(bounded_broadcast(known), "shingle")
+    held = _shingles(_worded(near), widths).join(bounded_broadcast(known), "shingle")
     found = held.distinct().groupBy("id", "item").agg(F.count("*").alias("found_shingles")).join(sizes, "item").join(own_ids, "item")
     return found.where(F.col("found_shingles") >= least * F.col("item_shingles")).select(
         F.col("id").alias(id_col), F.col("own_id").alias(item_col), "item_shingles", "found_shingles",

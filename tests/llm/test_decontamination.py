@@ -55,3 +55,11 @@ def test_items_with_repeated_or_no_id(spark):
     found = {(r["doc_id"], r["item_id"], r["item_shingles"]) for r in contained_items(docs, bench).collect()}
     assert found == {(0, 1, 16), (1, 1, 16), (2, None, 16)}
     assert drop_contaminated(docs, bench).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    docs = [(1, "So, who wrote FAUST? They asked."), (2, "Faust, who wrote?"), (3, "他们问:中国的首都是哪里?没有人知道。"), (4, "中国的首都"), (5, None)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "中国的首都是哪里?"), (3, "首都"), (4, "?")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["item_shingles"]) for r in contained_items(docs, bench).collect()}
+    assert found == {(1, 1, 1), (3, 2, 4), (3, 3, 1), (4, 3, 1)}
