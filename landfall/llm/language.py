@@ -186,28 +186,30 @@ def learn(labelled: DataFrame, pieces: dict[bytes, int], text_col: str = "text",
           texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn piece probabilities from rows with a text and a language.
 
-    About ``texts_per_language`` texts are taken of each language, by a hash of
-    the text, and used whole; a language with fewer gives all it has. Rows whose
+    About ``texts_per_language`` different texts are taken of each language, by a
+    hash of the text, and used whole; a language with fewer gives all it has. Rows whose
     text or language is null are left out. Without usable rows the model knows
     no language and answers ``und``.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     usable = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    languages = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    usable = usable.withColumn("hash", F.xxhash64("text"))
+    languages = {r["lang"]: r["n"] for r in usable.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
     names = sorted(languages)
     empty = np.full((max(pieces.values()) + 1, len(names)), 1.0 / len(pieces))
     model = LanguageModel(names, pieces, empty)
     if not names:
         return model
     share = F.create_map([x for k, n in languages.items() for x in (F.lit(k), F.lit(texts_per_language / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod("hash", F.lit(1 << 30)) / float(1 << 30)
 
     @F.pandas_udf("array<struct<word:string,n:long>>")
     def counted(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [{"word": w, "n": n} for w, n in words_of(t).items()])
 
-    sample = usable.where(draw < share[F.col("lang")]).select("lang", F.inline(counted("text")))
+    drawn = usable.where(draw < share[F.col("lang")]).dropDuplicates(["lang", "hash"])
+    sample = drawn.select("lang", F.inline(counted("text")))
     words = sample.groupBy("lang", "word").agg(F.sum("n").alias("n")).persist()
     for _ in range(ROUNDS):
         shared = spark.sparkContext.broadcast(model)

@@ -5,7 +5,7 @@ import os
 
 import numpy as np
 
-from landfall.llm.language import LanguageModel, document_languages, keep_known_languages, words_of
+from landfall.llm.language import LanguageModel, document_languages, keep_known_languages, learn, words_of
 
 
 def every_cut(data, chance):
@@ -31,6 +31,16 @@ def test_words():
     assert sum(words_of("q" * 100).values()) == 3
 
 
+def test_copies_count_once_in_learning(spark):
+    texts = {"x": ["aab aa", "aba aaa", "aa ba"], "y": ["bba bb", "bab bbb", "bb ab"]}
+    rows = [(t, lang) for lang, own in texts.items() for k, t in enumerate(own) for _ in range(3000 if k == 0 else 1)]
+    pieces = {b" ": 0, b"a": 1, b"b": 2}
+    model = learn(spark.createDataFrame(rows, "text string, lang string"), pieces, texts_per_language=3)
+    once = learn(spark.createDataFrame([(t, lang) for lang, own in texts.items() for t in own], "text string, lang string"), pieces)
+    assert np.allclose(model.probability, once.probability)
+    assert [lang for lang, _ in model.predict(["aaaa", "bbbb"])] == ["x", "y"]
+
+
 def test_held_out_accuracy_and_odd_texts(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{source}/documents.parquet")
