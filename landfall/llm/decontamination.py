@@ -27,8 +27,9 @@ SHINGLE_WORDS = 5
 LEAST_CONTAINED = 0.8
 
 
-# Letters of scripts that put no spaces between words: each counts as a word.
-UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+# Letters of scripts that put no spaces between words: each counts as a word. Thai, Lao, Tibetan, Burmese, Khmer, kana and
+# Han, as ranges, since looking up the script of each letter is slow.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
 
 
 def _worded(rows: DataFrame) -> DataFrame:
