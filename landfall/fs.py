@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from functools import lru_cache
 
 from pyarrow import fs as pafs
@@ -148,6 +149,19 @@ def list_children(uri: str) -> list[tuple[str, bool]]:
     return [(i.base_name, i.type == pafs.FileType.Directory) for i in infos]
 
 
+def list_entries(uri: str, at_once: int = 10_000) -> Iterator[list[tuple[str, bool, int | None, float | None]]]:
+    """What lies directly under ``uri``, some entries at a time: name, whether it is a folder, size, mtime (epoch seconds)."""
+    fs, path = resolve(uri)
+    if fs.get_file_info(path).type != pafs.FileType.Directory:
+        return
+    infos = fs.get_file_info(pafs.FileSelector(path, recursive=False))
+    for at in range(0, len(infos), at_once):
+        yield [
+            (i.base_name, i.type == pafs.FileType.Directory, i.size, i.mtime.timestamp() if i.mtime is not None else None)
+            for i in infos[at : at + at_once]
+        ]
+
+
 def list_files(uri: str) -> list[tuple[str, int, float | None]]:
     """Every file below ``uri``: path relative to it, size, mtime (epoch seconds)."""
     fs, path = resolve(uri)

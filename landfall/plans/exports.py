@@ -9,7 +9,9 @@ driver threads at once so that small tables do not wait on each other.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from landfall.sinks import csv
 from landfall.sources.database import (
     SourceDatabase,
     list_tables,
+    range_report,
     read_catalog,
     read_query,
     read_table,
@@ -30,6 +33,8 @@ from landfall.sources.database import (
     user_tables,
 )
 
+log = logging.getLogger(__name__)
+
 CONFIG_SCHEMA = "config_name string, db_type string, host string, table_names array<string>"
 
 
@@ -155,6 +160,45 @@ def export_discovered(spark: SparkSession, db: SourceDatabase, dest: str, run_da
     )
 
 
+Registry = dict[tuple[str, str], SourceDatabase]
+
+
+def export_from_sources(configs: DataFrame, sources: Registry, dest: str, run_date: str) -> DataFrame:
+    """Run every config against the database that its type and host name; ``sources`` holds them by that pair.
+
+    A database's tables go to a folder of its own under ``<dest>/config_driven/``,
+    so same-named tables of two databases don't replace each other. Returns
+    ``config_name, table_name, status, row_count`` for each config and distinct
+    name. The status is ``exported``, ``unknown_source``, ``unknown_table``, or
+    ``failed`` when the table can't be read or written; the other exports go on.
+    """
+    spark = configs.sparkSession
+    where = configs.select("config_name", "db_type", "host").distinct()
+    # One row per config and configured name.
+    wanted = configured_names(configs).join(where, "config_name").collect()
+
+    def export(task: tuple[tuple[str, str], str]) -> tuple[str, int | None]:
+        source, table = task
+        db = sources.get(source)
+        if db is None:
+            return "unknown_source", None
+        try:
+            stored = resolve_table(db, table)
+            if stored is None:
+                return "unknown_table", None
+            folder = fs.join(dest, "config_driven", "__".join(quote(part, safe="") for part in source))
+            return "exported", csv.write_dated_csv(read_table(spark, db, stored), folder, table, run_date)[1]
+        except Exception as error:
+            log.warning("export of %s from %s failed: %s", table, source, error)
+            return "failed", None
+
+    tasks = sorted({((r["db_type"], r["host"]), r["table_name"]) for r in wanted})
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        done = dict(zip(tasks, pool.map(export, tasks)))
+    report = [(r["config_name"], r["table_name"], *done[(r["db_type"], r["host"]), r["table_name"]]) for r in wanted]
+    return spark.createDataFrame(report, "config_name string, table_name string, status string, row_count bigint")
+
+
 # --- registered jobs over a source folder -------------------------------------------------
 
 
@@ -237,6 +281,21 @@ def jdbc_table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 JDBC_TABLE_SCAN_SQL = "SELECT * FROM coffee_orders"
 
+
+def jdbc_range_split_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bounds and rows of the 16 ranges in which ``coffee_orders`` is read by ``order_id``, counted twice."""
+    return range_report(read_table(spark, source_database(source_dir), "coffee_orders"), "order_id", 16)
+
+
+JDBC_RANGE_SPLIT_REPORT_SQL = """
+WITH bounds AS (SELECT min(order_id) AS l, (max(order_id) - min(order_id) + 16) // 16 AS w FROM coffee_orders),
+ranges AS (SELECT CAST(i AS INTEGER) AS range_no, l + (i - 1) * w AS lower_bound, l + i * w AS upper_bound
+           FROM bounds, range(1, 17) AS r(i) WHERE l IS NOT NULL)
+SELECT range_no, lower_bound, upper_bound, count(order_id) AS rows_read, count(order_id) AS rows_stored
+FROM ranges LEFT JOIN coffee_orders ON order_id >= lower_bound AND order_id < upper_bound
+GROUP BY ALL
+"""
+
 CONTACT_COLUMNS = ["customer_id", "first_name", "last_name", "phone", "email", "support_rep_id"]
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from landfall import fs
 from landfall.plans.common import table_path
-from landfall.session import work_dir
-from landfall.sinks.objects import copy_into, load_folder, stage_files, staging_folder, swap_in
+from landfall.session import ensure_checkpoint_dir, work_dir
+from landfall.sinks import snapshots
+from landfall.sinks.objects import copy_files, copy_into, load_folder, stage_files, staging_folder, swap_in
 from landfall.sources import objects
 
 PREFIX = "organization/sales/"
@@ -163,6 +164,46 @@ DATED_FULL_LOAD_SQL = " UNION ALL ".join(
 )
 
 
+def publish_bucket(events: DataFrame, root: str, at: str, label: str, prefix: str = PREFIX) -> bool:
+    """Publish the objects that exist at ``at`` as snapshot ``label``, copying only what the one before lacks."""
+    state = objects.bucket_state(events, at, prefix)
+    version = F.concat_ws(":", "etag", "size")
+    state = state.withColumn("rel_path", F.substring("object_key", len(prefix) + 1, 1 << 30)).withColumn("version", version)
+
+    def copy(new: DataFrame, folder: str) -> DataFrame:
+        return copy_into(objects.bucket_bodies(events, new.drop("rel_path", "version"), prefix), folder)
+
+    return snapshots.publish(state, copy, root, label)
+
+
+def publish_prefix(spark: SparkSession, prefix: str, root: str, label: str) -> bool:
+    """Publish every file under a real ``prefix`` as snapshot ``label``; a file with the same size and time is not copied again."""
+    ensure_checkpoint_dir(spark)
+    files = objects.list_objects(spark, prefix).withColumn("version", F.concat_ws(":", "length", "modified"))
+    return snapshots.publish(files, lambda new, folder: copy_files(new, folder).checkpoint(), root, label)
+
+
+def snapshot_version_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A snapshot for the first of each month from 2024-02 to 2025-01: every file, and whether it was copied for it."""
+    root = work_dir(spark, "snapshot_version_publish")
+    events = bucket_events(spark, source_dir)
+    for day in SNAPSHOT_DAYS:
+        publish_bucket(events, root, f"{day} 00:00:00", day)
+    return snapshots.read_snapshots(spark, root).withColumn("label", F.to_date("label")).withColumnRenamed("label", "snapshot_date")
+
+
+SNAPSHOT_DAYS = [*_month_starts(2024)[1:], "2025-01-01"]
+
+SNAPSHOT_VERSION_PUBLISH_SQL = "WITH files AS (" + " UNION ALL ".join(
+    f"SELECT DISTINCT DATE '{d}' AS snapshot_date, rel_path, octet_length(body) AS length, md5(body) AS md5 FROM ({_bodies_sql(d + ' 00:00:00')})"
+    for d in SNAPSHOT_DAYS
+) + """)
+SELECT f.snapshot_date, f.rel_path, CAST(f.length AS BIGINT) AS length, f.md5, b.md5 IS NULL AS copied
+FROM files f LEFT JOIN files b
+  ON b.snapshot_date = f.snapshot_date - INTERVAL 1 MONTH AND b.rel_path = f.rel_path AND b.md5 = f.md5
+"""
+
+
 def object_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Objects added, changed or removed between 2024-06-01 and 2024-12-01."""
     return objects.bucket_changes(bucket_events(spark, source_dir), T1, T2, PREFIX)

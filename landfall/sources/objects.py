@@ -8,7 +8,7 @@ Two kinds of source:
   over the metadata columns; bodies are fetched afterwards only for the
   objects that exist, through a broadcast of their keys when bounded.
 * a real prefix on any file system ``pyarrow.fs`` reaches (local, HDFS, S3,
-  GCS). Its listing is spread over tasks by sub-folder; unlike Spark's
+  GCS). Executors list it level by level; unlike Spark's
   ``binaryFile`` source it keeps empty files and names starting with ``_``
   or ``.``.
 """
@@ -16,15 +16,17 @@ Two kinds of source:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from landfall import fs
 from landfall.operators.joins import bounded_broadcast
-from landfall.session import ship_package
+from landfall.session import ensure_checkpoint_dir, ship_package
 
 _STATE_FIELDS = ["event_time", "op", "size", "etag"]
 
@@ -143,66 +145,41 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
-def _listing_units(prefix: str, want: int, max_depth: int = 3) -> list[tuple[str, str | None]]:
-    """Split a prefix into listing units: ``(folder, None)`` to list whole, ``("", file)`` for one file.
+FOUND_SCHEMA = StructType([*MANIFEST_SCHEMA.fields, StructField("is_folder", BooleanType())])
 
-    Folders are expanded breadth first, a few levels at most, until there are
-    enough folders to keep every task busy; only names down to that level
-    pass through the driver, the rest is listed by the executors.
-    """
-    files: list[tuple[str, str | None]] = []
-    folders = [""]
-    for _ in range(max_depth):
-        if len(folders) >= want:
-            break
-        deeper = []
-        for folder in folders:
-            for name, is_folder in fs.list_children(fs.join(prefix, folder) if folder else prefix):
-                rel = f"{folder}/{name}" if folder else name
-                if is_folder:
-                    deeper.append(rel)
-                else:
-                    files.append(("", rel))
-        folders = deeper
-        if not folders:
-            break
-    return files + [(folder, None) for folder in folders]
 
+def _children(prefix: str, folders: DataFrame) -> DataFrame:
+    """What lies directly in each of ``folders`` (``rel_path`` under ``prefix``): files and sub-folders."""
 
-def list_objects(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every file under ``prefix``: ``path, rel_path, length, modified`` (UTC)."""
-    parallelism = spark.sparkContext.defaultParallelism
-    units = _listing_units(prefix, want=4 * parallelism)
-    if not units:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for folder in batch["rel_path"]:
+                for part in fs.list_entries(fs.join(prefix, folder) if folder else prefix):
+                    rows = []
+                    for name, is_folder, size, mtime in part:
+                        rel = f"{folder}/{name}" if folder else name
+                        when = _dt.datetime.fromtimestamp(mtime, _dt.timezone.utc).replace(tzinfo=None) if mtime else None
+                        rows.append((fs.join(prefix, rel), rel, None if is_folder else size, when, is_folder))
+                    yield pd.DataFrame(rows, columns=[f.name for f in FOUND_SCHEMA]).astype({"length": "Int64"})
 
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for folder, name in zip(pdf["folder"], pdf["name"]):
-                if name is not None:
-                    found = [(name, info[1], info[2]) for info in _stat(fs.join(prefix, name))]
-                else:
-                    base = fs.join(prefix, folder) if folder else prefix
-                    found = [(f"{folder}/{rel}" if folder else rel, size, mtime) for rel, size, mtime in fs.list_files(base)]
-                for rel, size, mtime in found:
-                    when = _dt.datetime.fromtimestamp(mtime, _dt.timezone.utc).replace(tzinfo=None) if mtime else None
-                    rows.append((fs.join(prefix, rel), rel, size, when))
-            out = pd.DataFrame(rows, columns=["path", "rel_path", "length", "modified"])
-            if len(out):
-                yield out
+    return folders.select("rel_path").mapInPandas(run, FOUND_SCHEMA)
 
-    ship_package(spark)
-    listing = spark.createDataFrame(units, "folder string, name string")
-    listing = listing.repartition(max(1, min(len(units), parallelism)))
-    return listing.mapInPandas(run, MANIFEST_SCHEMA)
 
+def list_objects(spark: SparkSession, prefix: str) -> DataFrame:
+    """Every file under ``prefix``: ``path, rel_path, length, modified`` (UTC); no rows if it doesn't exist.
 
-def _stat(path: str):
-    f, p = fs.resolve(path)
-    info = f.get_file_info(p)
-    mtime = info.mtime.timestamp() if info.mtime is not None else None
-    return [(p, info.size, mtime)]
+    Folders are listed level by level on the executors. The folders found on one
+    level are dealt out to list the next, so no name passes through the driver,
+    however many files or folders there are.
+    """
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    found = _children(prefix, spark.createDataFrame([("",)], "rel_path string")).checkpoint()
+    levels = [found]
+    while not (folders := found.where("is_folder")).isEmpty():
+        found = _children(prefix, folders.repartition(spark.sparkContext.defaultParallelism)).checkpoint()
+        levels.append(found)
+    return reduce(DataFrame.unionByName, levels).where("NOT is_folder").drop("is_folder")
 
 
 def read_objects(manifest: DataFrame) -> DataFrame:
@@ -218,21 +195,20 @@ def read_objects(manifest: DataFrame) -> DataFrame:
     return manifest.repartition(manifest.sparkSession.sparkContext.defaultParallelism).mapInPandas(run, schema)
 
 
-def file_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """``rel_path, length, md5`` of every file under ``folder``, hashed by the executors in chunks."""
-    schema = StructType(
-        [StructField("rel_path", StringType()), StructField("length", LongType()), StructField("md5", StringType())]
-    )
+def digests(files: DataFrame) -> DataFrame:
+    """Adds ``length`` and ``md5`` of the file at ``path``, hashed by the executors in chunks."""
+    schema = StructType([*files.schema.fields, StructField("length", LongType()), StructField("md5", StringType())])
 
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for p, rel in zip(pdf["path"], pdf["rel_path"]):
-                rows.append((rel, *fs.digest(p)))
-            out = pd.DataFrame(rows, columns=["rel_path", "length", "md5"])
-            if len(out):
-                yield out
-
-    listing = list_objects(spark, folder).select("path", "rel_path")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = pd.DataFrame(map(fs.digest, batch["path"]), columns=["length", "md5"], index=batch.index)
+            yield pd.concat([batch, found], axis=1)
+
+    ship_package(files.sparkSession)
     # Spread the listed files (metadata only) so reading and hashing run in parallel.
-    return listing.repartition(spark.sparkContext.defaultParallelism).mapInPandas(run, schema)
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism).mapInPandas(run, schema)
+
+
+def file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """``rel_path, length, md5`` of every file under ``folder``."""
+    return digests(list_objects(spark, folder).select("path", "rel_path")).drop("path")
