@@ -12,7 +12,7 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 from pyarrow import fs as pafs
@@ -95,13 +95,22 @@ def digest(uri: str, chunk: int = 1 << 22) -> tuple[int, str]:
 
 def write_bytes(uri: str, data: bytes) -> tuple[int, str]:
     """Write ``data`` to ``uri`` (replacing it); returns its length and MD5."""
+    return write_chunks(uri, [data])
+
+
+def write_chunks(uri: str, chunks: Iterable[bytes]) -> tuple[int, str]:
+    """Write ``chunks`` one after another to ``uri`` (replacing it); returns the length and MD5 of the whole."""
     fs, path = resolve(uri)
     parent = path.rsplit("/", 1)[0]
     if parent:
         fs.create_dir(parent, recursive=True)
+    digest, length = hashlib.md5(), 0
     with fs.open_output_stream(path) as f:
-        f.write(data)
-    return len(data), hashlib.md5(data).hexdigest()
+        for chunk in chunks:
+            f.write(chunk)
+            digest.update(chunk)
+            length += len(chunk)
+    return length, digest.hexdigest()
 
 
 def write_text_atomic(uri: str, text: str) -> None:

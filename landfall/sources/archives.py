@@ -1,10 +1,12 @@
-"""ZIP archives held in a binary column: list, extract, and read members.
+"""ZIP archives in a binary column, or in files that a column names: list, extract, and read members.
 
 Each operator runs per partition in Python (``mapInPandas``) because it
 needs ``zipfile``; batches are bounded in bytes by
 ``spark.sql.execution.arrow.maxBytesPerBatch``, so large archives do not pile
-up in a worker. Members are read in chunks and hashed on the fly, and only
-the small per-member results go back to the JVM.
+up in a worker. A text column of paths is read in place, so an archive may be
+larger than a worker's memory. Members are read in chunks: hashed, written or
+parsed as they come. A member is first read through once, so a damaged one
+gives nothing rather than its first part.
 
 A member path is unsafe when it is absolute (``/x``, ``\\x`` or ``C:x``) or
 has a ``..`` segment; unsafe members are reported and never written.
@@ -18,12 +20,14 @@ import io
 import re
 import zipfile
 import zlib
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from landfall import fs
 from landfall.session import ship_package
 
 CHUNK = 1 << 20
@@ -42,29 +46,56 @@ def is_unsafe(name: str) -> bool:
     return ".." in re.split(r"[/\\]", name)
 
 
-def open_zip(content) -> zipfile.ZipFile | None:
-    """The archive in ``content``, or None when it is empty or not a ZIP."""
+def open_zip(content: bytes | str | None) -> zipfile.ZipFile | None:
+    """The archive in ``content``, its bytes or its path; None when there is none or it is not a ZIP."""
     if content is None or len(content) == 0:
         return None
     try:
+        if isinstance(content, str):
+            store, path = fs.resolve(content)
+            return zipfile.ZipFile(store.open_input_file(path))
         return zipfile.ZipFile(io.BytesIO(bytes(content)))
     except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, EOFError):
         return None
 
 
+def _chunks(z: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[bytes]:
+    with z.open(info) as f:
+        while chunk := f.read(CHUNK):
+            yield chunk
+
+
 def _member_digest(z: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[int, str]:
     h = hashlib.md5()
     n = 0
-    with z.open(info) as f:
-        while True:
-            chunk = f.read(CHUNK)
-            if not chunk:
-                break
-            h.update(chunk)
-            n += len(chunk)
+    for chunk in _chunks(z, info):
+        h.update(chunk)
+        n += len(chunk)
     return n, h.hexdigest()
 
 
+def _is_whole(z: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
+    """Whether a member can be read to its end and has the right checksum."""
+    try:
+        _member_digest(z, info)
+    except UNREADABLE:
+        return False
+    return True
+
+
+def member_lines(z: zipfile.ZipFile, name: str, safe_only: bool = False) -> Iterator[tuple[list[str], Iterator[list[str]]]]:
+    """Header and CSV records of each whole member whose last path segment is ``name``, parsed as they are read."""
+    for info in z.infolist():
+        if info.is_dir() or re.split(r"[/\\]", info.filename)[-1] != name or (safe_only and is_unsafe(info.filename)):
+            continue
+        if not _is_whole(z, info):
+            continue
+        _csv.field_size_limit(info.file_size + 1)  # a field may be as long as its file
+        with z.open(info) as f:
+            records = _csv.reader(io.TextIOWrapper(f, "utf-8-sig", errors="replace", newline=""))
+            yield [h.strip() for h in next(records, [])], filter(None, records)
+
+
 def opens_as_zip(content: Column) -> Column:
     """Boolean column: the binary value opens as a ZIP archive."""
 
@@ -134,8 +165,6 @@ def extract_archives(df: DataFrame, folder: str, keep: list[str], content: str =
     per written file: ``keep..., rel_path, size, md5`` of the bytes written.
     Unsafe members and unreadable archives write nothing.
     """
-    from landfall import fs
-
     fields = [df.schema[k] for k in keep] + [
         StructField("rel_path", StringType()),
         StructField("size", LongType()),
@@ -153,11 +182,9 @@ def extract_archives(df: DataFrame, folder: str, keep: list[str], content: str =
                     for info in z.infolist():
                         if info.is_dir() or is_unsafe(info.filename):
                             continue
-                        try:
-                            data = z.read(info)
-                        except UNREADABLE:
+                        if not _is_whole(z, info):
                             continue
-                        size, md5 = fs.write_bytes(fs.join(row[folder], info.filename), data)
+                        size, md5 = fs.write_chunks(fs.join(row[folder], info.filename), _chunks(z, info))
                         for k in keep:
                             out[k].append(row[k])
                         out["rel_path"].append(info.filename)
@@ -191,28 +218,14 @@ def read_member_csv(
                 if z is None:
                     continue
                 with z:
-                    for info in z.infolist():
-                        if info.is_dir() or re.split(r"[/\\]", info.filename)[-1] != member:
-                            continue
-                        try:
-                            text = z.read(info).decode("utf-8-sig", errors="replace")
-                        except UNREADABLE:
-                            continue
-                        reader = _csv.reader(io.StringIO(text, newline=""))
-                        _csv.field_size_limit(len(text) + 1)  # a field may be as long as its file
-                        header = next(reader, None)
-                        if header is None:
-                            continue
-                        pos = {h.strip(): i for i, h in enumerate(header)}
-                        for rec in reader:
-                            if not rec:
-                                continue
+                    for header, records in member_lines(z, member):
+                        place = {h: i for i, h in enumerate(header)}
+                        for record in records:
                             for k in keep:
                                 out[k].append(row[k])
                             for c in columns:
-                                i = pos.get(c)
-                                v = rec[i] if i is not None and i < len(rec) else None
-                                out[c].append(v if v != "" else None)
+                                i = place.get(c)
+                                out[c].append((record[i] if i is not None and i < len(record) else None) or None)
                             if len(out[columns[0]]) >= BATCH_ROWS:
                                 yield pd.DataFrame(out)
                                 out = {k: [] for k in keep + columns}
@@ -237,19 +250,10 @@ def member_items(df: DataFrame, item_keys: dict[str, str], keep: list[str], cont
 
     def items(z: zipfile.ZipFile, member: str, key: str) -> dict | None:
         found = None
-        for info in z.infolist():
-            if info.is_dir() or is_unsafe(info.filename) or re.split(r"[/\\]", info.filename)[-1] != f"{member}.txt":
-                continue
-            try:
-                text = z.read(info).decode("utf-8-sig", errors="replace")
-            except UNREADABLE:
-                continue
+        for header, records in member_lines(z, f"{member}.txt", safe_only=True):
             found = {None: None} if found is None else found
-            _csv.field_size_limit(len(text) + 1)
-            reader = _csv.reader(io.StringIO(text, newline=""))
-            header = [h.strip() for h in next(reader, [])]
-            for line in filter(None, reader):
-                values = sorted((h, v) for h, v in zip(header, line) if v != "")
+            for record in records:
+                values = sorted((h, v) for h, v in zip(header, record) if v != "")
                 found[dict(values).get(key, "")] = hashlib.md5(repr(values).encode("utf-8", "replace")).hexdigest()
         return found
 
