@@ -56,3 +56,20 @@ def sheet_date(cell: Column) -> Column:
 def is_rejected(cell: Column) -> Column:
     """A non-blank cell that :func:`sheet_date` cannot convert."""
     return ~is_blank(cell) & sheet_date(cell).isNull()
+
+
+def sheet_cell_date(cell: Column, date1904: Column) -> Column:
+    """The date in a workbook cell, a struct ``text, is_number``, as a midnight ``timestamp_ntz``; null if it holds none.
+
+    A number counts the days after 1899-12-30, or after 1904-01-01 where
+    ``date1904`` is true, whatever its display format. Text must be
+    ``yyyy-mm-dd`` or ``dd/mm/yyyy``.
+    """
+    text, serial = cell["text"], F.floor(cell["text"].try_cast("double"))
+    epoch = F.when(date1904, F.lit("1904-01-01")).otherwise(SERIAL_EPOCH).cast("date")
+    days = F.when(serial.between(0, LAST_SERIAL), serial.cast("int"))
+    return (
+        F.when(cell["is_number"], F.date_add(epoch, days).cast("timestamp_ntz"))
+        .when(text.rlike(ISO_DATE), _from_iso(text))
+        .when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(text, "dd/MM/yyyy").cast("timestamp_ntz"))
+    )

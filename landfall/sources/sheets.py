@@ -17,17 +17,22 @@ afterwards, for example with :func:`landfall.functions.dates.sheet_date`.
 
 from __future__ import annotations
 
+import datetime as _dt
 import io
 import posixpath
 import re
+import xml.etree.ElementTree as ET
 import zipfile
 import zlib
-import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
+from typing import NamedTuple
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from landfall.operators.joins import bounded_broadcast
 from landfall.session import ship_package
@@ -138,17 +143,66 @@ def _uses_1904(z: zipfile.ZipFile) -> bool:
 
 
 def serial_text(raw: str, date1904: bool) -> str:
-    """A day serial as ISO text: the date, plus the time of day when there is one."""
-    import datetime as _dt
-
-    value = float(raw) + (1462 if date1904 else 0)
-    stamp = _dt.datetime(1899, 12, 30) + _dt.timedelta(days=value)
+    """A day serial as ISO text: the date, plus the time of day when there is one; as stored when it is no date."""
+    try:
+        stamp = _dt.datetime(1899, 12, 30) + _dt.timedelta(days=float(raw) + (1462 if date1904 else 0))
+    except (ValueError, OverflowError):
+        return raw
     stamp = stamp.replace(microsecond=0) + _dt.timedelta(seconds=round(stamp.microsecond / 1e6))
     if stamp.time() == _dt.time(0):
         return stamp.date().isoformat()
     return stamp.isoformat(sep=" ")
 
 
+class Cell(NamedTuple):
+    """A cell that is not empty: its column, its stored text, whether that is a number, and its style."""
+
+    column: int
+    text: str
+    is_number: bool
+    style: str | None
+
+
+def _cell_text(c: ET.Element, kind: str, strings: list[str]) -> str | None:
+    if kind == "inlineStr":
+        inline = next((x for x in c if _local(x.tag) == "is"), None)
+        return _string_item(inline) if inline is not None else None
+    raw = next((x.text for x in c if _local(x.tag) == "v"), None)
+    if raw is None:
+        return None
+    if kind == "s":
+        try:
+            return strings[int(raw)]
+        except (ValueError, IndexError):  # a string that the workbook does not hold
+            return raw
+    if kind == "b":
+        return "TRUE" if raw.strip() in ("1", "true") else "FALSE"
+    if kind == "d":
+        return raw.removesuffix("T00:00:00")
+    return raw
+
+
+def _sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, list[Cell]]]:
+    """Number and cells of each row of a worksheet, as it is read."""
+    row_no = 0
+    with z.open(part) as f:
+        for _, elem in ET.iterparse(f):
+            if _local(elem.tag) != "row":
+                continue
+            row_no = int(elem.get("r")) if (elem.get("r") or "").isdigit() else row_no + 1
+            cells, column = [], 0
+            for c in elem:
+                if _local(c.tag) != "c":
+                    continue
+                column = column_number(c.get("r")) if c.get("r") else column + 1
+                kind = c.get("t", "n")
+                text = _cell_text(c, kind, strings)
+                if text:
+                    cells.append(Cell(column, text, kind == "n", c.get("s")))
+            yield row_no, cells
+            elem.clear()
+
+
 def decode_cells(content: bytes, sheet: str, last_row: int | None = None):
     """Yield ``(row_no, col_no, text)`` for every non-empty cell of ``sheet``.
 
@@ -161,52 +215,107 @@ def decode_cells(content: bytes, sheet: str, last_row: int | None = None):
     part = _sheet_part(z, sheet)
     if part is None:
         return
-    strings = _shared_strings(z)
-    date_styles = _date_styles(z)
-    date1904 = _uses_1904(z)
-    row_no = 0
-    with z.open(part) as f:
-        for _, elem in ET.iterparse(f):
-            tag = _local(elem.tag)
-            if tag != "row":
-                continue
-            row_no = int(elem.get("r")) if elem.get("r") else row_no + 1
-            if last_row is not None and row_no > last_row:
-                return
-            col_no = 0
-            for c in elem:
-                if _local(c.tag) != "c":
-                    continue
-                ref = c.get("r")
-                col_no = column_number(ref) if ref else col_no + 1
-                kind = c.get("t", "n")
-                value = None
-                if kind == "inlineStr":
-                    is_node = next((x for x in c if _local(x.tag) == "is"), None)
-                    value = _string_item(is_node) if is_node is not None else None
-                else:
-                    v = next((x for x in c if _local(x.tag) == "v"), None)
-                    raw = v.text if v is not None else None
-                    if raw is None:
-                        value = None
-                    elif kind == "s":
-                        value = strings[int(raw)]
-                    elif kind == "b":
-                        value = "TRUE" if raw.strip() in ("1", "true") else "FALSE"
-                    elif kind == "n" and _styled_as_date(c.get("s"), date_styles):
-                        value = serial_text(raw, date1904)
-                    else:
-                        value = raw
-                if value is not None and value != "":
-                    yield row_no, col_no, value
-            elem.clear()
+    date_styles, date1904 = _date_styles(z), _uses_1904(z)
+    for row_no, cells in _sheet_rows(z, part, _shared_strings(z)):
+        if last_row is not None and row_no > last_row:
+            return
+        for cell in cells:
+            dated = cell.is_number and _styled_as_date(cell.style, date_styles)
+            yield row_no, cell.column, serial_text(cell.text, date1904) if dated else cell.text
 
 
 def _styled_as_date(style: str | None, date_styles: list[bool]) -> bool:
-    if style is None:
-        return False
-    i = int(style)
-    return 0 <= i < len(date_styles) and date_styles[i]
+    return style is not None and style.isdigit() and int(style) < len(date_styles) and date_styles[int(style)]
+
+
+# What reading a damaged workbook raises.
+DAMAGE = (zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, EOFError, OSError, ET.ParseError, KeyError, ValueError)
+
+
+def open_workbook(content: bytes | None) -> zipfile.ZipFile | None:
+    """The workbook in ``content`` if it is whole and all its XML is well-formed, else None."""
+    try:
+        z = zipfile.ZipFile(io.BytesIO(content or b""))
+        z.getinfo("xl/workbook.xml")
+        for info in z.infolist():
+            with z.open(info) as f:
+                if info.filename.lower().endswith((".xml", ".rels")):
+                    expat.ParserCreate().ParseFile(f)
+                else:
+                    while f.read(1 << 20):
+                        pass
+        return z
+    except (*DAMAGE, expat.ExpatError):
+        return None
+
+
+def sheet_names(z: zipfile.ZipFile) -> list[str]:
+    """The names of the workbook's sheets, in order."""
+    return [n.get("name", "") for n in ET.fromstring(z.read("xl/workbook.xml")).iter() if _local(n.tag) == "sheet"]
+
+
+def plain_number(raw: str) -> str:
+    """A whole number without exponent or fraction; any other text as it is."""
+    try:
+        value = Decimal(raw.strip())
+        return str(int(value)) if value == value.to_integral_value() and value.adjusted() < 40 else raw
+    except (InvalidOperation, OverflowError, ValueError):
+        return raw
+
+
+ROW_FIELDS = [
+    StructField("register", StringType()),
+    StructField("status", StringType()),
+    StructField("sheet_name", StringType()),
+    StructField("date1904", BooleanType()),
+    StructField("row_no", LongType()),
+    StructField("cells", MapType(StringType(), StructType([StructField("text", StringType()), StructField("is_number", BooleanType())]))),
+]
+BATCH_ROWS = 5_000
+
+
+def register_rows(workbooks: DataFrame, registers: dict[str, str], name: str = "file_name", content: str = "content") -> DataFrame:
+    """Whole rows of each workbook's sheets, and what became of each sheet.
+
+    ``registers`` gives the pattern of a sheet's name for each register; a
+    workbook's first sheet with such a name is read. For every workbook and
+    register there is one row without ``row_no``, whose ``status`` is
+    ``damaged``, ``no_sheet`` or ``converted``. After a ``converted`` one come
+    the sheet's rows below the first that have a cell with more than white
+    space. ``cells`` maps the names in the first row, in lower case, to the
+    stored text and whether it is a number. A workbook is decoded by one task
+    and its rows leave whole, so no cell is shuffled.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [name, *(f.name for f in ROW_FIELDS)]
+        for batch in batches:
+            for file, data in zip(batch[name], batch[content]):
+                z = open_workbook(data)
+                found = {r: None if z is None else next((s for s in sheet_names(z) if re.fullmatch(p, s)), None) for r, p in registers.items()}
+                strings = _shared_strings(z) if any(found.values()) else []
+                for register, sheet in found.items():
+                    if sheet is None:
+                        yield pd.DataFrame([(file, register, "damaged" if z is None else "no_sheet", None, None, None, None)], columns=columns, dtype=object)
+                        continue
+                    date1904, header = _uses_1904(z), {}
+                    rows = [(file, register, "converted", sheet, date1904, None, None)]
+                    for row_no, cells in _sheet_rows(z, _sheet_part(z, sheet), strings):
+                        cells = [c for c in cells if not c.text.isspace()]
+                        if row_no == 1:
+                            header = {c.column: re.sub(r"\s+", "_", c.text.strip().lower()) for c in reversed(cells)}
+                        elif cells:
+                            named = {header.get(c.column, f"column_{c.column}"): {"text": plain_number(c.text) if c.is_number else c.text, "is_number": c.is_number} for c in reversed(cells)}
+                            rows.append((file, register, None, sheet, date1904, row_no, named))
+                        if len(rows) >= BATCH_ROWS:
+                            yield pd.DataFrame(rows, columns=columns, dtype=object)
+                            rows = []
+                    yield pd.DataFrame(rows, columns=columns, dtype=object)
+
+    ship_package(workbooks.sparkSession)
+    # Workbooks differ in size by far more than rows do, so they are dealt out one by one.
+    dealt = workbooks.select(name, content).repartition(workbooks.sparkSession.sparkContext.defaultParallelism)
+    return dealt.mapInPandas(run, StructType([workbooks.schema[name], *ROW_FIELDS]))
 
 
 def workbook_cells(
@@ -236,7 +345,7 @@ def workbook_cells(
                         if len(rows) >= BATCH_CELLS:
                             yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
                             rows = []
-                except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, KeyError):
+                except DAMAGE:
                     rows = []
                 if rows:
                     yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
