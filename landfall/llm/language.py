@@ -39,7 +39,7 @@ PIECE_BYTES = 8
 WORD_LETTERS = 40
 LETTERS = re.compile(rf"[^\W\d_]{{1,{WORD_LETTERS}}}")
 # Words whose scores each Python worker remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 
 def load_vocabulary(path: str) -> dict[bytes, int]:

@@ -7,7 +7,9 @@ its two ends are already known to be connected.
 1. Equal sets become one vertex, so exact copies cost one row each.
 2. Each set is cut by hash range into more segments than two similar sets can
    differ in, so any linked pair has an equal segment. Segments hold several
-   n-grams, so a passage that many documents share makes no large group.
+   n-grams, so a passage that many documents share makes no large group. Empty
+   segments give no key; the few sets with so many of them that an equal pair
+   could be missed also meet in their first n-grams in hash order.
 3. Sets with an equal segment meet in the group of the least of them. Large
    groups are dealt into cells of bounded size that all hold that least set.
 4. In a cell, the sets, ordered by n-gram frequency, form a prefix tree. One walk
@@ -37,9 +39,8 @@ from landfall.session import ensure_checkpoint_dir, ship_package
 
 # n-grams that the sets in one cell of a large group hold together, about 2 MB.
 CELL_SHINGLES = 1 << 18
-# With more segments than this, empty ones need no key: two linked sets would have to differ in
-# every other segment, one n-gram in each, which has a chance below 1e-9.
-EMPTY_COUNTS = 24
+# Two linked sets that differ in fewer n-grams than this meet in their first n-grams instead of in segments.
+FEW_DIFFERENCES = 3
 
 
 def _vertex(grams: np.ndarray) -> int:
@@ -47,25 +48,37 @@ def _vertex(grams: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0]) if len(grams) else 0
 
 
-def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the segments of an ascending set; two sets at ``percent`` or more similarity share one.
+def set_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of an ascending set; two different sets at ``percent`` or more similarity share one.
 
-    Sizes fall into bands a factor of sqrt(2) apart, and a band fixes the number
-    of segments. A set that can be similar to sets of higher bands has keys there too.
+    Sizes fall into bands a factor of sqrt(2) apart. Two linked sets, the larger
+    in a given band, differ in at most ``differ`` n-grams, so of ``differ +
+    spare`` segments at least ``spare`` are equal. They can only miss each
+    other if both have that many empty segments. Such sets, and those of bands with few
+    differences, also use the n-grams that come first: as many as any similar
+    set must share one of. A set that can be similar to sets of higher bands has keys there too.
     """
-    n, out = len(grams), []
+    n, out, first = len(grams), [], False
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
     for b in count(int(np.log2(n) * 2 + 1e-9)):
         low, high = (int(np.ceil(2 ** (x / 2) - 1e-9)) for x in (b, b + 1))
         if n * 100 < low * percent:
             break
-        segments = 2 * (high - 1) * (100 - percent) // (100 + percent) + 1
+        differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
+        if differ < FEW_DIFFERENCES:
+            first |= differ > 0
+            continue
+        spare = differ // 8 + 2
+        segments = differ + spare
         where = (grams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
         cuts = np.searchsorted(where, np.arange(segments + 1))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
+        held = cuts[1:] > cuts[:-1]
         salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(b << 40))
-        keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + salt)
-        out.append(keys[cuts[1:] > cuts[:-1]] if segments > EMPTY_COUNTS else keys)
-    return np.concatenate(out)
+        out.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + salt)[held])
+        first |= segments - held.sum() >= spare
+    if first:
+        out.append(grams[: n - (-(-percent * n // 100)) + 1])
+    return np.concatenate(out) if out else grams[:0]
 
 
 def overlap_groups(sets: list[np.ndarray], percent: int, group: np.ndarray | None = None) -> np.ndarray:
@@ -126,29 +139,43 @@ def _signed(values) -> pa.Array:
     return pa.array(np.asarray(values, np.uint64).view(np.int64))
 
 
-def _profiles(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """``id, n_shingles, vertex, keys`` of every document."""
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+
+
+def _profiles(texts: DataFrame, width: int) -> DataFrame:
+    """``id, n_shingles, vertex`` of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, vertex, keys = [], [], []
-            for grams in shingle_sets(batch.column(1), width):
-                n.append(len(grams))
-                vertex.append(_vertex(grams))
-                keys.append(segment_keys(grams, percent) if len(grams) else grams)
-            offsets = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-            lists = pa.ListArray.from_arrays(offsets, _signed(np.concatenate(keys) if keys else []))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(vertex, pa.int64()), lists],
-                ["id", "n_shingles", "vertex", "keys"],
-            )
+            found = [(len(grams), _vertex(grams)) for grams in shingle_sets(batch.column(1), width)]
+            columns = [pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_shingles", "vertex"])
+
+    return texts.mapInArrow(run, "id long, n_shingles long, vertex long")
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, "id long, n_shingles long, vertex long, keys array<long>"
-    )
 
+def _keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``key, vertex`` for each key of each set; a task gives those of equal sets once."""
 
-def _sets(docs: DataFrame, id_col: str, text_col: str, width: int, ids: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[int] = set()
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                keys, vertex = [np.empty(0, np.uint64)], []
+                for grams in shingle_sets(batch.column(1).slice(at, 500), width):
+                    v = _vertex(grams)
+                    if len(grams) and v not in given:
+                        given.add(v)
+                        keys.append(set_keys(grams, percent))
+                        vertex.append(v)
+                owner = np.repeat(np.array(vertex, np.int64), [len(k) for k in keys[1:]])
+                yield pa.RecordBatch.from_arrays([_signed(np.concatenate(keys)), pa.array(owner)], ["key", "vertex"])
+
+    return texts.select("id", "text").mapInArrow(run, "key long, vertex long")
+
+
+def _sets(texts: DataFrame, width: int, ids: DataFrame) -> DataFrame:
     """``vertex, grams`` (the set as bytes) of the documents in ``ids``; a task gives each set once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +188,6 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, width: int, ids: DataFram
                 [pa.array(new, pa.int64()), pa.array([sets[v] for v in new], pa.binary())], ["vertex", "grams"]
             )
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     wanted = texts.join(ids, texts["id"].eqNullSafe(ids["id"]), "left_semi").select("text")
     return wanted.mapInArrow(run, "vertex long, grams binary")
 
@@ -208,18 +234,20 @@ def similar_components(
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    profiles = _profiles(docs, id_col, text_col, width, percent).checkpoint()
-    keys = profiles.where("n_shingles > 0").select("vertex", F.explode("keys").alias("key"))
+    texts = _texts(docs, id_col, text_col)
+    profiles = _profiles(texts, width).checkpoint()
+    # Dealt out once, for finding the keys that several sets have and for joining the sets to them.
+    keys = _keys(texts, width, percent).repartition("key")
     shared = keys.groupBy("key").agg(F.min("vertex").alias("center"), F.max("vertex").alias("last"))
-    shared = bounded_broadcast(shared.where("center <> last").select("key", "center"))
-    members = keys.join(shared, "key").select("center", "vertex").distinct().checkpoint()
+    shared = shared.where("center <> last").select("key", "center")
+    members = keys.join(shared.hint("merge"), "key").select("center", "vertex").distinct().checkpoint()
 
     sizes = profiles.groupBy("vertex").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
-    cells = members.join(sizes, "vertex").groupBy("center").agg(
+    cells = bounded_broadcast(members.join(sizes, "vertex").groupBy("center").agg(
         F.ceil(F.sum("n") / F.lit(CELL_SHINGLES)).cast("int").alias("cells")
-    )
+    ))
     ids = members.select("vertex").distinct().join(sizes, "vertex").select("id")
-    sets = _sets(docs, id_col, text_col, width, bounded_broadcast(ids)).checkpoint()
+    sets = _sets(texts, width, bounded_broadcast(ids)).checkpoint()
     dealt = members.join(cells, "center").withColumn("cell", F.pmod(F.xxhash64("vertex"), "cells").cast("int"))
     dealt = dealt.where("vertex <> center").unionByName(
         cells.select("center", F.col("center").alias("vertex"), "cells", F.explode(F.expr("sequence(0, cells - 1)")).alias("cell"))

@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from landfall.llm import ngram_join
-from landfall.llm.ngram_join import similar_components
+from landfall.llm.ngram_join import set_keys, similar_components
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -18,8 +19,8 @@ def shingles(text, width=3):
     return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
 
 
-def expected(rows, percent=90):
-    sets = [shingles(text) for _, text in rows]
+def expected(rows, percent=90, width=3):
+    sets = [shingles(text, width) for _, text in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j in range(i):
@@ -45,12 +46,32 @@ def made_up_documents(seed):
     return rows
 
 
-@pytest.mark.parametrize("cell", [1 << 18, 300])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, cell):
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_key(percent):
+    rng = np.random.default_rng(percent)
+    for n in [*range(1, 60), 100, 300, 1500]:
+        for _ in range(20):
+            a = np.unique(rng.integers(0, 2**64, n, np.uint64))
+            gone = rng.integers(0, max(1, n * (100 - percent) // 100) + 1)
+            b = np.unique(np.concatenate([a[rng.permutation(len(a))[gone:]], rng.integers(0, 2**64, rng.integers(0, gone + 1), np.uint64)]))
+            both = len(np.intersect1d(a, b))
+            if 0 < len(b) and 100 * both >= percent * (len(a) + len(b) - both) and both < max(len(a), len(b)):
+                assert len(np.intersect1d(set_keys(a, percent), set_keys(b, percent)))
+
+
+def test_unrelated_sets_do_not_meet():
+    rng = np.random.default_rng(0)
+    keys = [set_keys(np.unique(rng.integers(0, 2**64, n, np.uint64)), 80) for n in rng.integers(5, 200, 4000)]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+
+
+@pytest.mark.parametrize("cell,width,percent", [(1 << 18, 3, 90), (300, 3, 90), (300, 5, 80)])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, cell, width, percent):
     monkeypatch.setattr(ngram_join, "CELL_SHINGLES", cell)  # small cells make every family span several
     rows = made_up_documents(cell)
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, vertex string, key int")
-    assert sorted(map(tuple, similar_components(docs).collect())) == expected(rows)
+    found = similar_components(docs, width=width, percent=percent).collect()
+    assert sorted(map(tuple, found)) == expected(rows, percent, width)
 
 
 def test_texts_without_id_link(spark):
