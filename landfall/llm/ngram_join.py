@@ -26,7 +26,6 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,8 +110,10 @@ def overlap_groups(sets: list[np.ndarray], percent: int, group: np.ndarray | Non
         differ = np.flatnonzero(a[depth:m] != b[depth:m])
         common = depth + int(differ[0]) if len(differ) else m
         members = ordered[lo:hi]
-        for gram in a[depth:common].tolist():
-            overlap[with_gram[first[gram] : first[gram + 1]]] += 1
+        shared = a[depth:common]
+        held = first[shared + 1] - first[shared]
+        places = np.repeat(first[shared + 1] - np.cumsum(held), held) + np.arange(held.sum())
+        overlap += np.bincount(with_gram[places], minlength=n)
         rest = length[members].max() - common
         reach = overlap + np.minimum(length - overlap, rest)
         alive = reach * (100 + percent) >= percent * (size + size[members].min())
@@ -198,23 +199,20 @@ def _joined_cells(cells: DataFrame, percent: int) -> DataFrame:
     ``cells`` holds ``center, cell, other, vertex, known, grams``; sets of a cell whose ``known`` is true are connected.
     """
 
-    def run(key, cell):
-        cell = cell.drop_duplicates("vertex").reset_index(drop=True)
-        sets = [np.frombuffer(g, np.uint64) for g in cell["grams"]]
-        group = np.arange(len(cell))
-        group[cell["known"].to_numpy(bool)] = len(cell)
-        group = pd.Series(overlap_groups(sets, percent, group))
-        return pd.DataFrame(
-            {
-                "center": key[0],
-                "cell": key[1],
-                "vertex": cell["vertex"],
-                "root": cell["vertex"].groupby(group).transform("min"),
-                "central": group == group[cell.index[cell["vertex"] == key[0]][0]] if (cell["vertex"] == key[0]).any() else False,
-            }
-        )
-
-    return cells.groupBy("center", "cell", "other").applyInPandas(
+    def run(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+        center = key[0].as_py()
+        vertex, first = np.unique(cell.column("vertex").to_numpy(), return_index=True)
+        grams = cell.column("grams").combine_chunks()
+        group = np.arange(len(vertex))
+        group[cell.column("known").to_numpy()[first]] = len(vertex)
+        group = overlap_groups([np.frombuffer(grams[i].as_buffer(), np.uint64) for i in first.tolist()], percent, group)
+        _, least, member = np.unique(group, return_index=True, return_inverse=True)  # vertices ascend, so the first is the least
+        at = np.searchsorted(vertex, center)
+        central = group == group[at] if at < len(vertex) and vertex[at] == center else np.zeros(len(vertex), bool)
+        columns = [np.full(len(vertex), center), np.full(len(vertex), key[1].as_py(), np.int32), vertex, vertex[least][member], central]
+        return pa.Table.from_arrays([pa.array(c) for c in columns], ["center", "cell", "vertex", "root", "central"])
+
+    return cells.groupBy("center", "cell", "other").applyInArrow(
         run, "center long, cell int, vertex long, root long, central boolean"
     )
 
