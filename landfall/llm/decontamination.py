@@ -93,11 +93,21 @@ def contained_items(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that contain none of ``items``, with their columns."""
-    found = contained_items(docs, items, id_col).select(F.col(id_col).alias("found_id")).distinct()
-    found = bounded_broadcast(found)
-    return docs.join(found, docs[id_col].eqNullSafe(found["found_id"]), "left_anti")
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` that contain none of ``items``, with their columns.
+
+    Items of fewer than ``SHINGLE_WORDS`` words drop nothing, since clean texts hold such phrases too. Rows are told
+    apart by id and text, so an id may repeat or be null without taking other rows along.
+    """
+    row = F.xxhash64(docs[id_col], docs[text_col])
+    text = F.col(item_text_col)
+    long_enough = _worded(items.select(text.alias("text"), text.alias("whole"))).where(F.size("words") >= SHINGLE_WORDS)
+    long_enough = long_enough.select(F.lit(0).alias("item_id"), F.col("whole").alias("text"))
+    found = contained_items(docs.select(row.alias("row"), F.col(text_col).alias("text")), long_enough, "row")
+    found = bounded_broadcast(found.select(F.col("row").alias("found_row")).distinct())
+    return docs.join(found, row == found["found_row"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -207,9 +207,13 @@ def block_texts(pieces: list[Piece]) -> list[str]:
 def article_text(page: str | None, weights: dict[tuple[str, str], float]) -> str:
     """The page's main text, its blocks joined by line ends; empty if there is none.
 
+    Parts marked as page furniture score low and are left out where they stand inside the text.
     ``weights`` hold a score for each kind and element that labelled pages show.
     """
     pieces = parse(page or "")
+    inside = [p.inside for p in pieces if p.kind == "word" and not p.marked for _ in p.text.split()]
+    if 2 * sum(inside) > len(inside):  # the page's text lies in articles, so what stands around them is none
+        pieces = [p._replace(marked=p.marked or p.kind == "word" and not p.inside) for p in pieces]
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0
     for i, (kind, name, value, _, marked) in enumerate(pieces):
         if marked:
@@ -223,7 +227,7 @@ def article_text(page: str | None, weights: dict[tuple[str, str], float]) -> str
         total += score
         if total > best:
             best, best_range = total, (start, i + 1)
-    return "\n".join(block_texts(pieces[slice(*best_range)]))
+    return "\n".join(block_texts([p for p in pieces[slice(*best_range)] if p.kind == "tag" or not p.marked]))
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html", labelled: int = LABELLED_PAGES) -> dict[tuple[str, str], float]:

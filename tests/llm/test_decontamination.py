@@ -63,3 +63,11 @@ def test_short_items_and_scripts_without_spaces(spark):
     bench = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "中国的首都是哪里?"), (3, "首都"), (4, "?")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["item_shingles"]) for r in contained_items(docs, bench).collect()}
     assert found == {(1, 1, 1), (3, 2, 4), (3, 3, 1), (4, 3, 1)}
+
+
+def test_only_rows_with_an_item_are_dropped(spark):
+    item = " ".join(f"w{i}" for i in range(12))
+    docs = [(1, f"before {item} after"), (1, "a clean text"), (None, item), (None, "clean without an id"), (2, "Paris is a city"), (3, None)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, "Paris"), (3, None)], "item_id long, text string")
+    assert {r["text"] for r in drop_contaminated(docs, bench).collect()} == {"a clean text", "clean without an id", "Paris is a city", None}

@@ -73,8 +73,20 @@ def test_parts_named_like_furniture_stay(weights, known):
     assert article_text(f"<article>{BODY}{parts}</article>", known) == f"{TEXT}\nDiscussion\nWe talk about it.\nRelated work\nOthers did too."
     titled = f"<div class=post><header class='entry-header'><h1>The title above</h1></header>{BODY}</div>"
     assert article_text(titled, known) == f"The title above\n{TEXT}"
-    between = f"<div>{BODY}<div class=notice><p>Mind this.</p></div>{BODY}</div>"
-    assert article_text(between, {}) == f"{TEXT}\nMind this.\n{TEXT}"
+
+
+@pytest.mark.parametrize("known", [True, False])
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<form class=signup><p>Get our letter</p><input name=a> Enter your email</form>", "<div class=notice><p>Mind this.</p></div>",
+        "<div class=sidebar><h3>Top stories</h3><p>One more</p></div>", "<div class=ads>Buy two</div>",
+        "<section class=comments><h2>Comments</h2><p>I liked it.</p></section>",
+    ],
+)
+def test_furniture_inside_the_text_is_left_out(weights, part, known):
+    page = f"The Daily Site<article>{BODY}{part}{BODY}</article>All rights reserved 2020"
+    assert article_text(page, weights if known else {}) == f"{TEXT}\n{TEXT}"
 
 
 @pytest.mark.parametrize("known", [True, False])

@@ -14,7 +14,6 @@ from landfall.llm.token_files import EliasFano, document_tokens, read_tokens, wr
 
 def encoded(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
 
 
