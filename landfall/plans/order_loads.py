@@ -65,7 +65,7 @@ def daily_sales(orders: DataFrame, stores: DataFrame) -> DataFrame:
         F.sum(F.col("quantity").cast("long")).alias("items"),
         F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"),
     )
-    names = bounded_broadcast(stores.select("store_code", "store_name", "city"))
+    names = bounded_broadcast(stores.select("store_code", "store_name", "city").distinct())
     return sales.join(names, "store_code", "left").select(
         "store_code", "sale_date", "store_name", "city", "orders", "items", "revenue"
     )
@@ -83,5 +83,5 @@ WITH sales AS (
            CAST(sum(quantity) AS BIGINT) AS items, round(sum(quantity * unit_price), 6) AS revenue
     FROM ({ORDER_MERGE_LOAD_SQL}) WHERE order_status = 'paid' GROUP BY ALL)
 SELECT s.store_code, sale_date, store_name, city, orders, items, revenue
-FROM sales s LEFT JOIN coffee_stores c ON c.store_code = s.store_code
+FROM sales s LEFT JOIN (SELECT DISTINCT store_code, store_name, city FROM coffee_stores) c ON c.store_code = s.store_code
 """

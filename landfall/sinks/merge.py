@@ -18,6 +18,8 @@ from landfall.sinks.objects import finish_swap, staging_folder, swap_in
 BLOCK = "key_block"
 # Neighbouring keys in one block.
 BLOCK_KEYS = 1_000_000
+# The block of the row without a key, far from those of real keys.
+NO_KEY_BLOCK = -(1 << 60)
 
 
 def latest_rows(rows: DataFrame, key: str, newest_by: list[str]) -> DataFrame:
@@ -57,11 +59,13 @@ def merge_latest(
 
     A row of ``source`` enters when the table lacks its ``key`` (a whole number)
     or holds an earlier version, by the order of :func:`latest_rows`. So rows
-    may arrive late, repeated or in any cut, and a rerun changes nothing.
+    may arrive late, repeated or in any cut, and a rerun changes nothing. Rows
+    without a key are versions of one row, in a block of their own.
     """
     spark = source.sparkSession
     finish_swap(dest)
-    in_blocks = source.withColumn(BLOCK, F.floor(F.col(key) / F.lit(block_keys)).cast("long"))
+    block = F.floor(F.col(key) / F.lit(block_keys)).cast("long")
+    in_blocks = source.withColumn(BLOCK, F.coalesce(block, F.lit(NO_KEY_BLOCK)))
     if not fs.exists(dest):
         staged = staging_folder(dest)
         _write_blocks(latest_rows(in_blocks, key, newest_by), staged)
@@ -80,7 +84,8 @@ def merge_latest(
     blocks = _block_numbers(changed)
     if not blocks:
         return 0
-    kept = stored.where(F.col(BLOCK).isin(blocks)).join(changed.select(key), key, "left_anti")
+    replaced = changed.select(F.col(key).alias("replaced_key"))
+    kept = stored.where(F.col(BLOCK).isin(blocks)).join(replaced, F.col(key).eqNullSafe(F.col("replaced_key")), "left_anti")
     _write_blocks(kept.unionByName(changed), staging)
     for block in blocks:
         name = f"{BLOCK}={block}"

@@ -6,6 +6,8 @@ import os
 import zipfile
 
 from landfall.plans import feed_loads, json_loads, sales_files, sheet_loads
+from landfall.plans.customer_sales import sales_by_customer
+from landfall.plans.order_loads import daily_sales
 from landfall.sinks import csv, merge
 from landfall.sources import json_docs
 
@@ -98,3 +100,29 @@ def test_a_single_column_keeps_its_nulls(spark, scratch):
     csv.write_csv(rows, os.path.join(scratch, "one.csv"))
     got = [r.v for r in csv.read_csv(spark, os.path.join(scratch, "one.csv"), rows.schema).collect()]
     assert sorted(got, key=str) == ["", None, "a"]
+
+
+def test_row_without_key_is_merged_too(spark, scratch):
+    names = "k long, at int, v string"
+    merge.merge_latest(spark.createDataFrame([(None, 1, "old"), (1, 1, "a")], names), f"{scratch}/t", "k", ["at"])
+    merge.merge_latest(spark.createDataFrame([(None, 2, "new"), (2, 1, "b")], names), f"{scratch}/t", "k", ["at"])
+    rows = merge.read_merged(spark, f"{scratch}/t", spark.createDataFrame([], names).schema).collect()
+    assert {(r["k"], r["v"]) for r in rows} == {(None, "new"), (1, "a"), (2, "b")} and len(rows) == 3
+
+
+def test_customer_sales_by_hand(spark):
+    customers = spark.createDataFrame([(1, "A", "B", "X"), (2, "C", "D", "Y")], "customer_id long, first_name string, last_name string, country string")
+    invoices = spark.createDataFrame([(1, 5, 2.5), (1, 3, None), (9, 4, 1.0)], "customer_id long, invoice_date int, total double")
+    assert sorted(map(tuple, sales_by_customer(customers, invoices).collect())) == [
+        (1, True, "A", "B", "X", 2, 2.5, 3, 5), (2, True, "C", "D", "Y", 0, 0.0, None, None), (9, False, None, None, None, 1, 1.0, 4, 4),
+    ]
+
+
+def test_repeated_store_counts_sales_once(spark):
+    orders = spark.sql(
+        "SELECT 1L AS order_id, TIMESTAMP_NTZ '2024-01-05 10:00:00' AS created_at, TIMESTAMP_NTZ '2024-01-05 10:00:00' AS updated_at, "
+        "TIMESTAMP_NTZ '2024-01-05 10:00:00' AS synced_at, ' KV-1' AS store_code, 'paid' AS order_status, 2 AS quantity, 1.5D AS unit_price, "
+        "'tea' AS product, 'S' AS cup_size, 'cash' AS payment_method, '' AS loyalty_ref, '' AS note"
+    )
+    stores = spark.createDataFrame([("kv-1", "One", "Riga")] * 2, "store_code string, store_name string, city string")
+    assert [(r["store_name"], r["orders"], r["revenue"]) for r in daily_sales(orders, stores).collect()] == [("One", 1, 3.0)]

@@ -4,7 +4,7 @@ import pytest
 
 from oracle import data_dir
 from oracle import assert_matches_sql
-from landfall.plans import export_reports, exports, feed_loads, json_loads, object_loads, order_loads, sheet_loads, table_loads
+from landfall.plans import customer_sales, export_reports, exports, feed_loads, json_loads, object_loads, order_loads, sheet_loads, table_loads
 from landfall.streaming import object_events, order_changes, school_json
 
 CASES = [
@@ -51,6 +51,7 @@ CASES = [
     (order_loads, "order_merge_load"),
     (order_loads, "store_daily_sales"),
     (export_reports, "export_run_report"),
+    (customer_sales, "customer_sales_report"),
     (order_changes, "order_changes_stream_append"),
     (school_json, "school_json_stream_flatten"),
     (object_events, "object_events_stream_landing"),
