@@ -92,15 +92,17 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(lines: DataFrame) -> DataFrame:
-    """``place, key, role`` for each way to leave out one word of a line; ``lines`` holds ``id, row, line, words``.
+    """``key, use`` for each way to leave out one word of a line; ``lines`` holds ``number, words``.
 
-    Role 0 is the whole line, 1 the line without a word, and 2 the same tied to the word's position.
+    ``use`` is four times the line's number, plus its role for the key: 0 is the whole line, 1 the
+    line without a word, and 2 the same tied to the word's position.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for data, offsets in text_groups(batch.column(3)):
+            numbers = batch.column(0).to_numpy()
+            for data, offsets in text_groups(batch.column(1)):
                 words, first = word_hashes(data, offsets)
                 hashes, a, b = LineHashes(words), first[:-1], first[1:]
                 n = b - a
@@ -109,14 +111,12 @@ def _neighbourhoods(lines: DataFrame) -> DataFrame:
                 cut = hashes.without(a[line], b[line], word) + (n[line] - 1).astype(np.uint64)
                 tied = mix(cut) + mix((word - a[line]).astype(np.uint64) + np.uint64(1))
                 keys = np.concatenate([mix(hashes.of(a, b) + n.astype(np.uint64)), mix(cut), mix(tied)])
-                of_line = pa.array(np.concatenate([np.arange(len(n)), line, line]) + done)
-                role = np.repeat(np.arange(3, dtype=np.int32), [len(n), len(line), len(line)])
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(k).take(of_line) for k in range(3)), _signed(keys), pa.array(role)], ["id", "row", "line", "key", "role"]
-                )
+                of_line = np.concatenate([np.arange(len(n)), line, line]) + done
+                role = np.repeat(np.arange(3), [len(n), len(line), len(line)])
+                yield pa.RecordBatch.from_arrays([_signed(keys), pa.array(4 * numbers[of_line] + role)], ["key", "use"])
                 done += len(offsets) - 1
 
-    return lines.select("id", "row", "line", "words").mapInArrow(run, "id long, row long, line long, key long, role int")
+    return lines.select("number", "words").mapInArrow(run, "key long, use long")
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -155,29 +155,29 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ends = first.select("hash", "first", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("end")
-    near = bounded_broadcast(ends.join(bounded_broadcast(shared), "end", "left_semi").select("first.*").distinct())
+    near = ends.join(bounded_broadcast(shared), "end", "left_semi").select("first.*").distinct()
+    # Numbers in the order of places stand for them from here on.
+    near = bounded_broadcast(near.orderBy("id", "row", "line").withColumn("number", F.monotonically_increasing_id()))
     held = texts.join(near.select("row").distinct(), "row", "left_semi").distinct()
     held = held.select("row", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    written = near.join(held, ["row", "line"]).select("id", "row", "line", "words").checkpoint()
+    written = near.join(held, ["row", "line"]).select("id", "row", "line", "number", "words").checkpoint()
 
-    keys = _neighbourhoods(written).checkpoint()
-    least = keys.groupBy("key").agg(*(F.min(F.when(F.col("role") == k, place)).alias(f"least{k}") for k in range(3)), F.count("*").alias("n"))
+    # Dealt out once, for finding the earliest line of each key and for joining the lines to them.
+    keys = _neighbourhoods(written).repartition("key")
+    number, role = F.shiftright("use", 2), F.col("use") % 4
+    least = keys.groupBy("key").agg(*(F.min(F.when(role == k, number)).alias(f"least{k}") for k in range(3)), F.count("*").alias("n"))
     least = least.where("n > 1 AND (least2 IS NOT NULL OR (least0 IS NOT NULL AND least1 IS NOT NULL))")
-    met = keys.join(bounded_broadcast(least), "key").select(
-        place.alias("own"), F.when(F.col("role") == 0, F.col("least1")).when(F.col("role") == 1, F.col("least0")).otherwise(F.col("least2")).alias("kept")
-    )
-    pairs = met.where("kept < own").groupBy("own").agg(F.min("kept").alias("kept"))
-    worded = written.select(place.alias("at"), "words")
-    pairs = pairs.join(worded.select(F.col("at").alias("own"), F.col("words").alias("own_words")), "own")
-    pairs = pairs.join(worded.select(F.col("at").alias("kept"), F.col("words").alias("kept_words")), "kept")
+    kept = F.when(role == 0, F.col("least1")).when(role == 1, F.col("least0")).otherwise(F.col("least2"))
+    met = keys.join(least.hint("merge"), "key").select(number.alias("number"), kept.alias("kept"))
+    pairs = met.where("kept < number").groupBy("number").agg(F.min("kept").alias("kept"))
+    earlier = written.select(F.col("number").alias("kept"), F.col("id").alias("kept_id"), F.col("line").alias("kept_line"), F.col("words").alias("kept_words"))
+    pairs = written.join(pairs, "number").join(earlier, "kept")
 
     @F.pandas_udf("boolean")
     def verified(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([one_edit_apart(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    edited = pairs.where(verified("own_words", "kept_words")).select(
-        "own.*", F.col("kept.id").alias("kept_id"), F.col("kept.line").alias("kept_line")
-    )
+    edited = pairs.where(verified("words", "kept_words")).select("id", "row", "line", "kept_id", "kept_line")
     return equal.unionByName(edited)
 
 
