@@ -158,9 +158,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     near = ends.join(bounded_broadcast(shared), "end", "left_semi").select("first.*").distinct()
     # Numbers in the order of places stand for them from here on.
     near = bounded_broadcast(near.orderBy("id", "row", "line").withColumn("number", F.monotonically_increasing_id()))
-    held = texts.join(near.select("row").distinct(), "row", "left_semi").distinct()
-    held = held.select("row", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    written = near.join(held, ["row", "line"]).select("id", "row", "line", "number", "words").checkpoint()
+    # Only the lines wanted are shuffled, to keep one of those that repeated rows hold.
+    held = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    written = near.join(held, ["row", "line"]).select("id", "row", "line", "number", "words").dropDuplicates(["number"]).checkpoint()
 
     # Dealt out once, for finding the earliest line of each key and for joining the lines to them.
     keys = _neighbourhoods(written).repartition("key")
