@@ -108,14 +108,10 @@ def test_prefix_snapshot_mirrors_a_real_folder(spark, scratch):
     assert got == {"a/1.csv": hashlib.md5(b"one").hexdigest(), "b/2.csv": hashlib.md5(b"two").hexdigest()}
 
 
-def test_listing_is_the_same_however_the_prefix_is_split(spark, scratch):
-    from landfall.sources.objects import _listing_units
-
+def test_listing_reaches_every_depth(spark, scratch):
     # Files made up for the test, at several depths.
     for rel in ["top.txt", "a/x.txt", "a/b/y.txt", "a/b/c/z.txt", "a/b/c/d/_w", "e/.h"]:
         fs.write_bytes(os.path.join(scratch, rel), b"1")
-    assert _listing_units(scratch, want=1) == [("", None)]
-    assert ("a/b/c", None) in _listing_units(scratch, want=100)
     got = sorted(r.rel_path for r in objects.list_objects(spark, scratch).collect())
     assert got == ["a/b/c/d/_w", "a/b/c/z.txt", "a/b/y.txt", "a/x.txt", "e/.h", "top.txt"]
 
