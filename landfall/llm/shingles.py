@@ -96,12 +96,12 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8), offsets
 
 
-def text_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The texts' bytes and offsets, in groups of whole texts of about 4 * CHUNK_BYTES each."""
+def text_groups(texts: pa.Array, size: int = 4 * CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' bytes and offsets, in groups of whole texts of about ``size`` bytes each."""
     data, offsets = text_buffers(texts)
     at = 0
     while at < len(texts):
-        to = int(np.searchsorted(offsets, offsets[at] + 4 * CHUNK_BYTES, "right")) - 1
+        to = int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1
         to = min(max(at + 1, to), len(texts))
         yield data, offsets[at : to + 1]
         at = to

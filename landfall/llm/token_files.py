@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,16 +28,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall import fs
+from landfall.llm.shingles import text_groups
 from landfall.plans.common import table_path
 from landfall.session import ship_package, work_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 # Encoded pieces of text that each Python worker remembers.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 1_500_000
+# Bytes of text encoded at a time.
+GROUP_BYTES = 1 << 23
 READ_IDS = 1 << 22
-WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-RUNS = re.compile(rf"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+SPACES = " \t\n\x0b\x0c\r"
+WIDE_SPACES = [int.from_bytes(c.encode(), "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
 MANIFEST = "shard int, path string, documents long, tokens long"
 
 
@@ -80,7 +82,8 @@ class PieceEncoder:
     """Encodes whole texts with a byte-level tokenizer and remembers its pieces.
 
     A byte-level tokenizer never joins a visible character with white space
-    behind it, so pieces cut there encode alone as they do in the text.
+    behind it, so pieces cut there encode alone as they do in the text. Each
+    different piece of a group of texts is looked up once, whatever its count.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -88,40 +91,77 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        # Ids of pieces as written, and of pieces behind a single space; None for those that can't be cut there.
-        self.written: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes | None] = {}
-
-    def _learn(self, known: dict, pieces: set[str], before: str) -> None:
-        new = pieces - known.keys()
-        if len(known) + len(new) > CACHED_PIECES:
-            known.clear()
+        tokens = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4")
+        # In a byte-level vocabulary each character of a token stands for one byte.
+        self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.token_bytes[list(tokens.values())] = [len(t) for t in tokens]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, self.dtype), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> np.ndarray:
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(e.ids for e in coded), self.dtype)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces many at a time: those between white space and a visible character as one text."""
+        joined = [p for p in pieces if p[0] in SPACES and not p[-1].isspace()]
+        alone = [p for p in pieces if p[0] not in SPACES or p[-1].isspace()]
+        ids = self._encode(["".join(joined[at : at + 1000]) for at in range(0, len(joined), 1000)] + alone)
+        lengths = np.fromiter((len(p.encode()) for p in chain(joined, alone)), np.int64, len(pieces))
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(lengths)) + 1
+        self.place.update(zip(chain(joined, alone), range(len(self.place), len(self.place) + len(pieces))))
+        self.ends = np.concatenate([self.ends, ends + len(self.ids)])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _places(self, pieces: list[str]) -> np.ndarray:
+        new = [p for p in pieces if p not in self.place]
+        if len(self.place) + len(new) > CACHED_PIECES:
+            self._forget()
             new = pieces
-        plain = [p for p in new if not before or p and not p[-1].isspace()]
-        known.update(dict.fromkeys(new))
-        coded = self.tokenizer.encode_batch_fast([p if p[:1] == "\n" else before + p for p in plain], add_special_tokens=False)
-        known.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(plain, coded))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as bytes."""
-        cut = [text.replace("\n", " \n").split(" ") for text in texts]
-        first = [pieces.pop(0) for pieces in cut]
-        self._learn(self.spaced, set(chain.from_iterable(cut)), " ")
-        self._learn(self.written, set(first), "")
-        out = []
-        for text, start, pieces in zip(texts, first, cut):
-            try:
-                if start and start[-1].isspace():
-                    raise TypeError
-                out.append(self.written[start] + b"".join(map(self.spaced.__getitem__, pieces)))
-            except TypeError:  # white space other than single spaces and line ends: cut before each run of it
-                out.append(None)
-        rest = {i: RUNS.findall(texts[i]) for i, coded in enumerate(out) if coded is None}
-        self._learn(self.written, set(chain.from_iterable(rest.values())), "")
-        for i, pieces in rest.items():
-            out[i] = b"".join(map(self.written.__getitem__, pieces))
-        return out
+        if new:
+            self._learn(new)
+        return np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For groups of texts in order: their ids one after the other, and where each text ends in them."""
+        for data, offsets in text_groups(texts, GROUP_BYTES):
+            data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+            starts = piece_starts(data, offsets)
+            bounds = np.append(starts, len(data))
+            pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+            place = self._places(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+            known, known_ends = _ranges(self.ids, self.ends[place], self.ends[place + 1])
+            used = pieces.indices.to_numpy()
+            ids, ends = _ranges(known, known_ends[used], known_ends[used + 1])
+            yield ids, ends[np.searchsorted(starts, offsets[1:])]
+
+
+def _ranges(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given ranges of ``values`` one after the other, and their bounds in the result."""
+    sizes = last - first
+    ends = np.append(0, np.cumsum(sizes))
+    return values[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where pieces begin: at the start of a text, and at ASCII white space behind a character that is not white space."""
+    is_space = np.zeros(256, bool)
+    is_space[list(SPACES.encode())] = True
+    space = is_space[data]
+    begins = space.copy()
+    begins[1:] &= ~space[:-1]
+    at = np.flatnonzero(begins)
+    at = at[data[at - 1] >= 0x80]
+    # Other white space is two or three bytes long; a run that it begins stays whole.
+    two = data[at - 1].astype(np.int32) | data[at - 2].astype(np.int32) << 8
+    three = two | data[at - 3].astype(np.int32) << 16
+    begins[at[np.isin(two, WIDE_SPACES) | np.isin(three, WIDE_SPACES)]] = False
+    begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    return np.flatnonzero(begins)
 
 
 @lru_cache(maxsize=1)
@@ -147,32 +187,29 @@ def write_tokens(
         encoder, shard = piece_encoder(vocabulary), TaskContext.get().partitionId()
         path = fs.join(folder, f"shard-{shard:05d}-{uuid.uuid4().hex[:8]}.tokens")
         sizes, ids, nulls, out = [], [], 0, None
-        tail = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             if out is None and batch.num_rows:
                 fs.make_dirs(folder)
                 files, place = fs.resolve(path)
                 out = files.open_output_stream(place)
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                for coded in encoder([t or "" for t in part.column(1).to_pylist()]):
-                    out.write(coded + tail)
-                    sizes.append(len(coded + tail) // encoder.dtype.itemsize)
+            for coded, stops in encoder(batch.column(1)):
+                out.write(np.insert(coded, stops, end_id).data)
+                sizes.append(np.diff(stops, prepend=0) + 1)
             nulls += batch.column(0).null_count
             ids.append(batch.column(0).drop_null().to_numpy())
         if out is None:
             return
-        ids, ends = np.concatenate(ids), np.cumsum(sizes)
+        ids, ends = np.concatenate(ids), np.cumsum(np.concatenate(sizes))
         base = int(ids[0]) if len(ids) else 0
         parts = {"ends": EliasFano.encode(ends), "ids": EliasFano.encode(ids.astype(np.uint64) - np.uint64(base % (1 << 64)))}
-        about = {"width": encoder.dtype.itemsize, "documents": len(sizes), "tokens": int(ends[-1]), "null_ids": nulls, "first_id": base}
+        about = {"width": encoder.dtype.itemsize, "documents": len(ends), "tokens": int(ends[-1]), "null_ids": nulls, "first_id": base}
         for name, coded in parts.items():
             about[name] = [coded.n, coded.low_bits, len(coded.low), len(coded.high)]
             out.write(coded.low.tobytes() + coded.high.tobytes())
         footer = json.dumps(about).encode()
         out.write(footer + len(footer).to_bytes(4, "little"))
         out.close()
-        yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "documents": len(sizes), "tokens": int(ends[-1])}], manifest)
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "documents": len(ends), "tokens": int(ends[-1])}], manifest)
 
     manifest = pa.schema([("shard", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64())])
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
