@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from landfall.llm.shingles import mix, powers, text_groups, word_hashes
 from landfall.operators.joins import bounded_broadcast
 from landfall.plans.common import table_path
-from landfall.session import ensure_checkpoint_dir, ship_package
+from landfall.session import ship_package, work_dir
 
 # Shorter lines only give way to equal ones.
 FEWEST_WORDS = 5
@@ -134,6 +134,13 @@ def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), row.alias("row"), F.col(text_col).cast("string").alias("text"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the session's working folder, where columns take a fraction of a checkpoint's room."""
+    folder = work_dir(df.sparkSession, "lines")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, row, line, kept_id, kept_line`` for each line that gives way to an earlier one.
 
@@ -143,13 +150,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stays itself; for the latter the longer line must have ``FEWEST_WORDS``. Lines without a word never do.
     ``row`` identifies the document by id and text, so equal rows count once.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     texts = _identified(docs, id_col, text_col)
     place = F.struct("id", "row", "line")
-    lines = _lines(texts).checkpoint()
+    lines = _stored(_lines(texts))
     first = lines.groupBy("hash").agg(F.min(place).alias("first"), F.min_by("ends", place).alias("ends"))
-    first = first.checkpoint()
+    first = _stored(first)
     equal = lines.join(first.select("hash", "first"), "hash").where(place != F.col("first"))
     equal = equal.select("id", "row", "line", F.col("first.id").alias("kept_id"), F.col("first.line").alias("kept_line"))
 
@@ -160,7 +166,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     near = bounded_broadcast(near.orderBy("id", "row", "line").withColumn("number", F.monotonically_increasing_id()))
     # Only the lines wanted are shuffled, to keep one of those that repeated rows hold.
     held = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    written = near.join(held, ["row", "line"]).select("id", "row", "line", "number", "words").dropDuplicates(["number"]).checkpoint()
+    written = _stored(near.join(held, ["row", "line"]).select("id", "row", "line", "number", "words").dropDuplicates(["number"]))
 
     # Dealt out once, for finding the earliest line of each key and for joining the lines to them.
     keys = _neighbourhoods(written).repartition("key")
