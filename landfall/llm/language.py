@@ -33,8 +33,6 @@ ROUNDS = 2
 SMOOTHING = 0.01
 # A text's score is the certainty that this many of its average words would give.
 SCORED_WORDS = 10
-# Longest pieces used, in bytes, so that a piece fits a 64-bit integer.
-PIECE_BYTES = 8
 # A longer run of letters counts as several words.
 WORD_LETTERS = 40
 LETTERS = re.compile(rf"[^\W\d_]{{1,{WORD_LETTERS}}}")
@@ -43,10 +41,9 @@ CACHED_WORDS = 100_000
 
 
 def load_vocabulary(path: str) -> dict[bytes, int]:
-    """The pieces of a rank file (one base64 piece and its number a line) up to ``PIECE_BYTES``, with their numbers."""
+    """The pieces of a rank file (one base64 piece and its number a line), with their numbers."""
     with open(path, "rb") as lines:
-        pieces = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return {piece: rank for piece, rank in pieces.items() if len(piece) <= PIECE_BYTES}
+        return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
 def words_of(text: str | None) -> Counter:
@@ -61,15 +58,20 @@ def words_of(text: str | None) -> Counter:
 
 
 class PieceNumbers:
-    """Piece numbers looked up for whole arrays, by the piece's bytes packed into an integer.
+    """Piece numbers looked up for whole arrays, by a 64-bit hash of the piece that grows from its last byte to its first.
 
-    Pieces sit in a table by hash; the few that collide there go to the next.
+    Pieces sit in a table by that hash; the few that collide there go to the next.
     """
 
     BITS = 20
+    BASE = np.uint64(0x9E3779B97F4A7C15)
 
     def __init__(self, pieces: dict[bytes, int]) -> None:
-        packed = np.array([int.from_bytes(p, "big") for p in pieces], np.uint64)
+        self.lengths = frozenset(map(len, pieces))
+        packed = np.zeros(len(pieces), np.uint64)
+        for k in range(1, max(self.lengths) + 1):
+            long = [i for i, p in enumerate(pieces) if len(p) >= k]
+            packed[long] = self.longer(packed[long], np.array([p[-k] for p in pieces if len(p) >= k], np.uint64))
         numbers = np.array(list(pieces.values()), np.int32)
         self.tables = []
         while len(packed):
@@ -79,6 +81,10 @@ class PieceNumbers:
             self.tables.append((keys, values))
             packed, numbers = np.delete(packed, first), np.delete(numbers, first)
 
+    def longer(self, packed: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The hashes of pieces with one more ``byte`` in front."""
+        return packed * self.BASE + byte + np.uint64(1)
+
     def _slots(self, packed: np.ndarray, table: int) -> np.ndarray:
         factor = np.uint64(0x9E3779B97F4A7C15 + 2 * table)
         return (packed * factor >> np.uint64(64 - self.BITS)).astype(np.int64)
@@ -99,6 +105,7 @@ class LanguageModel:
     def __init__(self, languages: list[str], pieces: dict[bytes, int], probability: np.ndarray) -> None:
         self.languages, self.pieces, self.probability = languages, pieces, probability
         self._numbers = PieceNumbers(pieces)
+        self._longest = max(self._numbers.lengths)
         # One more row, of zeros, for bytes that are no piece: number -1 finds it.
         self._chances = np.vstack([probability, np.zeros(len(languages))]).T.copy()
         self._place: dict[str, int] = {}
@@ -118,12 +125,13 @@ class LanguageModel:
             forward, scale = [np.ones((len(self.languages), len(these)))], 0.0
             for end in range(1, n + 1):
                 packed, total = np.zeros(len(these), np.uint64), 0.0
-                for k in range(1, min(end, PIECE_BYTES) + 1):
-                    packed |= letters[end - k] << np.uint64(8 * (k - 1))
-                    total = total + forward[-k] * self._chances[:, self._numbers(packed)]
-                forward = [*forward[-PIECE_BYTES + 1 :], total]
+                for k in range(1, min(end, self._longest) + 1):
+                    packed = self._numbers.longer(packed, letters[end - k])
+                    if k in self._numbers.lengths:
+                        total = total + forward[-k] * self._chances[:, self._numbers(packed)]
+                forward = [*forward[-self._longest :], total]
                 if end % 8 == 0:  # keep long words from underflow
-                    most = np.maximum.reduce(forward)
+                    most = np.maximum.reduce(forward[-8:])
                     forward, scale = [f / most for f in forward], scale + np.log(most)
             result[these] = (np.log(np.maximum(forward[-1], 1e-300)) + scale).T
         return result
@@ -135,7 +143,7 @@ class LanguageModel:
         for word, n in zip(words, counts):
             data = b" " + word.encode("utf-8", "surrogatepass")
             cuts = [
-                [(at, self.pieces[data[at:end]]) for at in range(max(0, end - PIECE_BYTES), end) if data[at:end] in self.pieces]
+                [(at, self.pieces[data[at:end]]) for at in range(max(0, end - self._longest), end) if data[at:end] in self.pieces]
                 for end in range(1, len(data) + 1)
             ]
             forward, backward = [1.0] + [0.0] * len(data), [0.0] * len(data) + [1.0]

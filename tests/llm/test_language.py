@@ -16,7 +16,7 @@ def every_cut(data, chance):
 
 
 def test_scores_sum_over_all_segmentations():
-    pieces = {p: i for i, p in enumerate([b" ", b"a", b"b", b" a", b"ab", b"ba", b"aba", b" abab"])}
+    pieces = {p: i for i, p in enumerate([b" ", b"a", b"b", b" a", b"ab", b"ba", b"aba", b" abab", b"abababababa"])}
     rng = np.random.default_rng(1)
     model = LanguageModel(["x", "y"], pieces, rng.dirichlet(np.ones(len(pieces)), 2).T)
     for word in ["a", "b", "ab", "abab", "babba", "aabbabab", "abababababababab"]:
