@@ -154,13 +154,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = _identified(docs, id_col, text_col)
     place = F.struct("id", "row", "line")
     lines = _stored(_lines(texts))
-    first = lines.groupBy("hash").agg(F.min(place).alias("first"), F.min_by("ends", place).alias("ends"))
+    first = lines.groupBy("hash").agg(F.min(place).alias("first"), F.min_by("ends", place).alias("ends"), F.count("*").alias("n"))
     first = _stored(first)
-    equal = lines.join(first.select("hash", "first"), "hash").where(place != F.col("first"))
+    repeated = bounded_broadcast(first.where("n > 1").select("hash", "first"))
+    equal = lines.join(repeated, "hash").where(place != F.col("first"))
     equal = equal.select("id", "row", "line", F.col("first.id").alias("kept_id"), F.col("first.line").alias("kept_line"))
 
-    ends = first.select("hash", "first", F.explode("ends").alias("end"))
-    shared = ends.groupBy("end").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("end")
+    # All lines here differ, and so do the ends of one line.
+    ends = first.select("first", F.explode("ends").alias("end"))
+    shared = ends.groupBy("end").count().where("count > 1").select("end")
     near = ends.join(bounded_broadcast(shared), "end", "left_semi").select("first.*").distinct()
     # Numbers in the order of places stand for them from here on.
     near = bounded_broadcast(near.orderBy("id", "row", "line").withColumn("number", F.monotonically_increasing_id()))
