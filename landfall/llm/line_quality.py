@@ -16,9 +16,13 @@ SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|»›•·"
 # Phrases of notices and page furniture, looked for in short lines only.
 BOILERPLATE = (
-    "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie", "copyright",
+    "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie policy", "uses cookies", "use cookies", "accept cookies",
+    "all cookies", "copyright",
     "licensed under", "released under", "subscribe", "sign up", "log in", "read more", "click here", "share this",
 )
+WHOLE_PHRASES = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
+# Letters of scripts that put no spaces between words, which are about two letters long there.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 SHORT_LINE = 200
 FEWEST_WORDS = 50
 
@@ -46,7 +50,7 @@ def bad_line(line: Column) -> Column:
 
     * punctuation: over a third of its words carry a run of two or more marks such as ``!!`` or ``***``;
     * navigation: it holds three or more separators of menu entries;
-    * boilerplate: it is short and holds a phrase of notices or page furniture.
+    * boilerplate: it is short and holds a phrase of notices or page furniture, as whole words.
     """
     marks = F.regexp_count(line, F.lit(r"[!?#*$%&|<>=+~^_]{2,}"))
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
@@ -54,7 +58,9 @@ def bad_line(line: Column) -> Column:
     phrase = F.lit(False)
     for text in BOILERPLATE:
         phrase = phrase | F.contains(F.lower(line), F.lit(text))
-    return (separators >= 3) | ((F.length(line) <= SHORT_LINE) & phrase) | (marks * 3 > spaces + 1)
+    phrase = phrase & F.regexp_like(F.lower(line), F.lit(WHOLE_PHRASES))
+    marked = (marks * 3 > spaces + 1) & (marks * 3 > spaces + 1 + F.regexp_count(line, F.lit(UNSPACED)) / 2)
+    return (separators >= 3) | ((F.length(line) <= SHORT_LINE) & phrase) | marked
 
 
 def judge_lines(docs: DataFrame, text_col: str = "text", least_left: float = 0.5) -> DataFrame:

@@ -38,6 +38,8 @@ def test_odd_texts_and_line_rules(spark):
         (3, " \n\t\n", False, " \n\t\n"),
         (4, prose, True, prose),
         (5, prose + "\nHome | News | Sport | Contact\nAll rights reserved.", True, prose),
+        (9, prose + "\nDialog invites design updates and cookie recipes from the catalog in print.", True, None),
+        (10, prose + "\n本当ですか??はい、そうです。", True, None),
         (6, " ".join(f"word{i}!!" for i in range(80)), False, ""),
         (7, "a b c\x0bd a b c", False, "a b c\x0bd a b c"),
         (8, "x " * 200_000, False, "x " * 200_000),
@@ -47,5 +49,5 @@ def test_odd_texts_and_line_rules(spark):
     for doc_id, text, kept, clean in rows:
         quality = found[doc_id]["line_quality"]
         assert found[doc_id]["n_words"] == "kept"
-        assert (quality["kept"], quality["clean_text"]) == (kept, clean)
+        assert (quality["kept"], quality["clean_text"]) == (kept, text if clean is None else clean)
         assert tuple(quality)[:6] == counts(text)
