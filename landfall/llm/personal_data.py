@@ -25,7 +25,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "secret", "account")
 SECRET_CUES = ("password", "passwd", "passphrase", "secret", "token", "api_key", "api-key", "apikey")
 ACCOUNT_CUES = ("iban", "account", "passport", "ssn", "social security", "tax id", "licence no", "license no")
-KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "xoxb-", "xoxp-")
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "github_pat_", "glpat-", "sk_live_", "sk_test_", "rk_live_", "xoxb-", "xoxp-")
 
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -36,6 +36,9 @@ LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
 SECRET = re.compile(r"""["']?\s{0,2}[:=]\s{0,2}["']?([^\s"',;]{6,})""")
 ACCOUNT = re.compile(r"(?:\s{1,2}(?:no|nr|number))?[\s.:#=]{1,4}([A-Z]{0,3}[0-9](?:[\x20-]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
 KEY = re.compile(r"[A-Za-z0-9_-]{12,}")
+# A private key with its closing line, or only its opening line where that is missing.
+PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY-----(?:(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]{0,40}-----)?")
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 
 Span = tuple[int, int]
 
@@ -46,8 +49,21 @@ def passes_luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def iban_end(text: str, at: int) -> int | None:
+    """Where the bank account number at ``at`` ends, if its check digits are right; words behind it may look like parts of it."""
+    found = IBAN.match(text, at)
+    written = found[0] if found else ""
+    while len(written) >= 15:
+        number = written.replace(" ", "")
+        if int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+            return at + len(written)
+        written = written.rpartition(" ")[0]
+    return None
+
+
 @lru_cache(maxsize=1)
 def _anchors():
+    """The automaton of all anchors in small letters."""
     import ahocorasick
 
     anchors = ahocorasick.Automaton()
@@ -57,10 +73,10 @@ def _anchors():
         anchors.add_word(digit, ("digit", 1))
     for kind, cues in (("secret", SECRET_CUES), ("account", ACCOUNT_CUES)):
         for cue in cues:
-            for written in (cue, cue.upper(), cue.capitalize()):
-                anchors.add_word(written, (kind, len(cue)))
+            anchors.add_word(cue, (kind, len(cue)))
     for prefix in KEY_PREFIXES:
-        anchors.add_word(prefix, ("key", len(prefix)))
+        anchors.add_word(prefix.lower(), ("key", len(prefix)))
+    anchors.add_word("-----begin ", ("private key", 11))
     anchors.make_automaton()
     return anchors
 
@@ -69,7 +85,8 @@ def personal_spans(text: str | None) -> dict[str, list[Span]]:
     """Spans of each kind in the text, as start and end in characters, in rising order.
 
     Spans of a kind don't overlap. A candidate that fails its kind's check is
-    passed over as a whole. A null or empty text has none.
+    passed over as a whole. A null or empty text has none. What follows a secret's
+    cue word counts if it holds a digit, and a bank account number needs no cue.
     """
     spans: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     done = dict.fromkeys(KINDS, 0)  # up to where each kind has read
@@ -79,7 +96,9 @@ def personal_spans(text: str | None) -> dict[str, list[Span]]:
         if valid:
             spans[kind].append((start, end))
 
-    for last, (anchor, length) in _anchors().iter(text) if text else ():
+    # Only A-Z change, so places stay the same.
+    small = (text or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+    for last, (anchor, length) in _anchors().iter(small) if small else ():
         at = last + 1 - length
         if anchor == "digit":
             if at >= done["ip"]:
@@ -94,6 +113,8 @@ def personal_spans(text: str | None) -> dict[str, list[Span]]:
             if at >= done["card"] and (found := CARD.match(text, at)):
                 digits = re.sub("[^0-9]", "", found[0])
                 keep("card", at, found.end(), 14 <= len(digits) <= 19 and passes_luhn(digits))
+            if at - 2 >= done["account"] and "A" <= text[at - 1] <= "Z" and not text[at - 3 : at - 2].isalnum() and (end := iban_end(text, at - 2)):
+                keep("account", at - 2, end, True)
         elif anchor == "@":
             if found := DOMAIN.match(text, at + 1):
                 start = at
@@ -108,12 +129,15 @@ def personal_spans(text: str | None) -> dict[str, list[Span]]:
             if found := LOGIN.match(text, at + 3):
                 keep("login", found.start(), found.end(), True)
         elif anchor == "key":
-            if at >= done["secret"] and not text[at - 1 : at].isalnum() and (found := KEY.match(text, at)):
+            if at >= done["secret"] and text.startswith(KEY_PREFIXES, at) and not text[at - 1 : at].isalnum() and (found := KEY.match(text, at)):
                 keep("secret", at, found.end(), any("0" <= c <= "9" for c in found[0]))
+        elif anchor == "private key":
+            if at >= done["secret"] and (found := PRIVATE_KEY.match(text, at)):
+                keep("secret", at, found.end(), True)
         else:
             found = {"secret": SECRET, "account": ACCOUNT}[anchor].match(text, last + 1)
             if found and found.start(1) >= done[anchor]:
-                keep(anchor, found.start(1), found.end(1), True)
+                keep(anchor, found.start(1), found.end(1), any("0" <= c <= "9" for c in found[1]))
     return spans
 
 
