@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from landfall.llm import ngram_join
-from landfall.llm.ngram_join import set_keys, similar_components
+from landfall.llm.ngram_join import keys_needed, set_keys, similar_components
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -59,6 +59,30 @@ def test_linked_sets_share_a_key(percent):
                 assert len(np.intersect1d(set_keys(a, percent), set_keys(b, percent)))
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_the_keys_they_need(percent):
+    rng = np.random.default_rng(percent)
+    for n in [*range(2, 60), 100, 300, 1500]:
+        for _ in range(10):
+            a = np.unique(rng.integers(0, 2**64, n, np.uint64))
+            b = a[rng.permutation(n)[n * (100 - percent) // 100 :]]
+            b.sort()
+            if len(b) < n:
+                both = len(np.intersect1d(set_keys(a, percent), set_keys(b, percent)))
+                assert both >= max(keys_needed(a, percent), keys_needed(b, percent))
+
+
+def test_half_equal_texts_are_not_compared(spark, monkeypatch):
+    rng, compared, sets = random.Random(1), [], ngram_join._sets
+    monkeypatch.setattr(ngram_join, "_sets", lambda texts, width, ids: compared.append(ids.count()) or sets(texts, width, ids))
+    # Ten pairs of texts made up for the test, each with 280 words in common.
+    common = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(280)) for _ in range(10)]
+    rows = [(i, common[i // 2] + " " + " ".join(f"w{rng.randrange(10**9)}" for _ in range(280))) for i in range(20)]
+    found = similar_components(spark.createDataFrame(rows, "doc_id long, text string"), width=5, percent=80).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(i, i) for i in range(20)}
+    assert compared == [0]
+
+
 def test_unrelated_sets_do_not_meet():
     rng = np.random.default_rng(0)
     keys = [set_keys(np.unique(rng.integers(0, 2**64, n, np.uint64)), 80) for n in rng.integers(5, 200, 4000)]
