@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
+from landfall import fs
 from landfall.operators import watermark
 from landfall.plans.common import source_database
 from landfall.session import work_dir
@@ -25,6 +27,8 @@ CURSOR = "updated_at"
 KEYS = ["order_id"]
 # The first run sees the source as it stood at this time.
 CUT = "2024-07-01 00:00:00"
+# The replayed run that is the first to see a row.
+RUN = "replay_run"
 
 
 def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,12 +210,23 @@ def replay_daily(
     A run sees the rows synced before it and takes its mark from the destination,
     as it would have on its day. Returns ``run_at, rows_appended`` for every run,
     zero included.
+
+    Each run leaves no visible row above the mark, so only rows synced since the
+    run before can be new to it. The source is therefore read once and kept by
+    the first run that sees each row, and a run reads its own part.
     """
+    runs = (last_run - first_run).days + 1
+    first_seen = F.greatest(F.lit(1), F.date_diff(F.to_date("synced_at"), F.lit(first_run)) + 2)
+    parts = work_dir(spark, "replay_source")
+    visible = source.where("synced_at IS NOT NULL").withColumn(RUN, first_seen).where(F.col(RUN) <= runs)
+    # Small files, so that a run with many rows is read and loaded by many tasks.
+    visible.hint("rebalance", RUN).write.partitionBy(RUN).option("maxRecordsPerFile", 50_000).parquet(parts)
+    by_run = spark.read.schema(StructType([*source.schema.fields]).add(RUN, IntegerType())).parquet(parts)
     report = []
-    for number in range((last_run - first_run).days + 1):
-        run_at = dt.datetime.combine(first_run + dt.timedelta(number), dt.time())
-        load = loads.load_incremental(spark, source.where(_before(str(run_at))), dest, cursor, load_id=number + 1)
-        report.append((run_at, load["rows"]))
+    for number in range(1, runs + 1):
+        load = loads.load_incremental(spark, by_run.where(F.col(RUN) == number).drop(RUN), dest, cursor, load_id=number)
+        report.append((dt.datetime.combine(first_run + dt.timedelta(number - 1), dt.time()), load["rows"]))
+    fs.delete_dir(parts)
     return spark.createDataFrame(report, "run_at timestamp_ntz, rows_appended bigint")
 
 

@@ -89,6 +89,22 @@ def test_daily_replay_appends_what_each_day_had_to_offer(spark, scratch):
     assert sorted(r.order_id for r in loads.read_loaded(spark, dest, src.schema).collect()) == [1, 2, 3, 5, 5]
 
 
+def test_daily_replay_reads_the_source_once(spark, scratch):
+    day = lambda n: dt.datetime(2024, 1, n, 1)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(n, day(n), day(n), "") for n in range(1, 7)] + [(7, day(3), None, "never synced")]
+    src = spark.createDataFrame(rows, SCHEMA).mapInArrow(counted, SCHEMA)
+    report = table_loads.replay_daily(spark, src, "updated_at", dt.date(2024, 1, 2), dt.date(2024, 1, 6), fs.join(scratch, "once"))
+    assert [r.rows_appended for r in report.orderBy("run_at").collect()] == [1, 1, 1, 1, 1]
+    assert read.value == len(rows)
+
+
 def test_append_by_name_matches_columns_by_name(spark, scratch):
     from landfall.sinks.tables import append_by_name, write_table
 
