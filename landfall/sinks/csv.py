@@ -40,6 +40,9 @@ READ_OPTIONS = dict(WRITE_OPTIONS, multiLine="true", nullValue="\u0000", mode="F
 
 STAGING_FOLDER = "_staging"
 
+# Quoted line breaks keep readers from splitting a part file, so one task reads it whole. Parts hold no more rows than this.
+PART_ROWS = 250_000
+
 
 def check_flat(df: DataFrame) -> None:
     nested = [f.name for f in df.schema.fields if isinstance(f.dataType, (StructType, ArrayType, MapType))]
@@ -55,7 +58,7 @@ def write_options(df: DataFrame) -> dict[str, str]:
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as CSV (a folder of part files) at ``path``."""
     check_flat(df)
-    df.write.mode(mode).options(**write_options(df)).csv(path)
+    df.write.mode(mode).options(**write_options(df), maxRecordsPerFile=PART_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -84,7 +87,9 @@ def stage_csv(df: DataFrame, folder: str, name: str, single_file: bool = False)
     obs = Observation(f"csv_{name}")
     out = df.coalesce(1) if single_file else df
     staged = staging_path(folder, name)
-    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**write_options(df)).csv(staged)
+    part_rows = 0 if single_file else PART_ROWS
+    counted = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").options(**write_options(df), maxRecordsPerFile=part_rows).csv(staged)
     return staged, int(obs.get["rows"])
 
 

@@ -37,6 +37,17 @@ def test_csv_writes_a_header_and_empty_strings_apart_from_nulls(spark, scratch):
     assert text.splitlines() == ["a,b", '"",']
 
 
+def test_csv_parts_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "PART_ROWS", 10)
+    df = spark.range(95).selectExpr("id", "'line\\nbreak' AS s").coalesce(1)
+    path = fs.join(scratch, "parts.csv")
+    csv.write_csv(df, path)
+    assert len([p for p, _, _ in fs.list_files(path) if p.startswith("part-")]) == 10
+    assert sorted(csv.read_csv(spark, path, df.schema).collect()) == sorted(df.collect())
+    single, rows = csv.write_dated_csv(df, fs.join(scratch, "single"), "t", "2024-06-01", single_file=True)
+    assert rows == 95 and csv.read_csv(spark, single, df.schema).count() == 95
+
+
 def test_csv_rejects_nested_columns(spark, scratch):
     df = spark.createDataFrame([(1, (2, 3))], "a int, b struct<x:int,y:int>")
     with pytest.raises(ValueError):
