@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from landfall import fs
+from landfall.functions.digests import row_digest
 from landfall.operators import watermark
+from landfall.operators.joins import bounded_broadcast
 from landfall.plans.common import source_database
 from landfall.session import work_dir
 from landfall.sinks import loads
@@ -160,10 +162,22 @@ WHERE updated_at > (SELECT max(updated_at) FROM coffee_orders
 def gap_report(source: DataFrame, stored: DataFrame, cursor: str, mark: str | None) -> DataFrame:
     """Source rows the destination lacks, counting repeats, with the reason.
 
-    The comparison is a multiset difference on every source column
-    (``exceptAll``: one shuffle on the row values, with map-side counting).
+    The comparison is a multiset difference on every source column. Rows are
+    first counted by two digests on both sides, so that only rows whose counts
+    differ are compared by their values.
     """
-    missing = source.exceptAll(stored.select(*source.columns))
+    stored = stored.select(*source.columns)
+    digest = row_digest(source.columns)
+    counts = [
+        df.select(digest.alias("digest"), F.hash(*source.columns).alias("check"), F.lit(n).alias("n"))
+        for df, n in ((source, 1), (stored, -1))
+    ]
+    uneven = counts[0].unionByName(counts[1]).groupBy("digest").agg(
+        F.sum("n").alias("n"), F.sum(F.col("check").cast("long") * F.col("n")).alias("check")
+    )
+    uneven = bounded_broadcast(uneven.where("n <> 0 OR check <> 0").select(F.col("digest").alias("uneven_digest")))
+    source_rows, stored_rows = (df.join(uneven, digest == F.col("uneven_digest"), "left_semi") for df in (source, stored))
+    missing = source_rows.exceptAll(stored_rows)
     m = watermark.mark_literal(mark, source.schema[cursor].dataType)
     reason = (
         F.when(F.col(cursor).isNull(), "null_cursor")

@@ -105,6 +105,18 @@ def test_daily_replay_reads_the_source_once(spark, scratch):
     assert read.value == len(rows)
 
 
+def test_gap_report_compares_values_only_where_counts_differ(spark, monkeypatch):
+    day = dt.datetime(2024, 1, 2)
+    rows = [(n, day, day, "same on both sides") for n in range(50)]
+    source = spark.createDataFrame(rows + [(50, None, day, "a")] * 3 + [(51, None, day, None), (52, day, None, "b")], SCHEMA)
+    stored = spark.createDataFrame(rows + [(50, None, day, "a"), (51, day, None, None), (52, day, None, "b")], SCHEMA)
+    compared, difference = [], type(source).exceptAll
+    monkeypatch.setattr(type(source), "exceptAll", lambda a, b: compared.append(a.count()) or difference(a, b))
+    found = table_loads.gap_report(source, stored, "updated_at", "2024-01-02 00:00:00").collect()
+    assert sorted((r.order_id, r.reason) for r in found) == [(50, "null_cursor"), (50, "null_cursor"), (51, "null_cursor")]
+    assert compared == [4]
+
+
 def test_append_by_name_matches_columns_by_name(spark, scratch):
     from landfall.sinks.tables import append_by_name, write_table
 
