@@ -102,6 +102,19 @@ def test_a_single_column_keeps_its_nulls(spark, scratch):
     assert sorted(got, key=str) == ["", None, "a"]
 
 
+def test_merge_compares_whole_rows_only_for_ties(spark, scratch, monkeypatch):
+    names, compared, latest = "k long, at int, note string, mark string", [], merge.latest_rows
+    rows = [(n, 1, "a", None) for n in range(40)] + [(40, 1, "b", None), (40, 1, None, "b")]
+    table = spark.createDataFrame(rows, names)
+    assert merge.merge_latest(table, f"{scratch}/t", "k", ["at"]) == 41
+    monkeypatch.setattr(merge, "latest_rows", lambda rows, *a, **k: compared.append(rows.count()) or latest(rows, *a, **k))
+    assert merge.merge_latest(table, f"{scratch}/t", "k", ["at"]) == 0
+    assert compared == [3]
+    assert merge.merge_latest(spark.createDataFrame([(40, 1, "c", None)], names), f"{scratch}/t", "k", ["at"]) == 1
+    stored = merge.read_merged(spark, f"{scratch}/t", table.schema).collect()
+    assert len(stored) == 41 and (40, 1, "c", None) in map(tuple, stored)
+
+
 def test_row_without_key_is_merged_too(spark, scratch):
     names = "k long, at int, v string"
     merge.merge_latest(spark.createDataFrame([(None, 1, "old"), (1, 1, "a")], names), f"{scratch}/t", "k", ["at"])
