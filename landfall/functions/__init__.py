@@ -1 +1 @@
-"""Column expressions: URL templates, version ranges, partition paths, spreadsheet dates."""
+"""Column expressions: URL templates, version ranges, partition paths, spreadsheet dates, row digests."""
