@@ -23,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,10 +35,12 @@ from landfall.session import ship_package, work_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
-# Encoded pieces of text that each Python worker remembers.
-CACHED_PIECES = 1_500_000
+# Encoded pieces of text that each Python worker remembers, unless one group of texts has more.
+CACHED_PIECES = 400_000
+# New pieces encoded at a time.
+LEARNT_PIECES = 1 << 15
 # Bytes of text encoded at a time.
-GROUP_BYTES = 1 << 23
+GROUP_BYTES = 1 << 22
 READ_IDS = 1 << 22
 SPACES = " \t\n\x0b\x0c\r"
 WIDE_SPACES = [int.from_bytes(c.encode(), "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
@@ -84,6 +87,8 @@ class PieceEncoder:
     A byte-level tokenizer never joins a visible character with white space
     behind it, so pieces cut there encode alone as they do in the text. Each
     different piece of a group of texts is looked up once, whatever its count.
+    Pieces are remembered in Arrow arrays, a few bytes each. When there are too
+    many, those of the latest group of texts stay.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -96,10 +101,7 @@ class PieceEncoder:
         # In a byte-level vocabulary each character of a token stands for one byte.
         self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self.token_bytes[list(tokens.values())] = [len(t) for t in tokens]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.pieces = pa.array([], pa.large_string())
         self.ids, self.ends = np.empty(0, self.dtype), np.zeros(1, np.int64)
 
     def _encode(self, texts: list[str]) -> np.ndarray:
@@ -113,18 +115,24 @@ class PieceEncoder:
         ids = self._encode(["".join(joined[at : at + 1000]) for at in range(0, len(joined), 1000)] + alone)
         lengths = np.fromiter((len(p.encode()) for p in chain(joined, alone)), np.int64, len(pieces))
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(lengths)) + 1
-        self.place.update(zip(chain(joined, alone), range(len(self.place), len(self.place) + len(pieces))))
+        self.pieces = pa.concat_arrays([self.pieces, pa.array(joined + alone, pa.large_string())])
         self.ends = np.concatenate([self.ends, ends + len(self.ids)])
         self.ids = np.concatenate([self.ids, ids])
 
-    def _places(self, pieces: list[str]) -> np.ndarray:
-        new = [p for p in pieces if p not in self.place]
-        if len(self.place) + len(new) > CACHED_PIECES:
-            self._forget()
-            new = pieces
-        if new:
-            self._learn(new)
-        return np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
+    def _places(self, pieces: pa.LargeStringArray) -> np.ndarray:
+        """The place of each of these different pieces among those remembered."""
+        place = pc.index_in(pieces, value_set=self.pieces)
+        if len(self.pieces) + place.null_count > CACHED_PIECES:
+            known = place.drop_null()
+            self.pieces = self.pieces.take(known)
+            self.ids, self.ends = _ranges(self.ids, self.ends[known], self.ends[known.to_numpy() + 1])
+            place = pc.index_in(pieces, value_set=self.pieces)
+        if place.null_count:
+            before, new = len(self.pieces), pieces.filter(place.is_null())
+            for at in range(0, len(new), LEARNT_PIECES):
+                self._learn(new.slice(at, LEARNT_PIECES).to_pylist())
+            place = pc.coalesce(place, pc.add(pc.index_in(pieces, value_set=self.pieces[before:]), before))
+        return place.to_numpy()
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For groups of texts in order: their ids one after the other, and where each text ends in them."""
@@ -133,7 +141,7 @@ class PieceEncoder:
             starts = piece_starts(data, offsets)
             bounds = np.append(starts, len(data))
             pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-            place = self._places(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+            place = self._places(pieces.dictionary)
             known, known_ends = _ranges(self.ids, self.ends[place], self.ends[place + 1])
             used = pieces.indices.to_numpy()
             ids, ends = _ranges(known, known_ends[used], known_ends[used + 1])

@@ -2,9 +2,11 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -45,6 +47,30 @@ def test_round_trip_of_odd_texts(spark, scratch, monkeypatch):
     assert read_tokens(spark, scratch + "/none").count() == 0
 
 
+def test_remembered_pieces_take_little_memory():
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    texts = pa.array([" ".join(f"w{i}" for i in range(at, at + 1000)) for at in range(0, 100_000, 1000)])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    for _ in encoder(texts):
+        pass
+    del _
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 60 * 100_000
+
+
+def test_pieces_of_later_groups_replace_earlier_ones(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 50)
+    monkeypatch.setattr(token_files, "LEARNT_PIECES", 7)
+    monkeypatch.setattr(token_files, "GROUP_BYTES", 100)
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice("ab") * rng.randint(1, 9) + str(rng.randint(0, 40)) for _ in range(rng.randint(0, 60))) for _ in range(80)]
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    found = [part.tolist() for ids, ends in encoder(pa.array(texts)) for part in np.split(ids, ends[:-1])]
+    assert found == [ids[:-1] for ids in encoded(texts)]
+
+
 def test_stored_documents(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{source}/documents.parquet").orderBy("doc_id").collect()
