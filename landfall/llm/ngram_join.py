@@ -203,12 +203,14 @@ def _sets(texts: DataFrame, width: int, ids: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[int] = set()
         for batch in batches:
-            sets = {_vertex(s): s.tobytes() for s in shingle_sets(batch.column(0), width)}
-            new = [v for v in sets if v not in given]
-            given.update(new)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(new, pa.int64()), pa.array([sets[v] for v in new], pa.binary())], ["vertex", "grams"]
-            )
+            for at in range(0, len(batch), 500):
+                new = {}
+                for grams in shingle_sets(batch.column(0).slice(at, 500), width):
+                    v = _vertex(grams)
+                    if v not in given:
+                        given.add(v)
+                        new[v] = grams.tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array(new.keys(), pa.int64()), pa.array(new.values(), pa.binary())], ["vertex", "grams"])
 
     wanted = texts.join(ids, texts["id"].eqNullSafe(ids["id"]), "left_semi").select("text")
     return wanted.mapInArrow(run, "vertex long, grams binary")
