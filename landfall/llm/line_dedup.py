@@ -116,7 +116,8 @@ def _neighbourhoods(lines: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([_signed(keys), pa.array(4 * numbers[of_line] + role)], ["key", "use"])
                 done += len(offsets) - 1
 
-    return lines.select("number", "words").mapInArrow(run, "key long, use long")
+    # Declared without nulls, so that no filter for them tells two uses apart and both read the same shuffle.
+    return lines.select("number", "words").mapInArrow(run, "key long not null, use long not null")
 
 
 def one_edit_apart(a: str, b: str) -> bool:

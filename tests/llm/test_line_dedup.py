@@ -56,3 +56,11 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c\nd"), (1, "a b c\nd"), (1, "A b c")], "doc_id long, text string")
     assert sorted(r["text"] for r in drop_repeated_lines(docs).collect()) in (["", "a b c\nd", "a b c\nd"], ["A b c", "d", "d"])
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_neighbourhoods_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f g h"), (2, "a b c d e f g x"), (3, "a b c d e f g x\ni")], "doc_id long, text string")
+    found = drop_repeated_lines(docs)
+    assert sorted(r["text"] for r in found.collect()) == ["", "a b c d e f g h", "i"]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("MapInArrow") == 1 and plan.count("ReusedExchange") == 1, plan
