@@ -18,6 +18,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -251,6 +252,7 @@ def predicted(model: LanguageModel, spark: SparkSession, text_col: str = "text")
         known = shared.value
         for texts in batches:
             yield pd.DataFrame(known.predict(texts), columns=["lang_pred", "score"])
+            pa.default_memory_pool().release_unused()  # the worker lives on beside others
 
     return run(F.col(text_col))
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text whose work arrays are held at once.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,7 +97,11 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_groups(texts: pa.Array, size: int = 4 * CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The texts' bytes and offsets, in groups of whole texts of about ``size`` bytes each."""
+    """The texts' bytes and offsets, in groups of whole texts of about ``size`` bytes each.
+
+    Memory that Arrow keeps after use is given back behind each group, since a
+    Python worker lives on from task to task beside others.
+    """
     data, offsets = text_buffers(texts)
     at = 0
     while at < len(texts):
@@ -105,6 +109,7 @@ def text_groups(texts: pa.Array, size: int = 4 * CHUNK_BYTES) -> Iterator[tuple[
         to = min(max(at + 1, to), len(texts))
         yield data, offsets[at : to + 1]
         at = to
+        pa.default_memory_pool().release_unused()
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

@@ -40,7 +40,7 @@ CACHED_PIECES = 400_000
 # New pieces encoded at a time.
 LEARNT_PIECES = 1 << 15
 # Bytes of text encoded at a time.
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 21
 READ_IDS = 1 << 22
 SPACES = " \t\n\x0b\x0c\r"
 WIDE_SPACES = [int.from_bytes(c.encode(), "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]

@@ -2,11 +2,13 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from landfall.llm import ngram_join
+from landfall.llm import ngram_join, shingles as word_shingles
 from landfall.llm.ngram_join import keys_needed, set_keys, similar_components
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -109,3 +111,25 @@ def test_texts_without_id_link(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_components(docs).collect() == []
+
+
+def test_shingles_take_little_memory_beside_the_texts():
+    texts = pa.array([" ".join(map(str, range(i, i + 100))) for i in range(16_000)])
+    word_shingles.powers.cache_clear()
+    tracemalloc.start()
+    assert sum(map(len, word_shingles.shingle_sets(texts, 3))) == 16_000 * 98
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
+
+
+def test_unused_memory_is_given_back_behind_each_group_of_texts(monkeypatch):
+    given_back = []
+
+    class Pool:
+        def release_unused(self):
+            given_back.append(True)
+
+    monkeypatch.setattr(word_shingles.pa, "default_memory_pool", Pool)
+    groups = list(word_shingles.text_groups(pa.array(["one two", "three", "four five six"]), 8))
+    assert len(groups) > 1 and len(given_back) == len(groups)
